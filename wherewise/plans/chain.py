@@ -119,6 +119,39 @@ class Chain:
     def dropped(self) -> DataFrame:
         return M.dropped_sites(self.merged())
 
+    # enrichment, peers, profiles
+    def enriched(self) -> DataFrame:
+        """Long (site_id, business_type) table: saturation, economics, market tag."""
+        def build():
+            from ..operators import market as MK
+            rows = MK.enrich(self.features())
+            return MK.add_tags(rows).join(
+                self.features().select("site_id", "name", "zone", "rent_tier"), "site_id")
+        return self._step("enriched", build)
+
+    def peer_edges(self) -> DataFrame:
+        """(site_id, rank, peer_id, distance unrounded): 8 nearest peers per site."""
+        from ..operators import peers as P
+        return self._step("peer_edges", lambda: P.knn_edges(self.features()))
+
+    def peer_means(self) -> DataFrame:
+        from ..operators import peers as P
+        return self._step("peer_means", lambda: P.peer_means(self.features(), self.peer_edges()))
+
+    def cluster_features(self) -> DataFrame:
+        from ..operators import profiles as PR
+        return self._step("cluster_features", lambda: PR.cluster_features(self.features()))
+
+    def profiles(self) -> DataFrame:
+        """(site_id, cluster_id, cluster_label) per kept site."""
+        from ..operators import profiles as PR
+
+        def build():
+            cf = self.cluster_features()
+            clusters = PR.assign_clusters(cf)
+            return PR.label_sites(cf, clusters)
+        return self._step("profiles", build)
+
     def footfall_bounds(self) -> dict:
         from ..operators.footfall import footfall_bounds
         return footfall_bounds(self.filled())

@@ -224,4 +224,116 @@ features AS (
         round_even((0.5 * coalesce(CASE WHEN b.max_offices > b.min_offices THEN ((coalesce(offices, 0.0)) - b.min_offices) / (b.max_offices - b.min_offices) * 100.0 ELSE 0.0 END, 0.0) + 0.3 * coalesce(CASE WHEN b.max_rail > b.min_rail THEN ((coalesce(railway_stations, 0.0) + coalesce(metro_stations, 0.0)) - b.min_rail) / (b.max_rail - b.min_rail) * 100.0 ELSE 0.0 END, 0.0) + 0.2 * coalesce(CASE WHEN b.max_bus_stops > b.min_bus_stops THEN ((coalesce(bus_stops, 0.0)) - b.min_bus_stops) / (b.max_bus_stops - b.min_bus_stops) * 100.0 ELSE 0.0 END, 0.0)) * 10.0, 0) / 10.0 + 0.0 AS office_hr_footfall,
         round_even((0.5 * coalesce(CASE WHEN b.max_malls > b.min_malls THEN ((coalesce(malls, 0.0)) - b.min_malls) / (b.max_malls - b.min_malls) * 100.0 ELSE 0.0 END, 0.0) + 0.3 * coalesce(CASE WHEN b.max_tourist_spots > b.min_tourist_spots THEN ((coalesce(tourist_spots, 0.0)) - b.min_tourist_spots) / (b.max_tourist_spots - b.min_tourist_spots) * 100.0 ELSE 0.0 END, 0.0) + 0.2 * coalesce(CASE WHEN b.max_colleges > b.min_colleges THEN ((coalesce(colleges, 0.0)) - b.min_colleges) / (b.max_colleges - b.min_colleges) * 100.0 ELSE 0.0 END, 0.0)) * 10.0, 0) / 10.0 + 0.0 AS weekend_footfall
     FROM filled f CROSS JOIN footfall_bounds b
+),
+market_long AS (
+    SELECT f.site_id, f.name, f.zone, f.rent_tier, t.business_type, t.type_order,
+           coalesce(f.overall_footfall, 0.0) AS overall_footfall,
+           coalesce(f.est_rent_sqft, 0.0) AS rent,
+           coalesce(CASE t.business_type WHEN 'restaurant' THEN f.restaurant_count WHEN 'cafe' THEN f.cafe_count WHEN 'gym' THEN f.gym_count WHEN 'pharmacy' THEN f.pharmacy_count WHEN 'beauty_salon' THEN f.beauty_salon_count WHEN 'store' THEN f.store_count WHEN 'school' THEN f.school_count WHEN 'lodging' THEN f.lodging_count WHEN 'bar' THEN f.bar_count WHEN 'night_club' THEN f.night_club_count END, 0.0)::DOUBLE AS count,
+           coalesce(CASE t.business_type WHEN 'restaurant' THEN f.restaurant_viability_norm WHEN 'cafe' THEN f.cafe_viability_norm WHEN 'gym' THEN f.gym_viability_norm WHEN 'pharmacy' THEN f.pharmacy_viability_norm WHEN 'beauty_salon' THEN f.beauty_salon_viability_norm WHEN 'store' THEN f.store_viability_norm WHEN 'school' THEN f.school_viability_norm WHEN 'lodging' THEN f.lodging_viability_norm WHEN 'bar' THEN f.bar_viability_norm WHEN 'night_club' THEN f.night_club_viability_norm END, 0.0)::DOUBLE AS viability_norm,
+           CASE t.business_type WHEN 'restaurant' THEN 6.0 WHEN 'cafe' THEN 3.5 WHEN 'gym' THEN 2.5 WHEN 'pharmacy' THEN 4.0 WHEN 'beauty_salon' THEN 2.0 WHEN 'store' THEN 5.5 WHEN 'school' THEN 8.0 WHEN 'lodging' THEN 7.0 WHEN 'bar' THEN 5.0 WHEN 'night_club' THEN 6.5 END::DOUBLE AS revenue_rate,
+           CASE t.business_type WHEN 'restaurant' THEN 800.0 WHEN 'cafe' THEN 500.0 WHEN 'gym' THEN 1500.0 WHEN 'pharmacy' THEN 300.0 WHEN 'beauty_salon' THEN 400.0 WHEN 'store' THEN 600.0 WHEN 'school' THEN 2000.0 WHEN 'lodging' THEN 3000.0 WHEN 'bar' THEN 700.0 WHEN 'night_club' THEN 1200.0 END::DOUBLE AS area
+    FROM features f CROSS JOIN business_types t
+),
+market_bounds AS (
+    SELECT min(coalesce(overall_footfall, 0.0)) AS lo, max(coalesce(overall_footfall, 0.0)) AS hi FROM features
+),
+market_rows AS (
+    SELECT l.*,
+           round_even(l.count / (l.overall_footfall + 1.0) * 1000.0, 0) / 1000.0 + 0.0 AS saturation,
+           CASE WHEN b.hi > b.lo THEN 0.5 + (l.overall_footfall - b.lo) / (b.hi - b.lo) ELSE 1.0 END AS footfall_multiplier
+    FROM market_long l CROSS JOIN market_bounds b
+),
+market_econ AS (
+    SELECT *,
+           round_even(viability_norm / 100.0 * revenue_rate * footfall_multiplier * 100.0, 0) / 100.0 + 0.0 AS est_revenue_lakhs,
+           round_even(rent * area / 100000.0 * 100.0, 0) / 100.0 + 0.0 AS est_rent_cost_lakhs
+    FROM market_rows
+),
+tag_stats AS (
+    SELECT business_type, count(*) AS sites,
+           quantile_cont(viability_norm, 0.5) AS med,
+           quantile_cont(saturation, 0.25) AS q25,
+           quantile_cont(saturation, 0.75) AS q75
+    FROM market_econ GROUP BY business_type
+),
+enriched AS (
+    SELECT e.site_id, e.name, e.zone, e.rent_tier, e.business_type, e.type_order, e.count, e.viability_norm,
+           e.overall_footfall, e.saturation, e.footfall_multiplier, e.est_revenue_lakhs, e.est_rent_cost_lakhs,
+           CASE WHEN e.est_rent_cost_lakhs > 0
+                THEN round_even((e.est_revenue_lakhs - e.est_rent_cost_lakhs) / e.est_rent_cost_lakhs * 100.0 * 10.0, 0) / 10.0 + 0.0
+                ELSE 0.0 END AS est_roi_pct,
+           CASE WHEN s.med IS NULL THEN 'Unknown'
+                WHEN e.viability_norm >= s.med AND e.saturation <= s.q25 THEN 'Blue Ocean'
+                WHEN e.viability_norm < s.med AND e.saturation >= s.q75 THEN 'Saturated'
+                WHEN e.viability_norm >= s.med AND e.saturation > s.q25 THEN 'Growing'
+                ELSE 'Low Demand' END AS market_tag
+    FROM market_econ e LEFT JOIN tag_stats s USING (business_type)
+),
+peer_stats AS (
+    SELECT
+        avg(coalesce(railway_stations, 0.0)) AS m_railway_stations, stddev_pop(coalesce(railway_stations, 0.0)) AS s_railway_stations,
+        avg(coalesce(metro_stations, 0.0)) AS m_metro_stations, stddev_pop(coalesce(metro_stations, 0.0)) AS s_metro_stations,
+        avg(coalesce(bus_stops, 0.0)) AS m_bus_stops, stddev_pop(coalesce(bus_stops, 0.0)) AS s_bus_stops,
+        avg(coalesce(colleges, 0.0)) AS m_colleges, stddev_pop(coalesce(colleges, 0.0)) AS s_colleges,
+        avg(coalesce(schools, 0.0)) AS m_schools, stddev_pop(coalesce(schools, 0.0)) AS s_schools,
+        avg(coalesce(offices, 0.0)) AS m_offices, stddev_pop(coalesce(offices, 0.0)) AS s_offices,
+        avg(coalesce(malls, 0.0)) AS m_malls, stddev_pop(coalesce(malls, 0.0)) AS s_malls,
+        avg(coalesce(hospitals, 0.0)) AS m_hospitals, stddev_pop(coalesce(hospitals, 0.0)) AS s_hospitals,
+        avg(coalesce(parking_lots, 0.0)) AS m_parking_lots, stddev_pop(coalesce(parking_lots, 0.0)) AS s_parking_lots,
+        avg(coalesce(tourist_spots, 0.0)) AS m_tourist_spots, stddev_pop(coalesce(tourist_spots, 0.0)) AS s_tourist_spots,
+        avg(coalesce(est_rent_sqft, 0.0)) AS m_est_rent_sqft, stddev_pop(coalesce(est_rent_sqft, 0.0)) AS s_est_rent_sqft
+    FROM features
+),
+peer_z AS (
+    SELECT f.site_id, f.zone,
+        CASE WHEN s.s_railway_stations IS NULL OR s.s_railway_stations = 0 THEN 0.0 ELSE (coalesce(f.railway_stations, 0.0) - s.m_railway_stations) / s.s_railway_stations END AS z_railway_stations,
+        CASE WHEN s.s_metro_stations IS NULL OR s.s_metro_stations = 0 THEN 0.0 ELSE (coalesce(f.metro_stations, 0.0) - s.m_metro_stations) / s.s_metro_stations END AS z_metro_stations,
+        CASE WHEN s.s_bus_stops IS NULL OR s.s_bus_stops = 0 THEN 0.0 ELSE (coalesce(f.bus_stops, 0.0) - s.m_bus_stops) / s.s_bus_stops END AS z_bus_stops,
+        CASE WHEN s.s_colleges IS NULL OR s.s_colleges = 0 THEN 0.0 ELSE (coalesce(f.colleges, 0.0) - s.m_colleges) / s.s_colleges END AS z_colleges,
+        CASE WHEN s.s_schools IS NULL OR s.s_schools = 0 THEN 0.0 ELSE (coalesce(f.schools, 0.0) - s.m_schools) / s.s_schools END AS z_schools,
+        CASE WHEN s.s_offices IS NULL OR s.s_offices = 0 THEN 0.0 ELSE (coalesce(f.offices, 0.0) - s.m_offices) / s.s_offices END AS z_offices,
+        CASE WHEN s.s_malls IS NULL OR s.s_malls = 0 THEN 0.0 ELSE (coalesce(f.malls, 0.0) - s.m_malls) / s.s_malls END AS z_malls,
+        CASE WHEN s.s_hospitals IS NULL OR s.s_hospitals = 0 THEN 0.0 ELSE (coalesce(f.hospitals, 0.0) - s.m_hospitals) / s.s_hospitals END AS z_hospitals,
+        CASE WHEN s.s_parking_lots IS NULL OR s.s_parking_lots = 0 THEN 0.0 ELSE (coalesce(f.parking_lots, 0.0) - s.m_parking_lots) / s.s_parking_lots END AS z_parking_lots,
+        CASE WHEN s.s_tourist_spots IS NULL OR s.s_tourist_spots = 0 THEN 0.0 ELSE (coalesce(f.tourist_spots, 0.0) - s.m_tourist_spots) / s.s_tourist_spots END AS z_tourist_spots,
+        CASE WHEN s.s_est_rent_sqft IS NULL OR s.s_est_rent_sqft = 0 THEN 0.0 ELSE (coalesce(f.est_rent_sqft, 0.0) - s.m_est_rent_sqft) / s.s_est_rent_sqft END AS z_est_rent_sqft
+    FROM features f CROSS JOIN peer_stats s
+),
+peer_pairs AS (
+    SELECT a.site_id, b.site_id AS peer_id, b.zone AS peer_zone, sqrt(pow(a.z_railway_stations - b.z_railway_stations, 2) + pow(a.z_metro_stations - b.z_metro_stations, 2) + pow(a.z_bus_stops - b.z_bus_stops, 2) + pow(a.z_colleges - b.z_colleges, 2) + pow(a.z_schools - b.z_schools, 2) + pow(a.z_offices - b.z_offices, 2) + pow(a.z_malls - b.z_malls, 2) + pow(a.z_hospitals - b.z_hospitals, 2) + pow(a.z_parking_lots - b.z_parking_lots, 2) + pow(a.z_tourist_spots - b.z_tourist_spots, 2) + pow(a.z_est_rent_sqft - b.z_est_rent_sqft, 2)) AS d
+    FROM peer_z a JOIN peer_z b ON a.site_id <> b.site_id
+),
+peer_edges AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY round_even(d * 1e9, 0), peer_id) AS rank
+        FROM peer_pairs)
+    WHERE rank <= 8
+),
+site_counts AS (
+    SELECT f.site_id, t.business_type, t.type_order,
+           CASE t.business_type WHEN 'restaurant' THEN coalesce(f.restaurant_count, 0.0) WHEN 'cafe' THEN coalesce(f.cafe_count, 0.0) WHEN 'gym' THEN coalesce(f.gym_count, 0.0) WHEN 'pharmacy' THEN coalesce(f.pharmacy_count, 0.0) WHEN 'beauty_salon' THEN coalesce(f.beauty_salon_count, 0.0) WHEN 'store' THEN coalesce(f.store_count, 0.0) WHEN 'school' THEN coalesce(f.school_count, 0.0) WHEN 'lodging' THEN coalesce(f.lodging_count, 0.0) WHEN 'bar' THEN coalesce(f.bar_count, 0.0) WHEN 'night_club' THEN coalesce(f.night_club_count, 0.0) END::DOUBLE AS count
+    FROM features f CROSS JOIN business_types t
+),
+peer_means AS (
+    SELECT o.site_id, o.business_type, o.type_order, o.count, avg(p.count) AS peer_mean
+    FROM site_counts o
+    JOIN peer_edges e ON e.site_id = o.site_id
+    JOIN site_counts p ON p.site_id = e.peer_id AND p.business_type = o.business_type
+    GROUP BY o.site_id, o.business_type, o.type_order, o.count
+),
+peer_gaps AS (
+    SELECT site_id, business_type, type_order, count,
+           round_even(peer_mean * 10.0, 0) / 10.0 + 0.0 AS expected_count,
+           round_even((peer_mean - count) * 10.0, 0) / 10.0 + 0.0 AS gap
+    FROM peer_means
+),
+peer_validation AS (
+    SELECT m.business_type,
+           round_even(avg(abs(m.peer_mean - m.count)) * 100.0, 0) / 100.0 + 0.0 AS loo_mae,
+           round_even(avg(abs(g.gm - m.count)) * 100.0, 0) / 100.0 + 0.0 AS baseline_mae,
+           avg(abs(m.peer_mean - m.count)) < avg(abs(g.gm - m.count)) AS beats_baseline
+    FROM peer_means m JOIN (SELECT business_type, avg(count) AS gm FROM site_counts GROUP BY business_type) g
+      USING (business_type)
+    GROUP BY m.business_type
 )
