@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .tables import read_table
 
 STORE_CONF = "wherewise.store.dir"
+# Optional run key: when set, it names the store folder instead of the
+# fingerprint of inputs and code, so a rerun can pick up an earlier run.
+STORE_KEY_CONF = "wherewise.store.key"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -36,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _jvm_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _jvm_fs(spark, path)
     out = fs.create(p, True)
@@ -65,17 +73,24 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set under the warehouse if unset."""
+    """The shared checkpoint folder the session names, set under the warehouse if unset.
+
+    ``setCheckpointDir`` adds a per-context subfolder; its parent is the
+    folder that was named, which stays the same across sessions.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if named:
+        if not current:
+            sc.setCheckpointDir(named)
+        return named
     if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
+        return current.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     target = f"{warehouse.rstrip('/')}/checkpoints"
     sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+    return target
 
 
 def _code_version() -> str:
@@ -101,7 +116,12 @@ class Store:
         self.source_dir = source_dir.rstrip("/")
         if root is None:
             base = spark.conf.get(STORE_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/wherewise"
-            root = f"{base.rstrip('/')}/{self.fingerprint()}"
+            key = spark.conf.get(STORE_KEY_CONF, None)
+            if key:
+                name = hashlib.sha1(f"{key}:{self.source_dir}".encode()).hexdigest()[:16]
+            else:
+                name = self.fingerprint()
+            root = f"{base.rstrip('/')}/{name}"
         self.root = root.rstrip("/")
 
     def fingerprint(self) -> str:
