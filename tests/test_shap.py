@@ -1,0 +1,84 @@
+"""Tree attributions: additivity on MLlib ensembles and brute-force Shapley values."""
+
+import itertools
+import math
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+from wherewise.operators import shap as SH
+
+
+def _data(spark, n=200):
+    rng = np.random.default_rng(7)
+    x = rng.uniform(0, 10, size=(n, 4))
+    y = 3 * x[:, 0] + (x[:, 1] > 5) * 10 + rng.normal(size=n)
+    rows = [(i, *map(float, x[i]), float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "site_id long, a double, b double, c double, d double, y double")
+    return VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df), x
+
+
+def _ensemble(spark, model, tmp):
+    path = f"{tmp}/m"
+    model.write().overwrite().save(path)
+    return SH.read_trees(spark, path)
+
+
+def _check_additive(spark, model, average, tmp):
+    df, x = _data(spark)
+    ens = SH.compile_ensemble(_ensemble(spark, model, tmp), average)
+    phi = SH.attribute(x, ens, 4)
+    pred = np.array([r["prediction"] for r in model.transform(df).orderBy("site_id").collect()])
+    assert np.allclose(ens["base"] + phi.sum(1), pred, atol=1e-6)
+    trees = _ensemble(spark, model, tmp)
+    used = {n[4] for t in trees for n in t["nodes"].values() if n[2] >= 0}
+    for f in set(range(4)) - used:
+        assert np.all(phi[:, f] == 0.0)
+    return ens, phi
+
+
+def test_forest_additivity(spark, scratch_dir):
+    df, _ = _data(spark)
+    m = RandomForestRegressor(numTrees=15, maxDepth=4, seed=1, labelCol="y").fit(df)
+    _check_additive(spark, m, True, scratch_dir)
+
+
+def test_boosting_additivity(spark, scratch_dir):
+    df, _ = _data(spark)
+    m = GBTRegressor(maxIter=10, maxDepth=3, seed=1, labelCol="y").fit(df)
+    _check_additive(spark, m, False, scratch_dir)
+
+
+def _expected_given(tree, x, subset):
+    """Path-dependent expectation of one tree given only the features in ``subset``."""
+    nodes = tree["nodes"]
+
+    def walk(nid):
+        pred, cover, left, right, feat, thr = nodes[nid]
+        if left < 0:
+            return pred
+        if feat in subset:
+            return walk(left if x[feat] <= thr else right)
+        lc, rc = nodes[left][1], nodes[right][1]
+        return (lc * walk(left) + rc * walk(right)) / cover
+    return walk(0)
+
+
+def test_single_tree_matches_brute_force_shapley(spark, scratch_dir):
+    df, x = _data(spark, 80)
+    m = RandomForestRegressor(numTrees=1, maxDepth=4, seed=3, subsamplingRate=1.0, bootstrap=False,
+                              featureSubsetStrategy="all", labelCol="y").fit(df)
+    trees = _ensemble(spark, m, scratch_dir)
+    ens = SH.compile_ensemble(trees, True)
+    phi = SH.attribute(x[:5], ens, 4)
+    M = 4
+    for r in range(5):
+        for i in range(M):
+            others = [j for j in range(M) if j != i]
+            total = 0.0
+            for k in range(M):
+                for s in itertools.combinations(others, k):
+                    w = math.factorial(len(s)) * math.factorial(M - len(s) - 1) / math.factorial(M)
+                    total += w * (_expected_given(trees[0], x[r], set(s) | {i}) - _expected_given(trees[0], x[r], set(s)))
+            assert abs(phi[r, i] - total) < 1e-9
