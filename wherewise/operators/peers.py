@@ -133,3 +133,82 @@ def gap_validation(pm: DataFrame) -> DataFrame:
     return agg.select("business_type", round_half_even(F.col("_loo"), 2).alias("loo_mae"),
                       round_half_even(F.col("_base"), 2).alias("baseline_mae"),
                       (F.col("_loo") < F.col("_base")).alias("beats_baseline"))
+
+
+def _distance_sql(a: str, b: str) -> str:
+    return f"sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v))"
+
+
+def _window_top_k(k: int, window: int):
+    def run(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for _t, g in pdf.groupby("_t", sort=False):
+            g = g.sort_values(["_p", "site_id"], kind="stable")
+            ids = g["site_id"].to_numpy(np.int64)
+            z = np.stack(g["z"].to_numpy())
+            n = len(ids)
+            if n < 2:
+                continue
+            w = min(window, n - 1)
+            dist = np.full((n, 2 * w), np.inf)
+            cand = np.full((n, 2 * w), -1, dtype=np.int64)
+            for o in range(1, w + 1):
+                d = np.sqrt(((z[o:] - z[:-o]) ** 2).sum(1))
+                dist[:-o, o - 1] = d
+                cand[:-o, o - 1] = ids[o:]
+                dist[o:, w + o - 1] = d
+                cand[o:, w + o - 1] = ids[:-o]
+            kk = min(k, 2 * w)
+            part = np.argpartition(dist, kk - 1, axis=1)[:, :kk]
+            rows = np.repeat(ids, kk)
+            peers = np.take_along_axis(cand, part, 1).reshape(-1)
+            ok = peers >= 0
+            yield pd.DataFrame({"site_id": rows[ok], "peer_id": peers[ok]})
+    return run
+
+
+def approx_knn_edges(df: DataFrame, features=C.PEER_FEATURES, k: int = 8, tables: int = 16, window: int = 64,
+                     rounds: int = 2, seed: int = 42, rows_per_partition: int = 50_000) -> DataFrame:
+    """About k nearest other sites per site, each with its exact distance.
+
+    Candidates come from ``tables`` random projections: sites are range
+    partitioned by (projection, value) in one shuffle and each site is
+    compared with the ``window`` sites on either side in projected order.
+    ``rounds`` neighbour-of-neighbour joins then refine the lists. Every
+    step keeps k rows per site, so nothing grows quadratically.
+    """
+    z = standardize(df.select("site_id", *features), features).select("site_id", "z")
+    n = z.count()
+    rng = np.random.default_rng(seed)
+    dirs = rng.normal(size=(tables, len(features)))
+    proj = F.array(*[F.struct(F.lit(t).alias("t"),
+                              sum((F.col("z")[i] * F.lit(float(dirs[t, i])) for i in range(len(features))),
+                                  F.lit(0.0)).alias("p"))
+                     for t in range(tables)])
+    parts = max(1, math.ceil(n * tables / rows_per_partition))
+    exploded = (z.select("site_id", "z", F.explode(proj).alias("e"))
+                .select("site_id", "z", F.col("e.t").alias("_t"), F.col("e.p").alias("_p")))
+    ranged = exploded.repartitionByRange(parts, "_t", "_p", "site_id").sortWithinPartitions("_t", "_p", "site_id")
+    cand = ranged.mapInPandas(_window_top_k(k, window), "site_id long, peer_id long")
+    zs = z.select(F.col("site_id").alias("_a"), F.col("z").alias("_za"))
+    zp = z.select(F.col("site_id").alias("_b"), F.col("z").alias("_zb"))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = (pairs.distinct().where(F.col("site_id") != F.col("peer_id"))
+                  .join(zs, F.col("site_id") == F.col("_a")).join(zp, F.col("peer_id") == F.col("_b"))
+                  .withColumn("distance", F.expr(_distance_sql("_za", "_zb")))
+                  .withColumn("dkey", F.rint(F.col("distance") * F.lit(TIE_SCALE))))
+        w = Window.partitionBy("site_id").orderBy("dkey", "peer_id")
+        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                .select("site_id", "rank", "peer_id", "distance"))
+
+    edges = best(cand)
+    for _ in range(rounds):
+        hop = edges.select(F.col("site_id").alias("_via"), F.col("peer_id").alias("_next"))
+        two = (edges.select("site_id", "peer_id").join(hop, F.col("peer_id") == F.col("_via"))
+               .select("site_id", F.col("_next").alias("peer_id")))
+        edges = best(edges.select("site_id", "peer_id").unionByName(two)).checkpoint(eager=True)
+    return edges.select("site_id", F.col("rank").cast("int").alias("rank"), "peer_id", "distance")

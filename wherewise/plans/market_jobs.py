@@ -199,3 +199,10 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     return quality.quality_checks(ch.raw("localities"), ch.sites(), ch.raw("site_rates"), ch.raw("zone_rates"),
                                   ch.raw("scenarios"), ch.raw("site_pairs"), ch.box)
+
+
+def approx_knn_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About eight similar sites per site by projection windows and neighbour refinement."""
+    ch = Chain(spark, source_dir)
+    edges = ch.store.step("approx_peer_edges", lambda: P.approx_knn_edges(ch.features()))
+    return edges.select("site_id", "rank", "peer_id", round_half_even(F.col("distance"), 2).alias("distance"))
