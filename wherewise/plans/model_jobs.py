@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.formulas import score_band
+from ..functions.formulas import score_band as band_of
 from ..operators import models as MO
 from .chain import Chain
 
@@ -234,16 +234,11 @@ def score_band_rows(ch: Chain) -> DataFrame:
     tags = ch.enriched().select("site_id", "business_type", "market_tag")
     return (scores(ch).join(F.broadcast(sel), "business_type", "left")
             .join(tags, ["site_id", "business_type"], "left")
-            .select("site_id", "business_type", "score", score_band(F.col("score")).alias("band"),
+            .select("site_id", "business_type", "score", band_of(F.col("score")).alias("band"),
                     F.coalesce(F.col("cv_mae"), F.lit(20.0)).alias("cv_mae"), "model_name",
                     F.coalesce(F.col("market_tag"), F.lit("Unknown")).alias("market_tag")))
 
 
-def score_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Strong / Moderate / Weak per site and type, with validation error and market tag."""
-    return score_band_rows(Chain(spark, source_dir))
-
-
 def confidence_report(ch: Chain) -> DataFrame:
     """Keyed confidence document per type, as one JSON line each."""
     train_models(ch)
@@ -335,7 +330,7 @@ def score_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
     means = _feature_means(long)
     rows = (recs.join(F.broadcast(drivers), "business_type")
             .join(long, ["site_id", "feature"]).join(F.broadcast(means), "feature"))
-    return rows.select("site_id", "rank", "business_type", "score", score_band(F.col("score")).alias("band"),
+    return rows.select("site_id", "rank", "business_type", "score", band_of(F.col("score")).alias("band"),
                        F.col("driver_rank").cast("int").alias("driver_rank"), "feature", "site_value", "mean_value",
                        F.when(F.col("site_value") > F.col("mean_value"), "above").otherwise("below").alias("direction"))
 
@@ -355,6 +350,7 @@ def reliability_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strong / Moderate / Weak per site and type, with validation error and market tag."""
     return score_band_rows(Chain(spark, source_dir))
 
 
