@@ -88,3 +88,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(source_dir, name))
     return clean_nan(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
+
+def wide_supply_schema(types=None) -> T.StructType:
+    """Schema of the wide per-site supply export: site_id, then {type}_{measure} columns."""
+    from .. import config as C
+    types = C.BUSINESS_TYPES if types is None else types
+    fields = [T.StructField("site_id", T.LongType())]
+    for bt in types:
+        fields += [T.StructField(f"{bt}_count", T.LongType()), T.StructField(f"{bt}_rating", T.DoubleType()),
+                   T.StructField(f"{bt}_viability", T.DoubleType()),
+                   T.StructField(f"{bt}_viability_norm", T.DoubleType())]
+    return T.StructType(fields)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV table with a declared schema (no inference)."""
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
