@@ -61,7 +61,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -71,7 +71,7 @@ def _norm(v):
     try:
         import decimal
         if isinstance(v, decimal.Decimal):
-            return round(float(v), 6) + 0.0
+            return float(v) + 0.0
     except ImportError:
         pass
     return v
@@ -82,10 +82,22 @@ def rows_of(df) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in df.collect()]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def assert_same_rows(spark_cols, spark_rows, sql_cols, sql_rows, label=""):
     assert list(spark_cols) == list(sql_cols), f"{label}: columns {spark_cols} != {sql_cols}"
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=repr)
-    b = sorted((tuple(_norm(v) for v in r) for r in sql_rows), key=repr)
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in sql_rows), key=_sort_key)
     assert len(a) == len(b), f"{label}: {len(a)} rows vs {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not bad, f"{label}: {len(bad)} rows differ, first {bad[:3]}"

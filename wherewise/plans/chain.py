@@ -8,8 +8,8 @@ radius joins, and a chain stopped part way resumes where it stopped.
 Steps (each an overwrite of its table):
 
     sites, quarantine      valid sites and rejected ids (ingest)
-    element_state          newest version per map element, deletions kept
-    places                 current listing per rated place
+    poi_table              newest version per map element, deletions kept (versioned upserts)
+    place_table            current listing per rated place (versioned upserts)
     infrastructure         13 radius counts per site
     supply                 per site and business type: count, rating, viability
     rent                   rate, rent per square foot, tier
@@ -60,13 +60,30 @@ class Chain:
         return self.store.read("quarantine")
 
     def element_state(self) -> DataFrame:
-        return self._step("element_state", lambda: snapshot.latest_versions(self.raw("map_elements")))
+        """Newest version per map element (deletions kept): the point-of-interest table."""
+        if self.force or self.store.current_version("poi_table") is None:
+            self.store.commit_version("poi_table", snapshot.latest_versions(self.raw("map_elements")))
+        return self.store.read_version("poi_table")
+
+    def upsert_elements(self) -> DataFrame:
+        """Upsert the change log into the point-of-interest table (equal to a rebuild)."""
+        current = self.store.read_version("poi_table")
+        self.store.commit_version("poi_table", snapshot.merge_element_state(current, self.raw("map_elements")))
+        return self.store.read_version("poi_table")
 
     def live_elements(self) -> DataFrame:
         return snapshot.live_elements(self.element_state())
 
     def places(self) -> DataFrame:
-        return self._step("places", lambda: snapshot.latest_fetches(self.raw("rated_places")))
+        """Latest fetch per place: the places table."""
+        if self.force or self.store.current_version("place_table") is None:
+            self.store.commit_version("place_table", snapshot.latest_fetches(self.raw("rated_places")))
+        return self.store.read_version("place_table")
+
+    def upsert_places(self) -> DataFrame:
+        current = self.store.read_version("place_table")
+        self.store.commit_version("place_table", snapshot.merge_places(current, self.raw("rated_places")))
+        return self.store.read_version("place_table")
 
     # features
     def infrastructure(self) -> DataFrame:

@@ -28,6 +28,8 @@ def compose(name: str) -> str:
     body = _read(name)
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {base},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {base},\n{body[4:].lstrip()}"
     return f"WITH {base}\n{body}"

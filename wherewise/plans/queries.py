@@ -38,20 +38,12 @@ def zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the map change log into the point-of-interest table; return the live rows."""
-    ch = Chain(spark, source_dir)
-    store = ch.store
-    state = snapshot.merge_element_state(store.read_version("poi_table"), ch.raw("map_elements"))
-    store.commit_version("poi_table", state)
-    return snapshot.live_elements(store.read_version("poi_table"))
+    return snapshot.live_elements(Chain(spark, source_dir).upsert_elements())
 
 
 def place_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert rated-place fetches into the places table; return the current listings."""
-    ch = Chain(spark, source_dir)
-    store = ch.store
-    current = snapshot.merge_places(store.read_version("place_table"), ch.raw("rated_places"))
-    store.commit_version("place_table", current)
-    return store.read_version("place_table")
+    return Chain(spark, source_dir).upsert_places()
 
 
 def poi_classify(spark: SparkSession, source_dir: str) -> DataFrame:
