@@ -41,3 +41,14 @@ def test_zero_rent_cost_gives_zero_roi(spark):
     assert out.where(F.col("est_roi_pct") != 0).count() == 0
     mult = {r["site_id"]: r["footfall_multiplier"] for r in out.select("site_id", "footfall_multiplier").distinct().collect()}
     assert mult == {1: 0.5, 2: 1.5}
+
+
+def test_rank_within_equals_row_number(spark):
+    from pyspark.sql import Window
+    rows = [("hot" if i % 10 < 7 else f"g{i % 3}", float(i % 37), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, id long")
+    order = [F.desc("v"), F.asc("id")]
+    got = {(r["g"], r["id"]): r["rank"] for r in MK.rank_within(df, ["g"], order).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r["g"], r["id"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want

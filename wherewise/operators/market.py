@@ -122,12 +122,31 @@ def top_roi(enriched: DataFrame, k: int = 10) -> DataFrame:
                     "est_revenue_lakhs", "est_rent_cost_lakhs", "est_roi_pct"))
 
 
+def rank_within(df: DataFrame, part: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number every row 1.. within its group in ``order``, without one task per group.
+
+    Rows are range partitioned on (group, order), so partitions hold
+    consecutive runs of each group; each partition numbers its rows locally
+    and adds the count of the group's rows in earlier partitions, taken from
+    a table of (partition, group) counts that has partitions x groups rows.
+    """
+    keys = [F.col(c) for c in part] + list(order)
+    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid", *part).orderBy(*order)
+    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    counts = ranged.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (ranged.join(F.broadcast(offsets), ["_pid", *part])
+            .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_off"))
+
+
 def blue_ocean(enriched: DataFrame, types=None) -> DataFrame:
     rows = enriched.where(F.col("market_tag") == "Blue Ocean")
     if types:
         rows = rows.where(F.col("business_type").isin(*types))
-    w = Window.partitionBy("business_type").orderBy(F.desc("viability_norm"), F.asc("site_id"))
-    return (rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (rank_within(rows, ["business_type"], [F.desc("viability_norm"), F.asc("site_id")])
             .select("business_type", "rank", "site_id", "name", "zone", "viability_norm",
                     "saturation", "overall_footfall"))
 

@@ -64,8 +64,9 @@ def impute_medians(kept: DataFrame, features=C.MERGED_FEATURES,
                    nulls: dict[str, int] | None = None) -> DataFrame:
     """Fill nulls by the zone median, then by the global median of the zone-filled column.
 
-    Only features that have nulls are touched; the median tables are one
-    row per (zone, feature), so joining them back is a small broadcast.
+    Only features that have nulls are touched. The zone medians have one row
+    per (zone, feature) and grow with the zones, so the join is left to
+    adaptive planning; the global medians (one row per feature) are broadcast.
     """
     nulls = null_counts(kept, features) if nulls is None else nulls
     gaps = [c for c in features if nulls.get(c, 0) > 0]
@@ -74,7 +75,7 @@ def impute_medians(kept: DataFrame, features=C.MERGED_FEATURES,
     longf = _long(kept, gaps)
     zmed = (exact_quantiles(longf.where(F.col("zone").isNotNull()), ["zone", "feature"], "value",
                             {"median": 0.5}).select("zone", "feature", "median"))
-    zfill = (longf.join(F.broadcast(zmed), ["zone", "feature"], "left")
+    zfill = (longf.join(zmed, ["zone", "feature"], "left")
              .withColumn("value", F.coalesce(F.col("value"), F.col("median"))).drop("median"))
     gmed = exact_quantiles(zfill, ["feature"], "value", {"median": 0.5}).select(
         "feature", F.col("median").alias("gmedian"))

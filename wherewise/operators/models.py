@@ -81,7 +81,7 @@ def assign_folds(frame: DataFrame, folds: int = 5) -> DataFrame:
     sizes = [(r["zone"], int(r["n"])) for r in frame.groupBy("zone").agg(F.count(F.lit(1)).alias("n")).collect()]
     mapping = greedy_folds(sizes, folds)
     table = spark.createDataFrame([(z, f) for z, f in mapping.items()], "zone string, fold int")
-    return frame.select("site_id", "zone").join(F.broadcast(table), frame.zone.eqNullSafe(table.zone)).select(
+    return frame.select("site_id", "zone").join(table, frame.zone.eqNullSafe(table.zone)).select(
         "site_id", frame.zone, "fold")
 
 
@@ -271,7 +271,7 @@ def fold_metrics(oof: DataFrame, folds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"))
     r2 = F.when((F.col("n_test") <= 1) | (F.col("_sst") <= 0), F.lit(0.0)).otherwise(
         F.lit(1.0) - F.col("_sse") / F.col("_sst"))
-    return (m.join(F.broadcast(zones), "fold")
+    return (m.join(zones, "fold")
             .select("business_type", "model", F.col("fold").cast("int").alias("fold"),
                     round_half_even(F.col("_mae"), 2).alias("mae"), round_half_even(r2, 3).alias("r2"),
                     "test_zones", F.col("n_test").cast("bigint").alias("n_test")))

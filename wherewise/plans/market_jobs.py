@@ -118,9 +118,8 @@ def underserved_sites(spark: SparkSession, source_dir: str, types=None) -> DataF
     rows = rows.where(F.col("gap") >= 1)
     if types:
         rows = rows.where(F.col("business_type").isin(*types))
-    from pyspark.sql import Window
-    w = Window.partitionBy("business_type").orderBy(F.desc("gap"), F.desc("viability_norm"), F.asc("site_id"))
-    return (rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = MK.rank_within(rows, ["business_type"], [F.desc("gap"), F.desc("viability_norm"), F.asc("site_id")])
+    return (ranked
             .select("business_type", "rank", "site_id", "name", "zone", "count", "expected_count", "gap",
                     "viability_norm", "saturation", "rent_tier"))
 
