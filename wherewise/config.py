@@ -175,5 +175,5 @@ class ModelSettings:
     gbt_min_leaf: int = 3
     seed: int = 42
     folds: int = 5
-    parallelism: int = 8
+    parallelism: int = 12
     candidates: tuple[str, ...] = field(default=MODEL_NAMES)

@@ -197,62 +197,62 @@ class CandidateFits:
                      "coef": np.zeros(len(FEATURES)), "intercept": s["sy"][t] / s["n"]} for t in range(len(self.types))]
         return ridge_solve(s, self.settings.ridge_alpha)
 
-    def out_of_fold(self) -> DataFrame:
-        """(site_id, business_type, model, fold, prediction unclipped, y)."""
+    def _linear_oof(self) -> list[DataFrame]:
         pieces = []
         base = self.frame.select("site_id", "fold", *FEATURES, *[f"y_{bt}" for bt in self.types])
         for model in self.settings.candidates:
-            if model in ("MeanBaseline", "Ridge"):
-                for f in self.fold_ids:
-                    fits = self._linear(model, lambda g, f=f: g != f)
-                    exprs = [F.struct(F.lit(bt).alias("business_type"),
-                                      F.expr(ridge_expression(fits[t])).alias("prediction"),
-                                      F.col(f"y_{bt}").alias("y")) for t, bt in enumerate(self.types)]
-                    pieces.append(base.where(F.col("fold") == f)
-                                  .select("site_id", "fold", F.explode(F.array(*exprs)).alias("e"))
-                                  .select("site_id", "e.business_type", F.lit(model).alias("model"), "fold",
-                                          "e.prediction", "e.y"))
-        jobs = [(m, bt, f) for m in self.settings.candidates if m not in ("MeanBaseline", "Ridge")
-                for bt in self.types for f in self.fold_ids]
+            if model not in ("MeanBaseline", "Ridge"):
+                continue
+            for f in self.fold_ids:
+                fits = self._linear(model, lambda g, f=f: g != f)
+                exprs = [F.struct(F.lit(bt).alias("business_type"),
+                                  F.expr(ridge_expression(fits[t])).alias("prediction"),
+                                  F.col(f"y_{bt}").alias("y")) for t, bt in enumerate(self.types)]
+                pieces.append(base.where(F.col("fold") == f)
+                              .select("site_id", "fold", F.explode(F.array(*exprs)).alias("e"))
+                              .select("site_id", "e.business_type", F.lit(model).alias("model"), "fold",
+                                      "e.prediction", "e.y"))
+        return pieces
+
+    def run(self) -> DataFrame:
+        """Fit every candidate on every fold and on all rows; return out-of-fold predictions.
+
+        Out-of-fold rows: (site_id, business_type, model, fold, prediction unclipped, y).
+        Tree fits of folds and of all rows share one thread pool.
+        """
+        lin = {m: self._linear(m, lambda g: True) for m in ("MeanBaseline", "Ridge")}
+        for t, bt in enumerate(self.types):
+            for m in self.settings.candidates:
+                if m in lin:
+                    self.refits[(bt, m)] = ridge_pipeline(lin[m][t])
+            self.ridge_fits[bt] = lin["Ridge"][t]
+        trees = [m for m in self.settings.candidates if m not in lin]
+        jobs = [(m, bt, f) for m in trees for bt in self.types for f in self.fold_ids]
+        jobs += [(m, bt, None) for m in trees for bt in self.types]
 
         def fit(job):
             m, bt, f = job
             est = tree_estimator(m, f"y_{bt}", self.settings)
+            if f is None:
+                return job, tree_pipeline(est.fit(self.frame))
             fitted = est.fit(self.frame.where(F.col("fold") != f))
             pred = (fitted.transform(self.frame.where(F.col("fold") == f))
                     .select("site_id", F.lit(bt).alias("business_type"), F.lit(m).alias("model"), "fold",
                             "prediction", F.col(f"y_{bt}").alias("y")))
-            return pred.cache()
+            return job, _materialise(pred.cache())
 
+        pieces = self._linear_oof()
         if jobs:
             with ThreadPoolExecutor(max_workers=self.settings.parallelism) as pool:
-                preds = list(pool.map(lambda j: _materialise(fit(j)), jobs))
-            pieces += preds
-        out = pieces[0]
+                for (m, bt, f), out in pool.map(fit, jobs):
+                    if f is None:
+                        self.refits[(bt, m)] = out
+                    else:
+                        pieces.append(out)
+        result = pieces[0]
         for p in pieces[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def refit_all(self, models=None) -> dict[tuple[str, str], PipelineModel]:
-        """Fit each candidate (or the given (type, model) pairs) on all rows."""
-        wanted = models or [(bt, m) for bt in self.types for m in self.settings.candidates]
-        lin = {m: self._linear(m, lambda g: True) for m in ("MeanBaseline", "Ridge")}
-        for bt, m in wanted:
-            if m in lin:
-                fit = lin[m][self.types.index(bt)]
-                self.refits[(bt, m)] = ridge_pipeline(fit)
-                if m == "Ridge":
-                    self.ridge_fits[bt] = fit
-        tree_jobs = [(bt, m) for bt, m in wanted if m not in lin]
-
-        def fit(job):
-            bt, m = job
-            return job, tree_pipeline(tree_estimator(m, f"y_{bt}", self.settings).fit(self.frame))
-        if tree_jobs:
-            with ThreadPoolExecutor(max_workers=self.settings.parallelism) as pool:
-                for key, model in pool.map(fit, tree_jobs):
-                    self.refits[key] = model
-        return self.refits
+            result = result.unionByName(p)
+        return result
 
 
 def _materialise(df: DataFrame) -> DataFrame:

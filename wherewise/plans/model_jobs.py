@@ -38,11 +38,19 @@ def train_models(ch: Chain, settings: C.ModelSettings = SETTINGS, force: bool =
     frame = _frame(ch)
     fd = folds(ch)
     fits = MO.CandidateFits(frame, fd, C.BUSINESS_TYPES, settings)
-    oof = store.overwrite("models/oof", fits.out_of_fold())
+    oof = store.overwrite("models/oof", fits.run())
     metrics = store.overwrite("models/fold_metrics", MO.fold_metrics(oof, fd))
     store.overwrite("models/cv_summary", MO.cv_summary(metrics))
     selection = store.overwrite("models/selection", MO.select_models(metrics))
-    refits = fits.refit_all()
+    refits = fits.refits
+    refit_rows = []
+    for (bt, name), pipe in refits.items():
+        if name in ("RandomForest", "GradientBoosting"):
+            tree = pipe.stages[-1]
+            for i, (feat, v) in enumerate(zip(MO.FEATURES, tree.featureImportances.toArray())):
+                refit_rows.append((bt, name, i, feat, float(v), len(tree.trees)))
+    store.overwrite("models/refit_importances", ch.spark.createDataFrame(
+        refit_rows, "business_type string, model string, position int, feature string, importance double, trees int"))
     store.overwrite("models/ridge_coefficients", MO.ridge_coefficients(ch.spark, fits.ridge_fits))
     rows = []
     for r in selection.collect():
@@ -110,23 +118,10 @@ def ridge_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _tree_fit(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
+    """Feature importances of the candidate refitted on all rows (trained with the models)."""
     ch = Chain(spark, source_dir)
-
-    def build():
-        from concurrent.futures import ThreadPoolExecutor
-        frame = MO.assemble(_frame(ch)).cache()
-
-        def fit(bt):
-            m = MO.tree_estimator(model, f"y_{bt}", SETTINGS).fit(frame)
-            imp = m.featureImportances.toArray()
-            return [(bt, model, i, f, float(v), int(m.getNumTrees) if hasattr(m, "getNumTrees") else len(m.trees))
-                    for i, (f, v) in enumerate(zip(MO.FEATURES, imp))]
-        with ThreadPoolExecutor(max_workers=SETTINGS.parallelism) as pool:
-            rows = [r for part in pool.map(fit, C.BUSINESS_TYPES) for r in part]
-        frame.unpersist()
-        return spark.createDataFrame(rows, "business_type string, model string, position int, feature string, "
-                                           "importance double, trees int")
-    return ch.store.step(f"models/fit_{model}", build)
+    train_models(ch)
+    return ch.store.read("models/refit_importances").where(F.col("model") == model)
 
 
 def random_forest_fit(spark: SparkSession, source_dir: str) -> DataFrame:
