@@ -9,8 +9,6 @@ per type. Every later job loads those saved artefacts.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,18 +232,6 @@ def score_band_rows(ch: Chain) -> DataFrame:
                     F.coalesce(F.col("market_tag"), F.lit("Unknown")).alias("market_tag")))
 
 
-def confidence_report(ch: Chain) -> DataFrame:
-    """Keyed confidence document per type, as one JSON line each."""
-    train_models(ch)
-    sel = ch.store.read("models/selection")
-    return sel.select("business_type", F.to_json(F.struct("best_model", "cv_mae", "cv_mae_std", "baseline_mae",
-                                                           "beats_baseline")).alias("document"))
-
-
-def manifest_json(meta: dict) -> str:
-    return json.dumps({k: meta[k] for k in ("business_type", "model_name", "features")})
-
-
 # attributions
 def _stage_path(spark: SparkSession, model_dir: str) -> str:
     from ..sources.store import list_files
