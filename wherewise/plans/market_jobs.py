@@ -92,7 +92,11 @@ def peer_supply_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     gaps = P.supply_gaps(ch.peer_means())
     ch.store.overwrite("reports/peer_lists", knn_peers(spark, source_dir))
     ch.store.overwrite("reports/peer_gap_validation", P.gap_validation(ch.peer_means()))
-    return ch.store.overwrite("peer_gaps", gaps)
+    stored = ch.store.overwrite("peer_gaps", gaps)
+    # The enriched table, widened with expected counts and gaps.
+    ch.store.overwrite("enriched_with_gaps", ch.enriched().join(
+        stored.select("site_id", "business_type", "expected_count", "gap"), ["site_id", "business_type"], "left"))
+    return stored
 
 
 def peer_gap_validation(spark: SparkSession, source_dir: str) -> DataFrame:

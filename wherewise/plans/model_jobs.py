@@ -40,6 +40,8 @@ def train_models(ch: Chain, settings: C.ModelSettings = SETTINGS, force: bool =
     metrics = store.overwrite("models/fold_metrics", MO.fold_metrics(oof, fd))
     store.overwrite("models/cv_summary", MO.cv_summary(metrics))
     selection = store.overwrite("models/selection", MO.select_models(metrics))
+    (selection.select("business_type", "best_model", "cv_mae", "cv_mae_std", "baseline_mae", "beats_baseline")
+     .write.mode("overwrite").json(store.path("reports/confidence_json")))
     refits = fits.refits
     refit_rows = []
     for (bt, name), pipe in refits.items():
