@@ -54,3 +54,13 @@ def test_hot_cell_salting_keeps_every_pair_once(spark):
     out = pairs_within(sites, pts, [500], ["pid"], cell_target=100)
     assert out.count() == 6000
     assert out.select("site_id", "pid").distinct().count() == 6000
+
+
+def test_counts_do_not_change_under_repartition(spark):
+    from conftest import data_dir
+    from wherewise.operators.supply import infrastructure_counts
+    from wherewise.plans.chain import Chain
+    ch = Chain(spark, data_dir("odd"))
+    a = infrastructure_counts(ch.sites(), ch.live_elements())
+    b = infrastructure_counts(ch.sites().repartition(7), ch.live_elements().repartition(11, "element_id"))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
