@@ -311,9 +311,10 @@ def score_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
     drivers = shap_importance_rows(ch, 3).select("business_type", F.col("rank").alias("driver_rank"), "feature")
     long = _feature_long(ch)
     means = _feature_means(long)
-    rows = (recs.join(F.broadcast(drivers), "business_type")
+    bands = score_band_rows(ch).select("site_id", "business_type", "band")
+    rows = (recs.join(bands, ["site_id", "business_type"]).join(F.broadcast(drivers), "business_type")
             .join(long, ["site_id", "feature"]).join(F.broadcast(means), "feature"))
-    return rows.select("site_id", "rank", "business_type", "score", band_of(F.col("score")).alias("band"),
+    return rows.select("site_id", "rank", "business_type", "score", "band",
                        F.col("driver_rank").cast("int").alias("driver_rank"), "feature", "site_value", "mean_value",
                        F.when(F.col("site_value") > F.col("mean_value"), "above").otherwise("below").alias("direction"))
 
