@@ -15,8 +15,11 @@ SMALL = C.ModelSettings(rf_trees=6, rf_depth=4, gbt_rounds=4, gbt_depth=3, paral
 @pytest.fixture(scope="module")
 def trained(spark):
     src = data_dir("odd")
-    MJ.train_models(Chain(spark, src), SMALL)
-    return src
+    saved = MJ.SETTINGS
+    MJ.SETTINGS = SMALL
+    MJ.train_models(Chain(spark, src))
+    yield src
+    MJ.SETTINGS = saved
 
 
 def test_cv_rows_and_selection(spark, trained):

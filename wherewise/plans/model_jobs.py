@@ -20,26 +20,34 @@ from .chain import Chain
 SETTINGS = C.ModelSettings()
 
 
+def _m(name: str) -> str:
+    """Store name of a model artefact, in a folder keyed by the active model settings."""
+    import hashlib
+    key = hashlib.sha1(repr(SETTINGS).encode()).hexdigest()[:10]
+    return f"models/{key}/{name}"
+
+
 def _frame(ch: Chain) -> DataFrame:
     return MO.training_frame(ch.features())
 
 
 def folds(ch: Chain) -> DataFrame:
-    return ch.store.step("models/folds", lambda: MO.assign_folds(_frame(ch), SETTINGS.folds))
+    return ch.store.step(_m("folds"), lambda: MO.assign_folds(_frame(ch), SETTINGS.folds))
 
 
-def train_models(ch: Chain, settings: C.ModelSettings = SETTINGS, force: bool = False) -> None:
-    """Validate, select and save the viability models (skipped when already done)."""
+def train_models(ch: Chain, force: bool = False) -> None:
+    """Validate, select and save the viability models with ``SETTINGS`` (skipped when already done)."""
+    settings = SETTINGS
     store = ch.store
-    if store.marked("models/trained") and not force:
+    if store.marked(_m("trained")) and not force:
         return
     frame = _frame(ch)
     fd = folds(ch)
     fits = MO.CandidateFits(frame, fd, C.BUSINESS_TYPES, settings)
-    oof = store.overwrite("models/oof", fits.run())
-    metrics = store.overwrite("models/fold_metrics", MO.fold_metrics(oof, fd))
-    store.overwrite("models/cv_summary", MO.cv_summary(metrics))
-    selection = store.overwrite("models/selection", MO.select_models(metrics))
+    oof = store.overwrite(_m("oof"), fits.run())
+    metrics = store.overwrite(_m("fold_metrics"), MO.fold_metrics(oof, fd))
+    store.overwrite(_m("cv_summary"), MO.cv_summary(metrics))
+    selection = store.overwrite(_m("selection"), MO.select_models(metrics))
     (selection.select("business_type", "best_model", "cv_mae", "cv_mae_std", "baseline_mae", "beats_baseline")
      .write.mode("overwrite").json(store.path("reports/confidence_json")))
     refits = fits.refits
@@ -49,9 +57,9 @@ def train_models(ch: Chain, settings: C.ModelSettings = SETTINGS, force: bool =
             tree = pipe.stages[-1]
             for i, (feat, v) in enumerate(zip(MO.FEATURES, tree.featureImportances.toArray())):
                 refit_rows.append((bt, name, i, feat, float(v), len(tree.trees)))
-    store.overwrite("models/refit_importances", ch.spark.createDataFrame(
+    store.overwrite(_m("refit_importances"), ch.spark.createDataFrame(
         refit_rows, "business_type string, model string, position int, feature string, importance double, trees int"))
-    store.overwrite("models/ridge_coefficients", MO.ridge_coefficients(ch.spark, fits.ridge_fits))
+    store.overwrite(_m("ridge_coefficients"), MO.ridge_coefficients(ch.spark, fits.ridge_fits))
     rows = []
     for r in selection.collect():
         bt, name = r["business_type"], r["best_model"]
@@ -61,13 +69,13 @@ def train_models(ch: Chain, settings: C.ModelSettings = SETTINGS, force: bool =
         if name == "Ridge":
             fit = fits.ridge_fits[bt]
             meta["ridge"] = {k: (v.tolist() if hasattr(v, "tolist") else float(v)) for k, v in fit.items()}
-        MO.save_model(store.path(f"models/saved/{bt}"), pipe, meta)
+        MO.save_model(store.path(_m(f"saved/{bt}")), pipe, meta)
         for i, (feat, v) in enumerate(zip(MO.FEATURES, imp)):
             rows.append((bt, name, i, feat, float(v)))
-    store.overwrite("models/importances", ch.spark.createDataFrame(
+    store.overwrite(_m("importances"), ch.spark.createDataFrame(
         rows, "business_type string, model_name string, position int, feature string, importance double"))
     fits.frame.unpersist()
-    store.mark("models/trained")
+    store.mark(_m("trained"))
 
 
 def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, tuple]:
@@ -75,7 +83,7 @@ def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, tuple]:
     train_models(ch)
     out = {}
     for bt in types:
-        loaded = MO.load_model(ch.store.path(f"models/saved/{bt}"))
+        loaded = MO.load_model(ch.store.path(_m(f"saved/{bt}")))
         if loaded is not None:
             out[bt] = loaded
     return out
@@ -95,7 +103,7 @@ def score_rows(rows: DataFrame, models: dict[str, tuple], cap: float = 99.0) ->
 
 
 def scores(ch: Chain) -> DataFrame:
-    return ch.store.step("scores", lambda: score_rows(ch.features(), saved_models(ch)))
+    return ch.store.step(_m("scores"), lambda: score_rows(ch.features(), saved_models(ch)))
 
 
 # registered jobs
@@ -121,7 +129,7 @@ def _tree_fit(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
     """Feature importances of the candidate refitted on all rows (trained with the models)."""
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read("models/refit_importances").where(F.col("model") == model)
+    return ch.store.read(_m("refit_importances")).where(F.col("model") == model)
 
 
 def random_forest_fit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,19 +145,19 @@ def gbt_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 def spatial_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read("models/fold_metrics")
+    return ch.store.read(_m("fold_metrics"))
 
 
 def cv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read("models/cv_summary")
+    return ch.store.read(_m("cv_summary"))
 
 
 def select_model(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read("models/selection")
+    return ch.store.read(_m("selection"))
 
 
 def viability_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +170,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     from pyspark.sql import Window
     ch = Chain(spark, source_dir)
     train_models(ch)
-    imp = ch.store.read("models/importances")
+    imp = ch.store.read(_m("importances"))
     w = Window.partitionBy("business_type").orderBy(F.desc("importance"), F.asc("position"))
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "business_type", "model_name", "rank", "feature", "importance")
@@ -180,14 +188,14 @@ def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     feats = ch.features()
     rows = []
     for bt in C.BUSINESS_TYPES:
-        path = ch.store.path(f"models/saved/{bt}")
+        path = ch.store.path(_m(f"saved/{bt}"))
         loaded = MO.load_model(path)
         if loaded is None:
             continue
         pipe, meta = loaded
         before = MO.predict(pipe, feats, bt).withColumnRenamed("prediction", "a")
         # Round trip: write to a fresh copy and read it back.
-        copy = ch.store.path(f"models/roundtrip/{bt}")
+        copy = ch.store.path(_m(f"roundtrip/{bt}"))
         MO.save_model(copy, pipe, meta)
         again = MO.load_model(copy)
         ok = again is not None
@@ -225,7 +233,7 @@ def batch_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_band_rows(ch: Chain) -> DataFrame:
     train_models(ch)
-    sel = ch.store.read("models/selection").select("business_type", "cv_mae", F.col("best_model").alias("model_name"))
+    sel = ch.store.read(_m("selection")).select("business_type", "cv_mae", F.col("best_model").alias("model_name"))
     tags = ch.enriched().select("site_id", "business_type", "market_tag")
     return (scores(ch).join(F.broadcast(sel), "business_type", "left")
             .join(tags, ["site_id", "business_type"], "left")
@@ -255,14 +263,14 @@ def shap_rows(ch: Chain) -> DataFrame:
                 fit = {k: (v if isinstance(v, float) else list(v)) for k, v in meta["ridge"].items()}
                 parts.append(SH.linear_shap(feats, fit, meta["features"], bt))
             elif name in ("RandomForest", "GradientBoosting"):
-                trees = SH.read_trees(ch.spark, _stage_path(ch.spark, ch.store.path(f"models/saved/{bt}")))
+                trees = SH.read_trees(ch.spark, _stage_path(ch.spark, ch.store.path(_m(f"saved/{bt}"))))
                 ens = SH.compile_ensemble(trees, average=(name == "RandomForest"))
                 parts.append(SH.shap_frame(feats, ens, meta["features"], bt))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-    return ch.store.step("models/shap_values", build)
+    return ch.store.step(_m("shap_values"), build)
 
 
 def shap_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,7 +331,7 @@ def reliability_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators import peers as P
     ch = Chain(spark, source_dir)
     train_models(ch)
-    sel = ch.store.read("models/selection").agg(
+    sel = ch.store.read(_m("selection")).agg(
         F.avg("cv_mae").alias("mean_cv_mae"), F.count_if(F.col("beats_baseline")).alias("models_beating_baseline"))
     val = P.gap_validation(ch.peer_means()).agg(
         F.count_if(F.col("beats_baseline")).alias("peer_types_beating_baseline"), F.count(F.lit(1)).alias("types"))
