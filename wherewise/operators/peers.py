@@ -12,10 +12,13 @@ Ordering: distances equal within 1e-9 tie, and the smaller peer id wins.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,3 +215,8 @@ def approx_knn_edges(df: DataFrame, features=C.PEER_FEATURES, k: int = 8, tables
                .select("site_id", F.col("_next").alias("peer_id")))
         edges = best(edges.select("site_id", "peer_id").unionByName(two)).checkpoint(eager=True)
     return edges.select("site_id", F.col("rank").cast("int").alias("rank"), "peer_id", "distance")
+
+
+# Functions of this module run inside Python tasks; pickling them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
