@@ -78,7 +78,9 @@ class BucketedTable:
         if not buckets:
             return
         merged = self.bucket(self.merge(self.current(buckets), batch.select(*self.columns)))
-        staged = merged.checkpoint(eager=True)
+        # One task per bucket keeps one file per rewritten bucket; the bucket
+        # count is the knob that keeps a bucket's size in check as state grows.
+        staged = merged.repartition(self.buckets, "_bucket").checkpoint(eager=True)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.path))
         write_text(self.spark, f"{self.path}/_COMMITTED", "")
