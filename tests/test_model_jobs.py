@@ -92,3 +92,12 @@ def test_reports_and_feasibility(spark, trained):
     assert feas.where(F.size("approvals") < 3).count() == 0
     rel = MJ.reliability_summary(spark, trained).first()
     assert rel["types"] == len(C.BUSINESS_TYPES)
+
+
+def test_full_refresh_resumes(spark, trained):
+    import time
+    first = sorted(map(tuple, SJ.full_refresh(spark, trained).collect()))
+    t = time.time()
+    second = sorted(map(tuple, SJ.full_refresh(spark, trained).collect()))
+    assert first == second and len(first) == 15
+    assert time.time() - t < 120
