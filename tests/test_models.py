@@ -94,3 +94,16 @@ def test_cv_summary_and_selection_known_values(spark):
                                                        "r2 double, test_zones array<string>, n_test long")).first()
     assert sel["best_model"] == "RandomForest" and sel["beats_baseline"] is False
     assert sel["cv_mae"] == 18.82 and sel["baseline_mae"] == 17.47
+
+
+def test_streamed_fold_assignment_matches_greedy(spark, scratch_dir):
+    rows = [(i, f"z{i % 23}") for i in range(500)] + [(1000 + i, None) for i in range(9)]
+    df = spark.createDataFrame(rows, "site_id long, zone string")
+    sizes = {}
+    for _i, z in rows:
+        sizes[z] = sizes.get(z, 0) + 1
+    want = MO.greedy_folds(list(sizes.items()), 5)
+    got = MO.assign_folds(df, 5, staging=f"{scratch_dir}/zones", chunk=4)
+    by_zone = {r["zone"]: r["fold"] for r in got.select("zone", "fold").distinct().collect()}
+    assert by_zone == want
+    assert got.count() == len(rows)

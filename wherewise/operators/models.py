@@ -75,12 +75,37 @@ def _desc_key(zone):
     return (0, _Desc(zone)) if zone is not None else (1, _Desc(""))
 
 
-def assign_folds(frame: DataFrame, folds: int = 5) -> DataFrame:
-    """(site_id, zone, fold) with whole zones per fold."""
+def assign_folds(frame: DataFrame, folds: int = 5, staging: str | None = None, chunk: int = 200_000) -> DataFrame:
+    """(site_id, zone, fold) with whole zones per fold.
+
+    The greedy pass walks the zone sizes in order, largest first, one
+    partition at a time (``toLocalIterator``), keeping only the fold loads;
+    assignments are written out in chunks of ``chunk`` zones under
+    ``staging`` when there are more zones than one chunk, so the driver never
+    holds the whole zone table.
+    """
     spark = frame.sparkSession
-    sizes = [(r["zone"], int(r["n"])) for r in frame.groupBy("zone").agg(F.count(F.lit(1)).alias("n")).collect()]
-    mapping = greedy_folds(sizes, folds)
-    table = spark.createDataFrame([(z, f) for z, f in mapping.items()], "zone string, fold int")
+    sizes = (frame.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.desc("n"), F.col("zone").desc_nulls_last()))
+    zones = sizes.count()
+    if zones < folds:
+        raise ValueError(f"{zones} zones cannot fill {folds} folds without splitting a zone")
+    heap = [(0, f) for f in range(1, folds + 1)]
+    schema = "zone string, fold int"
+    buf, parts = [], 0
+    for r in sizes.toLocalIterator():
+        load, f = heapq.heappop(heap)
+        buf.append((r["zone"], f))
+        heapq.heappush(heap, (load + int(r["n"]), f))
+        if len(buf) >= chunk and staging is not None:
+            spark.createDataFrame(buf, schema).write.mode("overwrite" if parts == 0 else "append").parquet(staging)
+            buf, parts = [], parts + 1
+    if parts:
+        if buf:
+            spark.createDataFrame(buf, schema).write.mode("append").parquet(staging)
+        table = spark.read.parquet(staging)
+    else:
+        table = spark.createDataFrame(buf, schema)
     return frame.select("site_id", "zone").join(table, frame.zone.eqNullSafe(table.zone)).select(
         "site_id", frame.zone, "fold")
 

@@ -32,7 +32,8 @@ def _frame(ch: Chain) -> DataFrame:
 
 
 def folds(ch: Chain) -> DataFrame:
-    return ch.store.step(_m("folds"), lambda: MO.assign_folds(_frame(ch), SETTINGS.folds))
+    return ch.store.step(_m("folds"), lambda: MO.assign_folds(
+        _frame(ch), SETTINGS.folds, staging=ch.store.path(_m("fold_zones"))))
 
 
 def train_models(ch: Chain, force: bool = False) -> None:
