@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config as C
 from ..functions.formulas import gap_class
 from ..operators import market as MK
 from ..operators import matching, peers as P, profiles as PR, quality, views as V
