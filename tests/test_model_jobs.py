@@ -101,3 +101,14 @@ def test_full_refresh_resumes(spark, trained):
     second = sorted(map(tuple, SJ.full_refresh(spark, trained).collect()))
     assert first == second and len(first) == 15
     assert time.time() - t < 120
+
+
+def test_training_resumes_from_finished_fits(spark, trained):
+    import time
+    ch = Chain(spark, trained)
+    before = sorted(map(tuple, MJ.select_model(spark, trained).collect()))
+    t = time.time()
+    MJ.train_models(ch, force=True)  # every tree fit is already stored, so only the bookkeeping reruns
+    assert time.time() - t < 150
+    after = sorted(map(tuple, MJ.select_model(spark, trained).collect()))
+    assert before == after

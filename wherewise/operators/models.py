@@ -204,7 +204,7 @@ class CandidateFits:
     """Out-of-fold predictions and full refits of every candidate for every type."""
 
     def __init__(self, frame: DataFrame, folds: DataFrame, types=C.BUSINESS_TYPES,
-                 settings: C.ModelSettings = C.ModelSettings()):
+                 settings: C.ModelSettings = C.ModelSettings(), keep=None):
         self.spark: SparkSession = frame.sparkSession
         self.types = tuple(types)
         self.settings = settings
@@ -214,6 +214,9 @@ class CandidateFits:
         self.sums = fold_sums(self.frame, self.types)
         self.refits: dict[tuple[str, str], PipelineModel] = {}
         self.ridge_fits: dict[str, dict] = {}
+        # Optional store of finished fits: keep.predictions(key, build) -> DataFrame and
+        # keep.model(key, build) -> PipelineModel return a stored result or build and store it.
+        self.keep = keep
 
     def _linear(self, model: str, train_keep) -> list:
         s = _combine(self.sums, train_keep)
@@ -255,16 +258,24 @@ class CandidateFits:
         jobs = [(m, bt, f) for m in trees for bt in self.types for f in self.fold_ids]
         jobs += [(m, bt, None) for m in trees for bt in self.types]
 
+        def refit(m, bt):
+            return tree_pipeline(tree_estimator(m, f"y_{bt}", self.settings).fit(self.frame))
+
+        def fold_fit(m, bt, f):
+            fitted = tree_estimator(m, f"y_{bt}", self.settings).fit(self.frame.where(F.col("fold") != f))
+            return (fitted.transform(self.frame.where(F.col("fold") == f))
+                    .select("site_id", F.lit(bt).alias("business_type"), F.lit(m).alias("model"), "fold",
+                            "prediction", F.col(f"y_{bt}").alias("y")))
+
         def fit(job):
             m, bt, f = job
-            est = tree_estimator(m, f"y_{bt}", self.settings)
             if f is None:
-                return job, tree_pipeline(est.fit(self.frame))
-            fitted = est.fit(self.frame.where(F.col("fold") != f))
-            pred = (fitted.transform(self.frame.where(F.col("fold") == f))
-                    .select("site_id", F.lit(bt).alias("business_type"), F.lit(m).alias("model"), "fold",
-                            "prediction", F.col(f"y_{bt}").alias("y")))
-            return job, _materialise(pred.cache())
+                if self.keep is not None:
+                    return job, self.keep.model(f"{m}/{bt}", lambda: refit(m, bt))
+                return job, refit(m, bt)
+            if self.keep is not None:
+                return job, self.keep.predictions(f"{m}/{bt}/{f}", lambda: fold_fit(m, bt, f))
+            return job, _materialise(fold_fit(m, bt, f).cache())
 
         pieces = self._linear_oof()
         if jobs:

@@ -44,7 +44,7 @@ def train_models(ch: Chain, force: bool = False) -> None:
         return
     frame = _frame(ch)
     fd = folds(ch)
-    fits = MO.CandidateFits(frame, fd, C.BUSINESS_TYPES, settings)
+    fits = MO.CandidateFits(frame, fd, C.BUSINESS_TYPES, settings, keep=_FitStore(ch))
     oof = store.overwrite(_m("oof"), fits.run())
     metrics = store.overwrite(_m("fold_metrics"), MO.fold_metrics(oof, fd))
     store.overwrite(_m("cv_summary"), MO.cv_summary(metrics))
@@ -79,6 +79,25 @@ def train_models(ch: Chain, force: bool = False) -> None:
     store.mark(_m("trained"))
 
 
+class _FitStore:
+    """Keeps every finished tree fit in the store so a stopped training resumes."""
+
+    def __init__(self, ch: Chain):
+        self.ch = ch
+
+    def predictions(self, key: str, build) -> DataFrame:
+        return self.ch.store.step(_m(f"fits/oof/{key}"), build)
+
+    def model(self, key: str, build):
+        from pyspark.ml import PipelineModel
+        from ..sources.store import path_exists, write_text
+        path = self.ch.store.path(_m(f"fits/refit/{key}"))
+        if not path_exists(self.ch.spark, f"{path}/_DONE"):
+            build().write().overwrite().save(f"{path}/model")
+            write_text(self.ch.spark, f"{path}/_DONE", "")
+        return PipelineModel.load(f"{path}/model")
+
+
 def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, tuple]:
     """business_type -> (PipelineModel, manifest) for every type with a saved model."""
     train_models(ch)
