@@ -116,6 +116,8 @@ def score_rows(rows: DataFrame, models: dict[str, tuple], cap: float = 99.0) ->
         p = MO.predict(pipe, rows, bt, meta["features"])
         parts.append(p.select("site_id", "business_type",
                               F.least(F.lit(cap), F.greatest(F.lit(0.0), F.col("prediction"))).alias("score")))
+    if not parts:
+        return rows.sparkSession.createDataFrame([], "site_id long, business_type string, score double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -286,6 +288,9 @@ def shap_rows(ch: Chain) -> DataFrame:
                 trees = SH.read_trees(ch.spark, _stage_path(ch.spark, ch.store.path(_m(f"saved/{bt}"))))
                 ens = SH.compile_ensemble(trees, average=(name == "RandomForest"))
                 parts.append(SH.shap_frame(feats, ens, meta["features"], bt))
+        if not parts:
+            return ch.spark.createDataFrame([], "site_id long, business_type string, feature string, "
+                                                "shap_value double, base_value double")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
