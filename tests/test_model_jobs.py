@@ -112,3 +112,8 @@ def test_training_resumes_from_finished_fits(spark, trained):
     assert time.time() - t < 150
     after = sorted(map(tuple, MJ.select_model(spark, trained).collect()))
     assert before == after
+
+
+def test_scoring_without_models_is_empty(spark):
+    rows = spark.createDataFrame([(1, 2.0)], "site_id long, offices double")
+    assert MJ.score_rows(rows, {}).count() == 0
