@@ -60,3 +60,19 @@ def test_identical_peers_give_zero_gap(spark):
     gaps = P.supply_gaps(pm)
     assert gaps.where(F.col("gap") != 0).count() == 0
     assert gaps.where(F.col("expected_count") < 0).count() == 0
+
+
+def test_approximate_peers_meet_error_bound(spark):
+    from conftest import data_dir
+    from wherewise.plans.chain import Chain
+    feats = Chain(spark, data_dir("odd")).features()
+    exact = P.knn_edges(feats, C.PEER_FEATURES, k=8)
+    approx = P.approx_knn_edges(feats, C.PEER_FEATURES, k=8)
+    kth = exact.where(F.col("rank") == 8).select("site_id", F.col("distance").alias("kth"))
+    hits = (approx.join(kth, "site_id", "left")
+            .join(exact.select("site_id", "peer_id", F.lit(1).alias("hit")), ["site_id", "peer_id"], "left")
+            .select(((F.col("hit") == 1) | (F.col("distance") <= F.col("kth") + 1e-9)).cast("double").alias("ok")))
+    assert hits.agg(F.avg("ok")).first()[0] >= 0.9
+    full = approx.groupBy("site_id").count().where("count = 8").count()
+    assert full >= 0.99 * feats.count()
+    assert approx.where(F.col("site_id") == F.col("peer_id")).count() == 0
