@@ -33,3 +33,14 @@ def test_synthetic_supply_is_deterministic(spark):
     bad = a.where((F.col("count") == 0) & (F.col("rating") != 0))
     assert bad.count() == 0
     assert a.where((F.col("business_type") == "store") & ((F.col("count") < 10) | (F.col("count") > 60))).count() == 0
+
+
+def test_synthetic_zone_multiplier(spark):
+    from wherewise.operators.supply import synthetic_supply
+    sites = spark.createDataFrame([(i, "Z1" if i % 2 else None) for i in range(200)], "site_id long, zone string")
+    out = synthetic_supply(sites, seed=3, zone_multiplier={"Z1": 1.5})
+    rows = out.where(F.col("business_type") == "store").join(sites, "site_id").collect()
+    for r in rows:
+        lo, hi = (15, 90) if r["zone"] == "Z1" else (10, 60)
+        assert lo <= r["count"] <= hi
+    assert any(r["count"] > 60 for r in rows if r["zone"] == "Z1")
