@@ -1,20 +1,46 @@
 """The corpus operators applied to the tables of a source folder.
 
 Every job is a function of ``(spark, source_dir)`` and reads whole tables:
-``documents``, and where needed ``labels``, ``benchmark`` or ``pages``.
+``documents``, and where needed ``labels``, ``benchmark`` or ``pages``. Jobs
+that need a tokenizer read it from the folder in ``TOKENIZER_DIR`` unless told
+otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from . import decontaminate, exact_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import decontaminate, exact_dedup, packing, pieces, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out() -> Column:
+    """Whether a document is kept for testing, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The model of all labels but those held out."""
+    labels = table(spark, source_dir, "labels").where(~held_out())
+    return toxicity.train(table(spark, source_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out of training."""
+    scores = toxicity.score_documents(table(spark, source_dir, "documents"), toxicity_model(spark, source_dir))
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents repeat another one, and which copy stays."""
     return exact_dedup.mark_duplicates(table(spark, source_dir, "documents"))
@@ -24,3 +50,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items."""
     return (decontaminate.mark_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
             .drop("items"))
+
+
+def piece_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece tokens with merge dropout, checked by decoding them."""
+    return pieces.encode_documents(table(spark, source_dir, "documents"),
+                                   tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def packed_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as packed token-id matrices."""
+    return packing.packed_matrices(table(spark, source_dir, "documents"),
+                                   tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
