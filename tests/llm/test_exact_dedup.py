@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from wherewise.llm import exact_dedup
+from wherewise.llm import exact_dedup, key_filter
 
 from .conftest import SMALL
 
@@ -24,8 +24,8 @@ def test_marks_equal_brute_force(documents):
 
 
 def test_small_filter_only_adds_work(documents, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "MAX_BITS", 1 << 10)
-    monkeypatch.setattr(exact_dedup, "SLICE_BITS", 1 << 8)
+    monkeypatch.setattr(key_filter, "MAX_BITS", 1 << 10)
+    monkeypatch.setattr(key_filter, "SLICE_BITS", 1 << 8)
     rows = [(i, f"text {i % 900}") for i in range(1000)]
     assert sorted(map(tuple, exact_dedup.mark_duplicates(documents(rows)).collect())) == expected(rows)
 

@@ -17,25 +17,16 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructType
 
+from .key_filter import KeyFilter
 from .storage import packed_rows, saved, unpacked_rows
 from .words import text_bytes
 
-BITS_PER_TEXT = 16
-PROBES = 4
-# The filter has at most this many bits (256 MB for both of its bitmaps). Beyond
-# 64 million texts more unique rows shuffle; results stay the same.
-MAX_BITS = 1 << 30
-SLICE_BITS = 1 << 19
-# Bitmaps are merged in two steps, so that no task gathers those of all others.
-BRANCHES = 16
 LOWEST = -(1 << 63)
 
 
@@ -51,93 +42,45 @@ def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([b.column("doc_id"), digests(b.column("text"))], ["doc_id", "digest"])
 
 
-def probes(column: pa.Array, bits: int) -> np.ndarray:
-    """The bit positions of each digest, one row per digest."""
-    raw = np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 4)
-    return (raw[:, :PROBES] & np.uint64(bits - 1)).astype(np.int64)
-
-
 def text_digests(docs: DataFrame) -> DataFrame:
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return ids.mapInArrow(add_digests, "doc_id long, digest binary")
 
 
-def repeated_bits(table: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of the positions that two or more rows of the table set."""
-    size = min(bits, SLICE_BITS)
+def one_per_group(members: DataFrame, keep) -> DataFrame:
+    """Rows (``key``, ``doc_id``) with ``keep_id`` and ``group_size`` of their key, and whether they are the one that stays.
 
-    def set_bits(batches):
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
-        for b in batches:
-            for column in probes(b.column("digest"), bits).T:
-                places, n = np.unique(column, return_counts=True)
-                twice[places[once[places] | (n > 1)]] = True
-                once[places] = True
-        for k in range(bits // size):
-            part = slice(k * size, (k + 1) * size)
-            if once[part].any():
-                yield pa.record_batch([[k], [TaskContext.get().partitionId() % BRANCHES],
-                                       [np.packbits(once[part]).tobytes()], [np.packbits(twice[part]).tobytes()]],
-                                      schema=pa.schema([("slice", pa.int32()), ("branch", pa.int32()),
-                                                        ("once", pa.binary()), ("twice", pa.binary())]))
-
-    def merge(t: pa.Table) -> pa.Table:
-        once, twice = np.zeros(size // 8, np.uint8), np.zeros(size // 8, np.uint8)
-        for a, b in zip(t["once"], t["twice"]):
-            a, b = np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8)
-            twice |= b | (once & a)
-            once |= a
-        return pa.table({"slice": t["slice"][:1], "branch": pa.array([0], pa.int32()),
-                         "once": [once.tobytes()], "twice": [twice.tobytes()]})
-
-    schema = "slice int, branch int, once binary, twice binary"
-    parts = table.mapInArrow(set_bits, schema).groupBy("slice", "branch").applyInArrow(merge, schema)
-    out = np.zeros(bits // 8, np.uint8)
-    for row in parts.groupBy("slice").applyInArrow(merge, schema).toLocalIterator():
-        out[row["slice"] * size // 8:(row["slice"] + 1) * size // 8] = np.frombuffer(row["twice"], np.uint8)
-    return out
-
-
-class RepeatFilter:
-    """Tells which digests may occur more than once in a table of digests."""
-
-    def __init__(self, table: DataFrame):
-        n = max(1, table.count())
-        self.bits = min(MAX_BITS, max(1 << 16, 1 << (BITS_PER_TEXT * n - 1).bit_length()))
-        self.map = table.sparkSession.sparkContext.broadcast(repeated_bits(table, self.bits))
-
-    def test(self, column: pa.Array) -> np.ndarray:
-        at = probes(column, self.bits)
-        return ((self.map.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1)
+    keep is the aggregate that chooses the id. Rows that repeat key and id are
+    counted first and get a row each at the end, so that one of them stays.
+    """
+    copies = members.groupBy("key", "doc_id").agg(F.count("*").alias("n"))
+    groups = copies.groupBy("key").agg(keep("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    return (copies.join(groups, "key").select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+            .select("key", "doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept")))
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
     table = saved(text_digests(docs))
-    repeats = RepeatFilter(table)
+    repeats = KeyFilter(table, "digest", repeated=True)
 
     def test(batches):
         for b in batches:
             yield b.append_column("repeated", pa.array(repeats.test(b.column("digest")).astype(bool)))
 
     tested = table.mapInArrow(test, "doc_id long, digest binary, repeated boolean")
-    sha = F.lower(F.hex("digest")).alias("text_sha256")
     unique = tested.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), sha)
-    copies = tested.where("repeated").groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
-    groups = copies.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    # Rows that repeat text and id were counted as one; each gets its own row again.
-    rest = (copies.join(groups, "digest")
-            .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), sha))
-    return unique.unionByName(rest)
+        F.lit(True).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+    rest = one_per_group(tested.where("repeated").select(F.col("digest").alias("key"), "doc_id"), F.max)
+    return unique.unionByName(rest.select("doc_id", "keep_id", "group_size", "kept",
+                                          F.lower(F.hex("key")).alias("text_sha256")))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact duplicates, with the columns they came with."""
-    repeats = RepeatFilter(saved(text_digests(docs)))
+    repeats = KeyFilter(saved(text_digests(docs)), "digest", repeated=True)
     rows, text = packed_rows(docs), f"c{docs.columns.index('text')}"
 
     def test(batches):

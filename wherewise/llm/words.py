@@ -83,10 +83,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about size bytes; a longer text is a range of its own."""
+    """Ranges of up to 4,096 texts of about size bytes together; a longer text is a range of its own."""
     row = 0
     while row < len(bounds) - 1:
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        end = min(end, row + 4096)
         yield row, end
         row = end
 
