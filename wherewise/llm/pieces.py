@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from .words import text_bytes
 
 SPACE = "▁"
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 PRIME = (1 << 31) - 1
 TOKENS = "doc_id long, token_ids array<int>, n_tokens long, lossless boolean"
 
@@ -110,7 +111,7 @@ class Pieces:
             if len(known) >= CACHED_WORDS:
                 known.clear()
             key = zlib.crc32(word.encode(), (seed * 31 + variant) & 0xFFFFFFFF)
-            found = known[variant, word] = np.array(self.cut(word, key, dropout), np.int32).tobytes()
+            found = known[variant, word] = array("i", self.cut(word, key, dropout)).tobytes()
             return found
 
         def encode(text: str) -> bytes:
