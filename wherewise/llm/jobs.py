@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, packing, pieces, toxicity
+from . import (decontaminate, exact_dedup, html_text, licenses, near_dedup, packing, pieces, pii, secret_ledger,
+               toxicity)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,11 @@ def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityMod
     return toxicity.train(table(spark, source_dir, "documents"), labels)
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents are near copies of one another, and which one of each class stays."""
+    return near_dedup.mark_near_duplicates(table(spark, source_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How toxic each document is, and whether its label was held out of training."""
     scores = toxicity.score_documents(table(spark, source_dir, "documents"), toxicity_model(spark, source_dir))
@@ -46,6 +52,16 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.mark_duplicates(table(spark, source_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_texts(table(spark, source_dir, "pages"))
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in documents, each distinct text scanned once."""
+    return secret_ledger.find_secrets(table(spark, source_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items."""
     return (decontaminate.mark_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
@@ -58,6 +74,16 @@ def piece_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None =
                                    tokenizer_file("piece_bpe_32k.model", tokenizers))
 
 
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in documents."""
+    return licenses.find_licenses(table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in documents."""
+    return pii.find_personal_data(table(spark, source_dir, "documents"))
+
+
 def packed_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents as packed token-id matrices."""
     return packing.packed_matrices(table(spark, source_dir, "documents"),

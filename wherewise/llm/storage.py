@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def saved(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def write_stage(table: DataFrame) -> str:
+    """Write the table as Parquet to a new folder under the shared checkpoint folder, and return that folder."""
+    path = f"{checkpoint_folder(table.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return path
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that write_stage made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def packed_rows(table: DataFrame) -> DataFrame:
     """Each row as one struct ``row`` with fields c0, c1, ..., so that no added column can clash."""
     return table.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(table.columns)]).alias("row"))
