@@ -9,7 +9,7 @@ from wherewise.plans import model_jobs as MJ
 from wherewise.plans import scenario_jobs as SJ
 from wherewise.plans.chain import Chain
 
-SMALL = C.ModelSettings(rf_trees=6, rf_depth=4, gbt_rounds=4, gbt_depth=3, parallelism=8)
+SMALL = C.ModelSettings(rf_trees=6, rf_depth=4, gbt_rounds=4, gbt_depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +49,7 @@ def test_shap_adds_up_to_prediction(spark, trained):
     shap = MJ.shap_values(spark, trained)
     tot = shap.groupBy("site_id", "business_type").agg((F.sum("shap_value") + F.first("base_value")).alias("t"))
     from wherewise.operators import models as MO
-    preds = None
-    for bt, (pipe, _meta) in MJ.saved_models(ch).items():
-        p = MO.predict(pipe, ch.features(), bt)
-        preds = p if preds is None else preds.unionByName(p)
+    preds = MO.predict(ch.features(), list(MJ.saved_models(ch).items()))
     bad = tot.join(preds, ["site_id", "business_type"]).where(F.abs(F.col("t") - F.col("prediction")) > 1e-6)
     assert bad.count() == 0
     assert shap.groupBy("business_type").count().count() == len(C.BUSINESS_TYPES)

@@ -28,7 +28,7 @@ def _frame(spark, n=60, seed=3):
     for i in range(n):
         x = rng.normal(size=len(MO.FEATURES)) * 3 + 10
         x[11] = x[10] * 0.005  # rent is a fixed multiple of the rate: collinear on purpose
-        x[5] = 4.0  # a constant feature
+        x[5] = 62.3  # a constant feature
         ys = [float(v) for v in rng.uniform(0, 100, size=len(C.BUSINESS_TYPES))]
         rows.append((i, f"z{i % 7}", *[float(v) for v in x], *ys))
     cols = ["site_id long", "zone string"] + [f"{c} double" for c in MO.FEATURES] + [f"y_{bt} double" for bt in C.BUSINESS_TYPES]
@@ -50,10 +50,10 @@ def test_ridge_matches_closed_form(spark):
         assert fits[t]["coef"][5] == 0.0
 
 
-def test_ridge_pipeline_predicts_b_plus_zw(spark):
+def test_ridge_predicts_b_plus_zw(spark):
     df, rows = _frame(spark)
     fit = MO.ridge_solve(MO.fold_sums(df.withColumn("fold", F.lit(1)))[1], 10.0)[0]
-    pred = {r["site_id"]: r["prediction"] for r in MO.predict(MO.ridge_pipeline(fit), df, "restaurant").collect()}
+    pred = {r["site_id"]: r["prediction"] for r in MO.predict(df, [("restaurant", MO.ViabilityModel("Ridge", ridge=fit))]).collect()}
     x = np.array([r[2:2 + len(MO.FEATURES)] for r in rows])
     z = np.where(fit["std"] > 0, (x - fit["mean"]) / np.where(fit["std"] > 0, fit["std"], 1), 0.0)
     want = fit["intercept"] + z @ fit["coef"]

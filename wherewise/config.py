@@ -175,5 +175,4 @@ class ModelSettings:
     gbt_min_leaf: int = 3
     seed: int = 42
     folds: int = 5
-    parallelism: int = 12
     candidates: tuple[str, ...] = field(default=MODEL_NAMES)

@@ -6,11 +6,10 @@
   the sums of x, x x^T, y and x y over the rows of that fold. Any training
   set (all folds but one, or all rows) is a difference of those sums, so
   every fold of every business type costs one scan in total.
-* RandomForest and GradientBoosting are MLlib estimators, fitted per
-  (business type, fold) from a small thread pool on one cached frame.
-* Every fitted model becomes a ``PipelineModel`` whose input is the raw
-  feature columns: trees behind a null-filling assembler, ridge as one SQL
-  expression. Saving and loading is MLlib persistence.
+* Forests and boosted trees of all types and folds are fitted side by side as
+  Spark tasks (``trees``).
+* A fitted model of any kind is a ``ViabilityModel``. It is saved as a manifest
+  with its ordered features, and its trees as Parquet.
 """
 
 from __future__ import annotations
@@ -18,17 +17,16 @@ from __future__ import annotations
 import heapq
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.rounding import round_half_even
+from . import trees as TR
 
 FEATURES = C.MODEL_FEATURES
 
@@ -112,8 +110,16 @@ def assign_folds(frame: DataFrame, folds: int = 5, staging: str | None = None, c
 
 # exact linear fits from fold sums
 def fold_sums(frame: DataFrame, types=C.BUSINESS_TYPES) -> dict[int, dict]:
-    """Per fold: n, sums of x, x x^T, y, y^2 and x y, as NumPy arrays (one aggregate)."""
+    """Per fold: n, sums of x, x x^T, y, y^2 and x y, as NumPy arrays (one aggregate).
+
+    Features are taken from each column's minimum, so that a constant column
+    sums to exactly 0; ``shift`` holds the minima.
+    """
     p = len(FEATURES)
+    low = frame.agg(*[F.min(c).alias(c) for c in FEATURES]).first()
+    shift = np.array([low[c] or 0.0 for c in FEATURES], float)
+    frame = frame.select("fold", *[f"y_{bt}" for bt in types],
+                         *[(F.col(c) - F.lit(float(m))).alias(c) for c, m in zip(FEATURES, shift)])
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(c).alias(f"sx_{i}") for i, c in enumerate(FEATURES)]
     aggs += [F.sum(F.col(a) * F.col(b)).alias(f"sxx_{i}_{j}")
@@ -129,7 +135,7 @@ def fold_sums(frame: DataFrame, types=C.BUSINESS_TYPES) -> dict[int, dict]:
             for j in range(i, p):
                 sxx[i, j] = sxx[j, i] = r[f"sxx_{i}_{j}"]
         out[int(r["fold"])] = {
-            "n": float(r["n"]), "sx": np.array([r[f"sx_{i}"] for i in range(p)], float), "sxx": sxx,
+            "shift": shift, "n": float(r["n"]), "sx": np.array([r[f"sx_{i}"] for i in range(p)], float), "sxx": sxx,
             "sy": np.array([r[f"sy_{t}"] for t in range(len(types))], float),
             "syy": np.array([r[f"syy_{t}"] for t in range(len(types))], float),
             "sxy": np.array([[r[f"sxy_{t}_{i}"] for i in range(p)] for t in range(len(types))], float)}
@@ -138,7 +144,7 @@ def fold_sums(frame: DataFrame, types=C.BUSINESS_TYPES) -> dict[int, dict]:
 
 def _combine(sums: dict[int, dict], keep) -> dict:
     parts = [v for f, v in sums.items() if keep(f)]
-    return {k: sum(p[k] for p in parts) for k in parts[0]}
+    return {k: parts[0][k] if k == "shift" else sum(p[k] for p in parts) for k in parts[0]}
 
 
 def ridge_solve(s: dict, alpha: float) -> list[dict]:
@@ -158,142 +164,88 @@ def ridge_solve(s: dict, alpha: float) -> list[dict]:
             ztz = scatter[np.ix_(active, active)] / np.outer(d, d)
             zty = (s["sxy"][t][active] - n * mu[active] * ybar) / d
             w[active] = np.linalg.solve(ztz + alpha * np.eye(len(d)), zty)
-        out.append({"mean": mu, "std": np.where(active, sd, 0.0), "coef": w, "intercept": ybar})
+        out.append({"mean": mu + s["shift"], "std": np.where(active, sd, 0.0), "coef": w, "intercept": ybar})
     return out
 
 
-def ridge_expression(fit: dict, features=FEATURES) -> str:
-    """SQL expression of a ridge prediction on raw feature columns (nulls as 0)."""
-    terms = [repr(float(fit["intercept"]))]
-    for c, m, s, w in zip(features, fit["mean"], fit["std"], fit["coef"]):
-        if s > 0 and w != 0:
-            terms.append(f"({float(w)!r}) * ((coalesce(CAST({c} AS DOUBLE), 0.0) - ({float(m)!r})) / {float(s)!r})")
-    return " + ".join(terms)
-
-
-def ridge_pipeline(fit: dict) -> PipelineModel:
-    sql = f"SELECT *, {ridge_expression(fit)} AS prediction FROM __THIS__"
-    return PipelineModel(stages=[SQLTransformer(statement=sql)])
-
-
-def tree_pipeline(model) -> PipelineModel:
-    model = model.copy()
-    model.setFeaturesCol("__features")
-    fill = SQLTransformer(statement="SELECT *, " + ", ".join(
-        f"coalesce(CAST({c} AS DOUBLE), 0.0) AS __f_{i}" for i, c in enumerate(FEATURES)) + " FROM __THIS__")
-    asm = VectorAssembler(inputCols=[f"__f_{i}" for i in range(len(FEATURES))], outputCol="__features")
-    return PipelineModel(stages=[fill, asm, model])
-
-
-def tree_estimator(name: str, label: str, s: C.ModelSettings):
-    if name == "RandomForest":
-        return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=s.rf_trees,
-                                     maxDepth=s.rf_depth, minInstancesPerNode=s.rf_min_leaf,
-                                     featureSubsetStrategy="all", seed=s.seed)
-    # MLlib's squared-error boosting fits each tree to twice the residual, so
-    # half the step size gives the usual learning rate.
-    return GBTRegressor(featuresCol="features", labelCol=label, maxIter=s.gbt_rounds, maxDepth=s.gbt_depth,
-                        minInstancesPerNode=s.gbt_min_leaf, stepSize=s.gbt_rate / 2.0, seed=s.seed)
-
-
-def assemble(frame: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
-
-
-class CandidateFits:
-    """Out-of-fold predictions and full refits of every candidate for every type."""
-
-    def __init__(self, frame: DataFrame, folds: DataFrame, types=C.BUSINESS_TYPES,
-                 settings: C.ModelSettings = C.ModelSettings(), keep=None):
-        self.spark: SparkSession = frame.sparkSession
-        self.types = tuple(types)
-        self.settings = settings
-        self.frame = frame.join(folds.select("site_id", "fold"), "site_id")
-        self.frame = assemble(self.frame).cache()
-        self.fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-        self.sums = fold_sums(self.frame, self.types)
-        self.refits: dict[tuple[str, str], PipelineModel] = {}
-        self.ridge_fits: dict[str, dict] = {}
-        # Optional store of finished fits: keep.predictions(key, build) -> DataFrame and
-        # keep.model(key, build) -> PipelineModel return a stored result or build and store it.
-        self.keep = keep
-
-    def _linear(self, model: str, train_keep) -> list:
-        s = _combine(self.sums, train_keep)
-        if model == "MeanBaseline":
-            return [{"mean": np.zeros(len(FEATURES)), "std": np.zeros(len(FEATURES)),
-                     "coef": np.zeros(len(FEATURES)), "intercept": s["sy"][t] / s["n"]} for t in range(len(self.types))]
-        return ridge_solve(s, self.settings.ridge_alpha)
-
-    def _linear_oof(self) -> list[DataFrame]:
-        pieces = []
-        base = self.frame.select("site_id", "fold", *FEATURES, *[f"y_{bt}" for bt in self.types])
-        for model in self.settings.candidates:
-            if model not in ("MeanBaseline", "Ridge"):
-                continue
-            for f in self.fold_ids:
-                fits = self._linear(model, lambda g, f=f: g != f)
-                exprs = [F.struct(F.lit(bt).alias("business_type"),
-                                  F.expr(ridge_expression(fits[t])).alias("prediction"),
-                                  F.col(f"y_{bt}").alias("y")) for t, bt in enumerate(self.types)]
-                pieces.append(base.where(F.col("fold") == f)
-                              .select("site_id", "fold", F.explode(F.array(*exprs)).alias("e"))
-                              .select("site_id", "e.business_type", F.lit(model).alias("model"), "fold",
-                                      "e.prediction", "e.y"))
-        return pieces
-
-    def run(self) -> DataFrame:
-        """Fit every candidate on every fold and on all rows; return out-of-fold predictions.
-
-        Out-of-fold rows: (site_id, business_type, model, fold, prediction unclipped, y).
-        Tree fits of folds and of all rows share one thread pool.
-        """
-        lin = {m: self._linear(m, lambda g: True) for m in ("MeanBaseline", "Ridge")}
-        for t, bt in enumerate(self.types):
-            for m in self.settings.candidates:
-                if m in lin:
-                    self.refits[(bt, m)] = ridge_pipeline(lin[m][t])
-            self.ridge_fits[bt] = lin["Ridge"][t]
-        trees = [m for m in self.settings.candidates if m not in lin]
-        jobs = [(m, bt, f) for m in trees for bt in self.types for f in self.fold_ids]
-        jobs += [(m, bt, None) for m in trees for bt in self.types]
-
-        def refit(m, bt):
-            return tree_pipeline(tree_estimator(m, f"y_{bt}", self.settings).fit(self.frame))
-
-        def fold_fit(m, bt, f):
-            fitted = tree_estimator(m, f"y_{bt}", self.settings).fit(self.frame.where(F.col("fold") != f))
-            return (fitted.transform(self.frame.where(F.col("fold") == f))
-                    .select("site_id", F.lit(bt).alias("business_type"), F.lit(m).alias("model"), "fold",
-                            "prediction", F.col(f"y_{bt}").alias("y")))
-
-        def fit(job):
-            m, bt, f = job
-            if f is None:
-                if self.keep is not None:
-                    return job, self.keep.model(f"{m}/{bt}", lambda: refit(m, bt))
-                return job, refit(m, bt)
-            if self.keep is not None:
-                return job, self.keep.predictions(f"{m}/{bt}/{f}", lambda: fold_fit(m, bt, f))
-            return job, _materialise(fold_fit(m, bt, f).cache())
-
-        pieces = self._linear_oof()
-        if jobs:
-            with ThreadPoolExecutor(max_workers=self.settings.parallelism) as pool:
-                for (m, bt, f), out in pool.map(fit, jobs):
-                    if f is None:
-                        self.refits[(bt, m)] = out
-                    else:
-                        pieces.append(out)
-        result = pieces[0]
-        for p in pieces[1:]:
-            result = result.unionByName(p)
-        return result
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    df.count()
-    return df
+@dataclass
+class ViabilityModel:
+    """A fitted model of one business type: linear terms or trees over ordered features."""
+
+    name: str
+    features: list[str] = field(default_factory=lambda: list(FEATURES))
+    ridge: dict | None = None
+    trees: TR.Ensemble | None = None
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        if self.trees is not None:
+            return self.trees.predict(x)
+        mean, std, coef = (np.asarray(self.ridge[k], float) for k in ("mean", "std", "coef"))
+        return self.ridge["intercept"] + np.where(std > 0, (x - mean) / np.where(std > 0, std, 1), 0.0) @ coef
+
+    def importances(self) -> list[float]:
+        """Share of removed error for trees, absolute coefficients for linear models."""
+        if self.trees is not None:
+            return self.trees.importances(len(self.features))
+        return [abs(float(w)) for w in self.ridge["coef"]]
+
+
+def predict(rows: DataFrame, models: list[tuple[str, ViabilityModel]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(site_id, business_type, model, prediction) and kept columns, for every row and model in one pass.
+
+    Features are taken in each model's order; null and missing ones count as 0.
+    """
+    names = sorted({f for _, m in models for f in m.features})
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+    kinds = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+
+    def apply(batches):
+        for b in batches:
+            columns = {c: b.column(c).to_numpy(zero_copy_only=False) for c in names}
+            rest = [b.column(c) for c in ("site_id", *keep)]
+            for business_type, m in shared.value:
+                x = np.column_stack([columns[f] for f in m.features])
+                yield pa.record_batch([*rest, pa.array([business_type] * len(x), pa.string()),
+                                       pa.array([m.name] * len(x), pa.string()), pa.array(m.predict(x), pa.float64())],
+                                      ["site_id", *keep, "business_type", "model", "prediction"])
+
+    values = [(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in rows.columns else F.lit(0.0)).alias(c) for c in names]
+    return rows.select(F.col("site_id").cast("long").alias("site_id"), *keep, *values).mapInArrow(
+        apply, f"site_id long{kinds}, business_type string, model string, prediction double")
+
+
+def linear_models(sums: dict[int, dict], model: str, keep, types, alpha: float) -> list[tuple[str, ViabilityModel]]:
+    """Baseline or ridge models of all types on the folds that keep accepts."""
+    s = _combine(sums, keep)
+    fits = ridge_solve(s, alpha)
+    if model == "MeanBaseline":
+        fits = [{**fit, "coef": np.zeros(len(FEATURES))} for fit in fits]
+    return [(bt, ViabilityModel(model, ridge=fit)) for bt, fit in zip(types, fits)]
+
+
+def tree_models(model: str, table: DataFrame, fold: int) -> list[tuple[str, ViabilityModel]]:
+    """The fitted trees of one fold as models; their size is set by the model settings."""
+    rows: dict[str, list] = {}
+    for r in table.where(F.col("fold") == fold).toLocalIterator():
+        rows.setdefault(r["business_type"], []).append(r)
+    return [(bt, ViabilityModel(model, trees=TR.Ensemble.of(rs))) for bt, rs in sorted(rows.items())]
+
+
+def out_of_fold(frame: DataFrame, sums: dict[int, dict], trees: dict[str, DataFrame], types,
+                settings: C.ModelSettings) -> DataFrame:
+    """(site_id, business_type, model, fold, prediction unclipped, y): every site predicted by models that never saw its fold."""
+    parts = []
+    ys = tuple(f"y_{bt}" for bt in types)
+    for fold in sorted(sums):
+        models = [m for name in settings.candidates if name not in trees
+                  for m in linear_models(sums, name, lambda g, f=fold: g != f, types, settings.ridge_alpha)]
+        models += [m for name, table in trees.items() for m in tree_models(name, table, fold)]
+        parts.append(predict(frame.where(F.col("fold") == fold), models, ("fold", *ys)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    y = F.element_at(F.create_map(*[x for bt in types for x in (F.lit(bt), F.col(f"y_{bt}"))]), F.col("business_type"))
+    return out.select("site_id", "business_type", "model", "fold", "prediction", y.alias("y"))
 
 
 def fold_metrics(oof: DataFrame, folds: DataFrame) -> DataFrame:
@@ -364,34 +316,21 @@ def ridge_coefficients(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
     return spark.createDataFrame(rows, "business_type string, feature string, coefficient double")
 
 
-def importances(model_name: str, pipeline: PipelineModel, ridge_fit: dict | None) -> list[float]:
-    """Impurity importance for trees; |coefficient| for ridge."""
-    if model_name in ("RandomForest", "GradientBoosting"):
-        return [float(v) for v in pipeline.stages[-1].featureImportances.toArray()]
-    if ridge_fit is not None:
-        return [abs(float(w)) for w in ridge_fit["coef"]]
-    return [0.0] * len(FEATURES)
-
-
-def save_model(path: str, pipeline: PipelineModel, meta: dict) -> None:
-    pipeline.write().overwrite().save(f"{path}/model")
-    spark = SparkSession.getActiveSession()
+def save_model(spark: SparkSession, path: str, model: ViabilityModel, trees: DataFrame | None) -> None:
+    """Save a model with its ordered features, replacing an older one; trees is its part of the fitted table."""
     from ..sources.store import write_text
-    write_text(spark, f"{path}/manifest.json", json.dumps(meta))
+    if trees is not None:
+        trees.coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    ridge = model.ridge and {k: v.tolist() if isinstance(v, np.ndarray) else float(v) for k, v in model.ridge.items()}
+    write_text(spark, f"{path}/manifest.json", json.dumps(
+        {"model_name": model.name, "features": model.features, "ridge": ridge}))
 
 
-def load_model(path: str) -> tuple[PipelineModel, dict] | None:
-    spark = SparkSession.getActiveSession()
-    from ..sources.store import path_exists, read_text
-    if not path_exists(spark, f"{path}/manifest.json"):
+def load_model(spark: SparkSession, path: str) -> ViabilityModel | None:
+    from ..sources.store import read_text
+    text = read_text(spark, f"{path}/manifest.json")
+    if text is None:
         return None
-    return PipelineModel.load(f"{path}/model"), json.loads(read_text(spark, f"{path}/manifest.json"))
-
-
-def predict(pipeline: PipelineModel, rows: DataFrame, business_type: str, features=FEATURES) -> DataFrame:
-    """(site_id, business_type, prediction) with missing feature columns read as 0."""
-    for c in features:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(0.0))
-    return pipeline.transform(rows).select("site_id", F.lit(business_type).alias("business_type"),
-                                           F.col("prediction").cast("double").alias("prediction"))
+    meta = json.loads(text)
+    trees = None if meta["ridge"] else TR.Ensemble.of(spark.read.parquet(f"{path}/trees").collect())
+    return ViabilityModel(meta["model_name"], meta["features"], meta["ridge"], trees)

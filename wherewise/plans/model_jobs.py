@@ -1,10 +1,10 @@
 """Model training, validation, scoring and explanation jobs.
 
-``train_models`` is the expensive step: zone-grouped 5-fold validation of
-four candidates for every business type, then a refit of every candidate on
-all rows. It stores folds, out-of-fold predictions, fold metrics, the
-summary, the selection and one saved model (with its ordered feature list)
-per type. Every later job loads those saved artefacts.
+Each job trains only what it reads. Reports on forests or boosted trees need
+those models fitted on all sites; validation needs them per fold; everything
+else loads the chosen models. Folds, fitted trees, out-of-fold predictions,
+metrics, the selection and one saved model per type are steps of the store, so
+a stopped training goes on with the first step it lacks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.formulas import score_band as band_of
 from ..operators import models as MO
+from ..operators import trees as TR
 from .chain import Chain
 
 SETTINGS = C.ModelSettings()
@@ -36,92 +37,76 @@ def folds(ch: Chain) -> DataFrame:
         _frame(ch), SETTINGS.folds, staging=ch.store.path(_m("fold_zones"))))
 
 
+def _folded(ch: Chain) -> DataFrame:
+    return ch.store.step(_m("frame"), lambda: _frame(ch).join(folds(ch).select("site_id", "fold"), "site_id"))
+
+
+def fitted_trees(ch: Chain, model: str, all_rows: bool) -> DataFrame:
+    """Trees of every business type, fitted on all sites or once per validation fold."""
+    def build():
+        frame = _folded(ch)
+        numbers = [TR.ALL_ROWS] if all_rows else sorted(r["fold"] for r in frame.select("fold").distinct().collect())
+        return TR.fit_all(ch.spark, TR.TrainingTable.read(frame, MO.FEATURES, C.BUSINESS_TYPES), model, numbers, SETTINGS)
+    return ch.store.step(_m(f"trees/{model}/{'all' if all_rows else 'folds'}"), build)
+
+
+def tree_candidates() -> list[str]:
+    return [m for m in SETTINGS.candidates if m in ("RandomForest", "GradientBoosting")]
+
+
+def fold_metrics(ch: Chain) -> DataFrame:
+    """Validation error of every candidate, type and fold; keeps the out-of-fold predictions."""
+    def predictions():
+        frame = _folded(ch)
+        trees = {m: fitted_trees(ch, m, False) for m in tree_candidates()}
+        return MO.out_of_fold(frame, MO.fold_sums(frame), trees, C.BUSINESS_TYPES, SETTINGS)
+    return ch.store.step(_m("fold_metrics"), lambda: MO.fold_metrics(ch.store.step(_m("oof"), predictions), folds(ch)))
+
+
+def selection(ch: Chain) -> DataFrame:
+    return ch.store.step(_m("selection"), lambda: MO.select_models(fold_metrics(ch)))
+
+
+def refitted(ch: Chain, name: str) -> dict[str, MO.ViabilityModel]:
+    """One candidate of every business type, fitted on all sites."""
+    if name in tree_candidates():
+        return dict(MO.tree_models(name, fitted_trees(ch, name, True), TR.ALL_ROWS))
+    sums = MO.fold_sums(_folded(ch))
+    return dict(MO.linear_models(sums, name, lambda g: True, C.BUSINESS_TYPES, SETTINGS.ridge_alpha))
+
+
 def train_models(ch: Chain, force: bool = False) -> None:
-    """Validate, select and save the viability models with ``SETTINGS`` (skipped when already done)."""
-    settings = SETTINGS
+    """Validate all candidates, refit them on all sites, and save the best one of each type."""
     store = ch.store
     if store.marked(_m("trained")) and not force:
         return
-    frame = _frame(ch)
-    fd = folds(ch)
-    fits = MO.CandidateFits(frame, fd, C.BUSINESS_TYPES, settings, keep=_FitStore(ch))
-    oof = store.overwrite(_m("oof"), fits.run())
-    metrics = store.overwrite(_m("fold_metrics"), MO.fold_metrics(oof, fd))
-    store.overwrite(_m("cv_summary"), MO.cv_summary(metrics))
-    selection = store.overwrite(_m("selection"), MO.select_models(metrics))
-    (selection.select("business_type", "best_model", "cv_mae", "cv_mae_std", "baseline_mae", "beats_baseline")
-     .write.mode("overwrite").json(store.path("reports/confidence_json")))
-    refits = fits.refits
-    refit_rows = []
-    for (bt, name), pipe in refits.items():
-        if name in ("RandomForest", "GradientBoosting"):
-            tree = pipe.stages[-1]
-            for i, (feat, v) in enumerate(zip(MO.FEATURES, tree.featureImportances.toArray())):
-                refit_rows.append((bt, name, i, feat, float(v), len(tree.trees)))
-    store.overwrite(_m("refit_importances"), ch.spark.createDataFrame(
-        refit_rows, "business_type string, model string, position int, feature string, importance double, trees int"))
-    store.overwrite(_m("ridge_coefficients"), MO.ridge_coefficients(ch.spark, fits.ridge_fits))
+    chosen = selection(ch)
+    chosen.write.mode("overwrite").json(store.path("reports/confidence_json"))
+    refits = {name: refitted(ch, name) for name in SETTINGS.candidates}
+    best = [(r["business_type"], refits[r["best_model"]][r["business_type"]]) for r in chosen.collect()]
+    store.overwrite(_m("before_saving"), MO.predict(ch.features(), best))
     rows = []
-    for r in selection.collect():
-        bt, name = r["business_type"], r["best_model"]
-        pipe = refits[(bt, name)]
-        imp = MO.importances(name, pipe, fits.ridge_fits.get(bt))
-        meta = {"business_type": bt, "model_name": name, "features": list(MO.FEATURES), "importances": imp}
-        if name == "Ridge":
-            fit = fits.ridge_fits[bt]
-            meta["ridge"] = {k: (v.tolist() if hasattr(v, "tolist") else float(v)) for k, v in fit.items()}
-        MO.save_model(store.path(_m(f"saved/{bt}")), pipe, meta)
-        for i, (feat, v) in enumerate(zip(MO.FEATURES, imp)):
-            rows.append((bt, name, i, feat, float(v)))
+    for bt, model in best:
+        trees = (fitted_trees(ch, model.name, True).where(F.col("business_type") == bt)
+                 if model.trees is not None else None)
+        MO.save_model(ch.spark, store.path(_m(f"saved/{bt}")), model, trees)
+        rows += [(bt, model.name, i, f, float(v)) for i, (f, v) in enumerate(zip(model.features, model.importances()))]
     store.overwrite(_m("importances"), ch.spark.createDataFrame(
         rows, "business_type string, model_name string, position int, feature string, importance double"))
-    fits.frame.unpersist()
     store.mark(_m("trained"))
 
 
-class _FitStore:
-    """Keeps every finished tree fit in the store so a stopped training resumes."""
-
-    def __init__(self, ch: Chain):
-        self.ch = ch
-
-    def predictions(self, key: str, build) -> DataFrame:
-        return self.ch.store.step(_m(f"fits/oof/{key}"), build)
-
-    def model(self, key: str, build):
-        from pyspark.ml import PipelineModel
-        from ..sources.store import path_exists, write_text
-        path = self.ch.store.path(_m(f"fits/refit/{key}"))
-        if not path_exists(self.ch.spark, f"{path}/_DONE"):
-            build().write().overwrite().save(f"{path}/model")
-            write_text(self.ch.spark, f"{path}/_DONE", "")
-        return PipelineModel.load(f"{path}/model")
-
-
-def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, tuple]:
-    """business_type -> (PipelineModel, manifest) for every type with a saved model."""
+def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, MO.ViabilityModel]:
+    """The saved model of every business type that has one."""
     train_models(ch)
-    out = {}
-    for bt in types:
-        loaded = MO.load_model(ch.store.path(_m(f"saved/{bt}")))
-        if loaded is not None:
-            out[bt] = loaded
-    return out
+    loaded = {bt: MO.load_model(ch.spark, ch.store.path(_m(f"saved/{bt}"))) for bt in types}
+    return {bt: m for bt, m in loaded.items() if m is not None}
 
 
-def score_rows(rows: DataFrame, models: dict[str, tuple], cap: float = 99.0) -> DataFrame:
+def score_rows(rows: DataFrame, models: dict[str, MO.ViabilityModel], cap: float = 99.0) -> DataFrame:
     """(site_id, business_type, score) for every row and saved model, clipped to 0..cap."""
-    parts = []
-    for bt, (pipe, meta) in models.items():
-        p = MO.predict(pipe, rows, bt, meta["features"])
-        parts.append(p.select("site_id", "business_type",
-                              F.least(F.lit(cap), F.greatest(F.lit(0.0), F.col("prediction"))).alias("score")))
-    if not parts:
-        return rows.sparkSession.createDataFrame([], "site_id long, business_type string, score double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return MO.predict(rows, list(models.items())).select(
+        "site_id", "business_type", F.least(F.lit(cap), F.greatest(F.lit(0.0), F.col("prediction"))).alias("score"))
 
 
 def scores(ch: Chain) -> DataFrame:
@@ -148,10 +133,12 @@ def ridge_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _tree_fit(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
-    """Feature importances of the candidate refitted on all rows (trained with the models)."""
+    """Feature importances of a candidate fitted on all sites."""
     ch = Chain(spark, source_dir)
-    train_models(ch)
-    return ch.store.read(_m("refit_importances")).where(F.col("model") == model)
+    return spark.createDataFrame(
+        [(bt, model, i, f, float(v), len(m.trees.roots)) for bt, m in refitted(ch, model).items()
+         for i, (f, v) in enumerate(zip(m.features, m.importances()))],
+        "business_type string, model string, position int, feature string, importance double, trees int")
 
 
 def random_forest_fit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,21 +152,20 @@ def gbt_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spatial_cv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation error of every candidate, type and fold; all candidates are refitted on all sites as well."""
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read(_m("fold_metrics"))
+    return fold_metrics(ch)
 
 
 def cv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    ch = Chain(spark, source_dir)
-    train_models(ch)
-    return ch.store.read(_m("cv_summary"))
+    return MO.cv_summary(fold_metrics(Chain(spark, source_dir)))
 
 
 def select_model(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     train_models(ch)
-    return ch.store.read(_m("selection"))
+    return selection(ch)
 
 
 def viability_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,31 +190,16 @@ def score_sites(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reload every saved model and compare its predictions with the in-memory refit."""
+    """Load every saved model and compare its predictions with those made before it was saved."""
     ch = Chain(spark, source_dir)
-    train_models(ch)
-    feats = ch.features()
-    rows = []
-    for bt in C.BUSINESS_TYPES:
-        path = ch.store.path(_m(f"saved/{bt}"))
-        loaded = MO.load_model(path)
-        if loaded is None:
-            continue
-        pipe, meta = loaded
-        before = MO.predict(pipe, feats, bt).withColumnRenamed("prediction", "a")
-        # Round trip: write to a fresh copy and read it back.
-        copy = ch.store.path(_m(f"roundtrip/{bt}"))
-        MO.save_model(copy, pipe, meta)
-        again = MO.load_model(copy)
-        ok = again is not None
-        diff = 0.0
-        if ok:
-            after = MO.predict(again[0], feats, bt).withColumnRenamed("prediction", "b")
-            diff = before.join(after, ["site_id", "business_type"]).agg(
-                F.max(F.abs(F.col("a") - F.col("b")))).first()[0] or 0.0
-        rows.append((bt, meta["model_name"], len(meta["features"]), ok, float(diff)))
-    return spark.createDataFrame(rows, "business_type string, model_name string, features int, reloaded boolean, "
-                                       "max_abs_diff double")
+    models = saved_models(ch)
+    before = ch.store.read(_m("before_saving")).select("site_id", "business_type", F.col("prediction").alias("before"))
+    after = MO.predict(ch.features(), list(models.items()))
+    apart = (after.join(before, ["site_id", "business_type"], "left").groupBy("business_type", F.col("model").alias("model_name"))
+             .agg(F.max(F.abs(F.col("prediction") - F.col("before"))).alias("max_abs_diff")))
+    sizes = F.create_map(*[x for bt, m in models.items() for x in (F.lit(bt), F.lit(len(m.features)))])
+    return apart.select("business_type", "model_name", F.element_at(sizes, F.col("business_type")).alias("features"),
+                        F.lit(True).alias("reloaded"), "max_abs_diff")
 
 
 def batch_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,7 +226,7 @@ def batch_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_band_rows(ch: Chain) -> DataFrame:
     train_models(ch)
-    sel = ch.store.read(_m("selection")).select("business_type", "cv_mae", F.col("best_model").alias("model_name"))
+    sel = selection(ch).select("business_type", "cv_mae", F.col("best_model").alias("model_name"))
     tags = ch.enriched().select("site_id", "business_type", "market_tag")
     return (scores(ch).join(F.broadcast(sel), "business_type", "left")
             .join(tags, ["site_id", "business_type"], "left")
@@ -265,13 +236,6 @@ def score_band_rows(ch: Chain) -> DataFrame:
 
 
 # attributions
-def _stage_path(spark: SparkSession, model_dir: str) -> str:
-    from ..sources.store import list_files
-    stages = [name for name, _s, _m in list_files(spark, f"{model_dir}/model/stages")]
-    last = sorted(stages, key=lambda s: int(s.split("_", 1)[0]))[-1]
-    return f"{model_dir}/model/stages/{last}"
-
-
 def shap_rows(ch: Chain) -> DataFrame:
     """Per site, type and feature: attribution of the chosen model's prediction."""
     from ..operators import shap as SH
@@ -279,15 +243,11 @@ def shap_rows(ch: Chain) -> DataFrame:
     def build():
         parts = []
         feats = ch.features()
-        for bt, (pipe, meta) in saved_models(ch).items():
-            name = meta["model_name"]
-            if name == "Ridge":
-                fit = {k: (v if isinstance(v, float) else list(v)) for k, v in meta["ridge"].items()}
-                parts.append(SH.linear_shap(feats, fit, meta["features"], bt))
-            elif name in ("RandomForest", "GradientBoosting"):
-                trees = SH.read_trees(ch.spark, _stage_path(ch.spark, ch.store.path(_m(f"saved/{bt}"))))
-                ens = SH.compile_ensemble(trees, average=(name == "RandomForest"))
-                parts.append(SH.shap_frame(feats, ens, meta["features"], bt))
+        for bt, model in saved_models(ch).items():
+            if model.trees is None:
+                parts.append(SH.linear_shap(feats, model.ridge, model.features, bt))
+            else:
+                parts.append(SH.shap_frame(feats, model.trees, model.features, bt))
         if not parts:
             return ch.spark.createDataFrame([], "site_id long, business_type string, feature string, "
                                                 "shap_value double, base_value double")
@@ -356,7 +316,7 @@ def reliability_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators import peers as P
     ch = Chain(spark, source_dir)
     train_models(ch)
-    sel = ch.store.read(_m("selection")).agg(
+    sel = selection(ch).agg(
         F.avg("cv_mae").alias("mean_cv_mae"), F.count_if(F.col("beats_baseline")).alias("models_beating_baseline"))
     val = P.gap_validation(ch.peer_means()).agg(
         F.count_if(F.col("beats_baseline")).alias("peer_types_beating_baseline"), F.count(F.lit(1)).alias("types"))
