@@ -52,3 +52,14 @@ def test_rank_within_equals_row_number(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {(r["g"], r["id"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_rank_within_keeps_all_wide_rows(spark):
+    from pyspark.sql import Window
+    pad = F.concat(*[F.sha2((F.col("id") + k).cast("string"), 256) for k in range(2)])
+    df = spark.range(200_000).select("id", (F.col("id") % 997).alias("v"), (F.col("id") % 3).alias("g"), pad.alias("pad"),
+                                     pad.alias("more"))
+    order = [F.desc("v"), F.asc("id")]
+    got = MK.rank_within(df, ["g"], order).select("id", F.col("rank").alias("r"))
+    want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("w"))
+    assert got.count() == 200_000 and got.join(want, "id").where("r = w").count() == 200_000

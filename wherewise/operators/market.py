@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.rounding import round_half_even
+from ..sources.store import checkpoint_dir
 from .quantiles import approx_quantiles, exact_quantiles
 
 TAG_ORDER = ("Blue Ocean", "Saturated", "Growing", "Low Demand")
@@ -129,17 +130,19 @@ def rank_within(df: DataFrame, part: list[str], order: list[Column], rank_col: s
     consecutive runs of each group; each partition numbers its rows locally
     and adds the count of the group's rows in earlier partitions, taken from
     a table of (partition, group) counts that has partitions x groups rows.
+    The partitioned rows are checkpointed with their partition's number, as
+    counts and rows must see the same partitions.
     """
+    checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in part] + list(order)
-    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *part).orderBy(*order)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
     counts = ranged.groupBy("_pid", *part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (ranged.join(F.broadcast(offsets), ["_pid", *part])
-            .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_off"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("_pid", *part)]
+    return (ranged.withColumn("_local", F.row_number().over(local)).alias("r").join(F.broadcast(offsets.alias("o")), same)
+            .select(*[F.col(f"r.`{c}`") for c in df.columns], (F.col("_off") + F.col("_local")).cast("int").alias(rank_col)))
 
 
 def blue_ocean(enriched: DataFrame, types=None) -> DataFrame:

@@ -8,8 +8,8 @@ radius joins, and a chain stopped part way resumes where it stopped.
 Steps (each an overwrite of its table):
 
     sites, quarantine      valid sites and rejected ids (ingest)
-    poi_table              newest version per map element, deletions kept (versioned upserts)
-    place_table            current listing per rated place (versioned upserts)
+    map elements           newest version per element, deletions kept (kept by upserts)
+    places                 current listing per rated place (kept by upserts)
     infrastructure         13 radius counts per site
     supply                 per site and business type: count, rating, viability
     rent                   rate, rent per square foot, tier
@@ -32,13 +32,17 @@ from ..sources.store import Store
 
 class Chain:
     def __init__(self, spark: SparkSession, source_dir: str, store: Store | None = None,
-                 box: C.CoordinateBox = C.CoordinateBox(), supply_source: str | None = None,
-                 force: bool = False):
+                 box: C.CoordinateBox = C.CoordinateBox(), supply_source: str = "rated",
+                 seed: int = 42, zone_multiplier: dict[str, float] | None = None, force: bool = False):
+        """``supply_source`` is rated (places), map (elements) or synthetic; the last is drawn from seed and multipliers."""
+        if supply_source not in ("rated", "map", "synthetic"):
+            raise ValueError(f"unknown supply source {supply_source}")
         self.spark = spark
-        self.store = store or Store(spark, source_dir)
+        self.supply_source, self.seed, self.zone_multiplier = supply_source, seed, zone_multiplier or {}
+        drawn = (seed, sorted(self.zone_multiplier.items())) if supply_source == "synthetic" else ()
+        self.store = store or Store(spark, source_dir, arguments=repr((box, supply_source, drawn)))
         self.box = box
         self.force = force
-        self._supply_source = supply_source
 
     # raw inputs
     def raw(self, name: str) -> DataFrame:
@@ -61,57 +65,28 @@ class Chain:
 
     def element_state(self) -> DataFrame:
         """Newest version per map element (deletions kept): the point-of-interest table."""
-        if self.force or self.store.current_version("poi_table") is None:
-            self.store.commit_version("poi_table", snapshot.latest_versions(self.raw("map_elements")))
-        return self.store.read_version("poi_table")
-
-    def upsert_elements(self) -> DataFrame:
-        """Upsert the change log into the point-of-interest table (equal to a rebuild)."""
-        current = self.store.read_version("poi_table")
-        self.store.commit_version("poi_table", snapshot.merge_element_state(current, self.raw("map_elements")))
-        return self.store.read_version("poi_table")
+        return self.store.upserted("map_elements", snapshot.latest_versions, snapshot.merge_element_state)
 
     def live_elements(self) -> DataFrame:
         return snapshot.live_elements(self.element_state())
 
     def places(self) -> DataFrame:
         """Latest fetch per place: the places table."""
-        if self.force or self.store.current_version("place_table") is None:
-            self.store.commit_version("place_table", snapshot.latest_fetches(self.raw("rated_places")))
-        return self.store.read_version("place_table")
-
-    def upsert_places(self) -> DataFrame:
-        current = self.store.read_version("place_table")
-        self.store.commit_version("place_table", snapshot.merge_places(current, self.raw("rated_places")))
-        return self.store.read_version("place_table")
+        return self.store.upserted("rated_places", snapshot.latest_fetches, snapshot.merge_places)
 
     # features
     def infrastructure(self) -> DataFrame:
         return self._step("infrastructure",
                           lambda: SU.infrastructure_counts(self.sites(), self.live_elements()))
 
-    def supply_source(self) -> str:
-        if self._supply_source:
-            return self._supply_source
-        from ..sources.store import path_exists
-        from ..sources.tables import table_path
-        src = self.store.source_dir
-        if path_exists(self.spark, table_path(src, "rated_places")):
-            return "rated"
-        if path_exists(self.spark, table_path(src, "map_elements")):
-            return "map"
-        return "synthetic"
-
     def supply(self) -> DataFrame:
-        source = self.supply_source()
-
         def build():
-            if source == "rated":
+            if self.supply_source == "rated":
                 return SU.rated_supply(self.sites(), self.places())
-            if source == "map":
+            if self.supply_source == "map":
                 return SU.map_supply(self.sites(), self.live_elements())
-            return SU.synthetic_supply(self.sites())
-        return self._step(f"supply_{source}", build)
+            return SU.synthetic_supply(self.sites(), self.seed, self.zone_multiplier)
+        return self._step("supply", build)
 
     def rent(self) -> DataFrame:
         return self._step("rent", lambda: rent_features(

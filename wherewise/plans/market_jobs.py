@@ -53,14 +53,14 @@ def market_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_market_quartiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per-type tag statistics from percentile sketches, for very many sites."""
-    rows = Chain(spark, source_dir).enriched()
+    rows = MK.enrich(Chain(spark, source_dir).features())
     return MK.approx_tag_statistics(rows, accuracy).select(
         "business_type", "sites", "median_viability", "q25_saturation", "q75_saturation")
 
 
 def approx_market_tags(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Market tags computed from the sketch statistics."""
-    rows = Chain(spark, source_dir).enriched().drop("market_tag")
+    rows = MK.enrich(Chain(spark, source_dir).features())
     return MK.add_tags(rows, MK.approx_tag_statistics(rows, accuracy)).select(
         "site_id", "business_type", "viability_norm", "saturation", "market_tag")
 

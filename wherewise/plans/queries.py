@@ -21,9 +21,9 @@ from .chain import Chain
 FOOTFALL_OUT = ("site_id",) + C.FOOTFALL_SCORES
 
 
-def ingest_localities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean site catalog: one row per site with usable coordinates (sites table)."""
-    return Chain(spark, source_dir, force=True).sites()
+def ingest_localities(spark: SparkSession, source_dir: str, box: C.CoordinateBox = C.CoordinateBox()) -> DataFrame:
+    """Clean site catalog: one row per site with coordinates inside the box (sites table)."""
+    return Chain(spark, source_dir, box=box, force=True).sites()
 
 
 def quarantined_sites(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the map change log into the point-of-interest table; return the live rows."""
-    return snapshot.live_elements(Chain(spark, source_dir).upsert_elements())
+    return snapshot.live_elements(Chain(spark, source_dir).element_state())
 
 
 def place_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert rated-place fetches into the places table; return the current listings."""
-    return Chain(spark, source_dir).upsert_places()
+    return Chain(spark, source_dir).places()
 
 
 def poi_classify(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,9 +67,10 @@ def rated_supply_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return Chain(spark, source_dir, supply_source="rated").supply()
 
 
-def synthetic_supply(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hash-seeded stand-in supply per valid site and business type."""
-    return Chain(spark, source_dir, supply_source="synthetic").supply()
+def synthetic_supply(spark: SparkSession, source_dir: str, seed: int = 42,
+                     zone_multiplier: dict[str, float] | None = None) -> DataFrame:
+    """Hash-seeded stand-in supply per valid site and business type, scaled by zone."""
+    return Chain(spark, source_dir, supply_source="synthetic", seed=seed, zone_multiplier=zone_multiplier).supply()
 
 
 def rent_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs, run until the available input is consumed.
 
-Each job keeps its state and stream checkpoint in the step store, so calling
-it again resumes from the checkpoint and only new input files are read.
+Each job keeps its state and stream checkpoint in a folder that stays when files
+arrive, so calling it again resumes from the checkpoint and reads only new files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def poi_change_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     """Live point-of-interest table maintained from the map change log stream."""
     ch = Chain(spark, source_dir)
     S.run_element_stream(spark, source_dir, ch.store, max_files_per_trigger=max_files_per_trigger)
-    state = S.element_table(spark, ch.store.path("stream/poi/state")).read()
+    state = S.element_table(spark, f"{ch.store.maintained('map_elements')}/poi/state").read()
     return snapshot.live_elements(state)
 
 
@@ -25,7 +25,7 @@ def place_change_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     """Current place listings maintained from the place fetch stream."""
     ch = Chain(spark, source_dir)
     S.run_place_stream(spark, source_dir, ch.store, max_files_per_trigger=max_files_per_trigger)
-    return S.place_table(spark, ch.store.path("stream/places/state")).read()
+    return S.place_table(spark, f"{ch.store.maintained('rated_places')}/places/state").read()
 
 
 def infra_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,21 +1,24 @@
 """Step store: the tables every job writes and later jobs read.
 
-A store is one folder per input data set, under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) unless a root is given. Each step
-output is a Parquet table; a step counts as finished once Spark's committer
-has written its ``_SUCCESS`` marker, so a chain that stops part way resumes
-at the first unfinished step and a rerun of a finished step is skipped.
-
-Tables that are maintained by upserts (live map elements, current places)
-are kept as numbered versions with a pointer file naming the current one;
-a new version is written beside the old one and the pointer is switched
-after the write has committed.
+Derived steps live in a folder named by a fingerprint of all input files, the
+code and the job's arguments, so new data or other arguments give new results.
+Each step output is a Parquet table and counts as finished once Spark's
+committer has written its ``_SUCCESS`` marker: a chain that stops part way
+resumes at the first unfinished step, and a finished step is read back.
+
+Tables maintained by upserts (live map elements, current places, stream state)
+live in a folder named by the source alone, which stays when files arrive. They
+are kept as numbered versions. A version counts once its pointer file exists,
+which is made by a rename after all its data is written. If a file that a
+table was built from changes or disappears, the table starts anew.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,18 +65,34 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(text)
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that appears whole or not at all."""
+    part = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, part, text)
     fs, p = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        out.append((st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)
+    if not fs.rename(_jvm_fs(spark, part)[1], p):
+        raise OSError(f"cannot create {path}")
+
+
+def latest_number(spark: SparkSession, folder: str) -> int | None:
+    """The highest number that names a file in the folder."""
+    fs, p = _jvm_fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n) for n in names if n.isdigit()), default=None)
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of every file at or below a path."""
+    fs, p = _jvm_fs(spark, path)
+    out, found = {}, fs.listFiles(p, True) if fs.exists(p) else None
+    while found is not None and found.hasNext():
+        st = found.next()
+        out[str(st.getPath().toUri().getPath())] = [int(st.getLen()), int(st.getModificationTime())]
+    return dict(sorted(out.items()))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names, set under the warehouse if unset.
+    """The shared checkpoint folder the session names; a local session without one gets its own.
 
     ``setCheckpointDir`` adds a per-context subfolder; its parent is the
     folder that was named, which stays the same across sessions.
@@ -87,6 +106,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return named
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     target = f"{warehouse.rstrip('/')}/checkpoints"
     sc.setCheckpointDir(target)
@@ -109,27 +130,36 @@ CODE_VERSION = _code_version()
 
 
 class Store:
-    """Step outputs for one input data set."""
+    """Step outputs for one input data set and one set of job arguments."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, arguments: str = ""):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        if root is None:
-            base = spark.conf.get(STORE_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/wherewise"
-            key = spark.conf.get(STORE_KEY_CONF, None)
-            if key:
-                name = hashlib.sha1(f"{key}:{self.source_dir}".encode()).hexdigest()[:16]
-            else:
-                name = self.fingerprint()
-            root = f"{base.rstrip('/')}/{name}"
-        self.root = root.rstrip("/")
-
-    def fingerprint(self) -> str:
-        h = hashlib.sha1(CODE_VERSION.encode())
-        h.update(self.source_dir.encode())
-        for name, size, mtime in list_files(self.spark, self.source_dir):
-            h.update(f"{name}:{size}:{mtime};".encode())
-        return h.hexdigest()[:16]
+        if root is not None:
+            self.root = root.rstrip("/")
+            self.kept = f"{self.root}/maintained"
+            return
+        base = spark.conf.get(STORE_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/wherewise"
+        run = spark.conf.get(STORE_KEY_CONF, None) or ""
+        name = lambda *parts: hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = "" if run else CODE_VERSION + json.dumps(list_files(spark, self.source_dir))
+        self.root = f"{base.rstrip('/')}/{name(run, self.source_dir, files, arguments)}"
+        self.kept = f"{base.rstrip('/')}/maintained/{name(run, self.source_dir)}"
+
+    def maintained(self, table: str) -> str:
+        """Folder of what is kept current from a raw table, the same until one of its known files changes."""
+        folder = f"{self.kept}/{table}"
+        files = list_files(self.spark, f"{self.source_dir}/{table}.parquet")
+        known, n = {}, latest_number(self.spark, f"{folder}/files")
+        generation = 1
+        if n is not None:
+            seen = json.loads(read_text(self.spark, f"{folder}/files/{n}"))
+            known, generation = seen["files"], seen["generation"]
+            if any(files.get(k) != v for k, v in known.items()):
+                generation += 1
+        if files != known:
+            write_once(self.spark, f"{folder}/files/{(n or 0) + 1}", json.dumps({"generation": generation, "files": files}))
+        return f"{folder}/{generation}"
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -153,30 +183,19 @@ class Store:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
-    # Versioned tables maintained by upserts.
-    def current_version(self, name: str) -> int | None:
-        text = read_text(self.spark, f"{self.path(name)}/_CURRENT")
-        return int(text.strip()) if text else None
-
-    def read_version(self, name: str) -> DataFrame | None:
-        v = self.current_version(name)
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path(name)}/v{v}")
-
-    def commit_version(self, name: str, df: DataFrame, meta: str | None = None) -> int:
-        v = (self.current_version(name) or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/v{v}")
-        if meta is not None:
-            write_text(self.spark, f"{self.path(name)}/v{v}/_META", meta)
-        write_text(self.spark, f"{self.path(name)}/_CURRENT", str(v))
-        return v
-
-    def version_meta(self, name: str) -> str | None:
-        v = self.current_version(name)
-        if v is None:
-            return None
-        return read_text(self.spark, f"{self.path(name)}/v{v}/_META")
+    def upserted(self, raw: str, build: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """The table kept from a raw table's rows, merged with them if files have arrived since."""
+        folder = f"{self.maintained(raw)}/table"
+        files = json.dumps(list_files(self.spark, f"{self.source_dir}/{raw}.parquet"))
+        version = latest_number(self.spark, f"{folder}/current")
+        if version is None or read_text(self.spark, f"{folder}/current/{version}") != files:
+            rows = self.raw(raw)
+            new = build(rows) if version is None else merge(self.spark.read.parquet(f"{folder}/v{version}"), rows)
+            version = (version or 0) + 1
+            new.write.mode("overwrite").parquet(f"{folder}/v{version}")
+            write_once(self.spark, f"{folder}/current/{version}", files)
+        return self.spark.read.parquet(f"{folder}/v{version}")
 
     def mark(self, name: str, text: str = "") -> None:
         write_text(self.spark, f"{self.path(name)}/_DONE", text)

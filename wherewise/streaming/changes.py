@@ -4,21 +4,20 @@ Each stream reads its raw table as an unbounded file source and applies
 every micro-batch with ``foreachBatch``:
 
 * The state table is partitioned by a hash bucket of the key. A batch only
-  reads and rewrites the buckets it touches: the touched buckets are merged
-  with the batch (newest version, or latest fetch, wins), staged through a
-  reliable ``checkpoint()`` so the rewrite never reads what it replaces, and
-  written with dynamic partition overwrite.
-* Merges are idempotent, so a batch replayed after a stop changes nothing
-  twice; the stream's own checkpoint resumes where it stopped.
+  reads the buckets it touches, merges them with its rows (newest version, or
+  latest fetch, wins) and writes them to a folder of its own.
+* A manifest then names the folder of every bucket and the batch's number, and
+  appears whole or not at all. A job stopped at any point finds either the old
+  or the new state, and a batch that is replayed after its manifest is skipped.
 * Infrastructure counts are maintained by retraction: for every element
   whose newest version changes, the old version's contributions are
   subtracted and the new one's added, through the same grid join as the
-  batch job. The epoch of the last applied delta is stored with the counts,
-  so a replay after a stop between the two writes applies the delta once.
+  batch job. The same manifest names the counts and the elements they reflect.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from .. import config as C
 from ..operators import snapshot
 from ..operators.classify import category_rules, classify_elements
 from ..operators.radius import pairs_within
-from ..sources.store import Store, is_dir, path_exists, read_text, write_text
+from ..sources.store import Store, is_dir, latest_number, read_text, write_once
 from ..sources.tables import SCHEMAS
 
 DEFAULT_BUCKETS = 64
@@ -54,13 +53,17 @@ class BucketedTable:
         self.spark, self.path, self.key, self.columns = spark, path, key, columns
         self.merge, self.buckets = merge, buckets
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_COMMITTED")
+    def manifest(self) -> dict:
+        """The last committed batch, the folder of each bucket, and what the batch stored besides."""
+        n = latest_number(self.spark, f"{self.path}/manifests")
+        return json.loads(read_text(self.spark, f"{self.path}/manifests/{n}")) if n is not None else {
+            "batch": -1, "buckets": {}, "extra": {}}
 
-    def read(self) -> DataFrame | None:
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.path).select(*self.columns)
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The whole table or some buckets of it; None if it has none of them."""
+        folders = self.manifest()["buckets"]
+        paths = [f"{self.path}/batch={v}/_bucket={b}" for b, v in folders.items() if buckets is None or int(b) in buckets]
+        return self.spark.read.parquet(*paths).select(*self.columns) if paths else None
 
     def bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
@@ -68,22 +71,19 @@ class BucketedTable:
     def touched(self, batch: DataFrame) -> list[int]:
         return [int(r[0]) for r in self.bucket(batch).select("_bucket").distinct().collect()]
 
-    def current(self, buckets: list[int]) -> DataFrame | None:
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("_bucket").isin(buckets)).select(*self.columns)
-
-    def upsert(self, batch: DataFrame) -> None:
-        buckets = self.touched(batch)
-        if not buckets:
+    def upsert(self, batch: DataFrame, number: int, extra: dict | None = None) -> None:
+        """Merge a batch; extra is committed with it. A batch that was committed before is skipped."""
+        before = self.manifest()
+        if number <= before["batch"]:
             return
-        merged = self.bucket(self.merge(self.current(buckets), batch.select(*self.columns)))
-        # One task per bucket keeps one file per rewritten bucket; the bucket
-        # count is the knob that keeps a bucket's size in check as state grows.
-        staged = merged.repartition(self.buckets, "_bucket").checkpoint(eager=True)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
-        write_text(self.spark, f"{self.path}/_COMMITTED", "")
+        buckets = self.touched(batch)
+        if buckets:
+            merged = self.bucket(self.merge(self.read(buckets), batch.select(*self.columns)))
+            # One task per bucket keeps one file per rewritten bucket.
+            (merged.repartition(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket")
+             .parquet(f"{self.path}/batch={number}"))
+        write_once(self.spark, f"{self.path}/manifests/{number}", json.dumps(
+            {"batch": number, "buckets": {**before["buckets"], **{str(b): number for b in buckets}}, "extra": extra or {}}))
 
 
 def element_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
@@ -105,20 +105,20 @@ def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint:
     return q
 
 
-def run_element_stream(spark: SparkSession, source_dir: str, store: Store, name: str = "stream/poi",
+def run_element_stream(spark: SparkSession, source_dir: str, store: Store, name: str = "poi",
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the live point-of-interest table current from the map change log."""
-    table = element_table(spark, store.path(f"{name}/state"))
+    table = element_table(spark, f"{store.maintained('map_elements')}/{name}/state")
     return _run(change_stream(spark, source_dir, "map_elements", max_files_per_trigger),
-                lambda df, epoch: table.upsert(df), store.path(f"{name}/checkpoint"), available_now)
+                table.upsert, f"{store.maintained('map_elements')}/{name}/checkpoint", available_now)
 
 
-def run_place_stream(spark: SparkSession, source_dir: str, store: Store, name: str = "stream/places",
+def run_place_stream(spark: SparkSession, source_dir: str, store: Store, name: str = "places",
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the current place listings up to date from place fetches."""
-    table = place_table(spark, store.path(f"{name}/state"))
+    table = place_table(spark, f"{store.maintained('rated_places')}/{name}/state")
     return _run(change_stream(spark, source_dir, "rated_places", max_files_per_trigger),
-                lambda df, epoch: table.upsert(df), store.path(f"{name}/checkpoint"), available_now)
+                table.upsert, f"{store.maintained('rated_places')}/{name}/checkpoint", available_now)
 
 
 def count_delta(sites: DataFrame, old: DataFrame, new: DataFrame, categories=None) -> DataFrame:
@@ -135,49 +135,46 @@ def count_delta(sites: DataFrame, old: DataFrame, new: DataFrame, categories=Non
 
 
 def run_infra_count_stream(spark: SparkSession, source_dir: str, store: Store, sites: DataFrame,
-                           name: str = "stream/infra", max_files_per_trigger: int | None = None,
+                           name: str = "infra", max_files_per_trigger: int | None = None,
                            available_now: bool = True):
     """Maintain per-site infrastructure counts from the map change log."""
-    state = element_table(spark, store.path(f"{name}/state"))
-    counts_name = f"{name}/counts"
-    epoch_path = store.path(f"{name}/counts_epoch")
+    state = element_table(spark, f"{store.maintained('map_elements')}/{name}/state")
     sites = sites.select("site_id", "lat", "lng").cache()
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        done = read_text(spark, epoch_path)
-        if done is None or int(done) < epoch:
-            newest = snapshot.latest_versions(batch.select(*snapshot.ELEMENT_COLUMNS))
-            prev = state.current(state.touched(newest))
-            key = list(snapshot.ELEMENT_KEY)
-            if prev is None:
-                changed, old = newest, None
-            else:
-                p = prev.select(*key, F.col("version").alias("_pv"))
-                changed = (newest.join(p, key, "left")
-                           .where(F.col("_pv").isNull() | (F.col("version") > F.col("_pv"))).drop("_pv"))
-                old = prev.join(changed.select(*key), key, "left_semi")
-            if old is None:
-                old = changed.limit(0)
-            delta = count_delta(sites, old, changed)
-            current = store.read_version(counts_name)
-            merged = delta if current is None else current.unionByName(delta)
-            merged = (merged.groupBy("site_id", "category").agg(F.sum("delta").alias("delta"))
-                      .where(F.col("delta") != 0))
-            store.commit_version(counts_name, merged, meta=str(epoch))
-            write_text(spark, epoch_path, str(epoch))
-        state.upsert(batch)
+        before = state.manifest()
+        if epoch <= before["batch"]:
+            return
+        newest = snapshot.latest_versions(batch.select(*snapshot.ELEMENT_COLUMNS))
+        key = list(snapshot.ELEMENT_KEY)
+        prev = state.read(state.touched(newest))
+        if prev is None:
+            changed, old = newest, newest.limit(0)
+        else:
+            p = prev.select(*key, F.col("version").alias("_pv"))
+            changed = (newest.join(p, key, "left")
+                       .where(F.col("_pv").isNull() | (F.col("version") > F.col("_pv"))).drop("_pv"))
+            old = prev.join(changed.select(*key), key, "left_semi")
+        merged = count_delta(sites, old, changed)
+        if "counts" in before["extra"]:
+            merged = merged.unionByName(spark.read.parquet(before["extra"]["counts"]))
+        path = f"{state.path}/counts/{epoch}"
+        (merged.groupBy("site_id", "category").agg(F.sum("delta").alias("delta")).where("delta != 0")
+         .write.mode("overwrite").parquet(path))
+        state.upsert(batch, epoch, {"counts": path})
 
     return _run(change_stream(spark, source_dir, "map_elements", max_files_per_trigger), apply,
-                store.path(f"{name}/checkpoint"), available_now)
+                f"{store.maintained('map_elements')}/{name}/checkpoint", available_now)
 
 
-def counts_table(store: Store, sites: DataFrame, name: str = "stream/infra", categories=C.INFRA_FEATURES) -> DataFrame:
+def counts_table(store: Store, sites: DataFrame, name: str = "infra", categories=C.INFRA_FEATURES) -> DataFrame:
     """The maintained counts as one row per site with 13 columns (0 where nothing is near)."""
-    counts = store.read_version(f"{name}/counts")
+    spark = sites.sparkSession
+    path = element_table(spark, f"{store.maintained('map_elements')}/{name}/state").manifest()["extra"].get("counts")
     base = sites.select("site_id")
-    if counts is None:
+    if path is None:
         return base.select("site_id", *[F.lit(0).cast("bigint").alias(c) for c in categories])
-    wide = counts.groupBy("site_id").agg(*[
+    wide = spark.read.parquet(path).groupBy("site_id").agg(*[
         F.sum(F.when(F.col("category") == c, F.col("delta"))).alias(c) for c in categories])
     return base.join(wide, "site_id", "left").select(
         "site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in categories])
