@@ -63,9 +63,11 @@ def test_samples_agree_as_often_as_texts_are_similar():
     hashes = np.sort(rnd.integers(1, 2**52, 60).astype(np.uint64))
     u, v = rnd.uniform(.5, 9, 60).astype(np.float32), rnd.uniform(.5, 9, 60).astype(np.float32)
     a, b = (sampler.samples(hashes, w, np.zeros(60, int), n)[0] for w in (u, v))
+    short = (hashes >> np.uint64(20)).astype(np.uint32)
     expected = np.minimum(u, v).sum() / np.maximum(u, v).sum()
     assert abs((a == b).mean() - expected) < 0.05
-    assert near_dedup.similarity(*[x.tobytes() for x in (hashes, u, hashes, v)]) == pytest.approx(expected, abs=1e-4)
+    assert near_dedup.similarity(*[x.tobytes() for x in (short, u.astype(np.float16), short, v.astype(np.float16))]
+                                 ) == pytest.approx(expected, abs=1e-3)
 
 
 def test_classes_join_chains(spark):

@@ -17,7 +17,7 @@ BITS_PER_KEY = 16
 # rows than needed pass the test; results stay the same.
 MAX_BITS = 1 << 30
 SLICE_BITS = 1 << 19
-# Bitmaps are merged in two steps, so that no task gathers those of all others.
+# Positions become bitmaps in this many branches, whose bitmaps are then merged.
 BRANCHES = 16
 
 
@@ -33,19 +33,27 @@ def key_bits(table: DataFrame, column: str, bits: int, repeated: bool) -> np.nda
     size = min(bits, SLICE_BITS)
     names = ["slice", "branch", "once", "twice"]
 
-    def set_bits(batches):
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
-        for b in batches:
-            for places in probes(b.column(0), bits).T:
-                places, n = np.unique(places, return_counts=True)
-                twice[places[once[places] | (n > 1)]] = True
-                once[places] = True
+    def positions(batches):
+        """A task's positions by slice: all of them, and those set more than once."""
+        found = [probes(b.column(0), bits).ravel() for b in batches]
+        places, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
         branch = pa.array([TaskContext.get().partitionId() % BRANCHES], pa.int32())
-        for k in range(bits // size):
-            part = slice(k * size, (k + 1) * size)
-            if once[part].any():
-                yield pa.record_batch([pa.array([k], pa.int32()), branch, pa.array([np.packbits(once[part]).tobytes()]),
-                                       pa.array([np.packbits(twice[part]).tobytes()])], names)
+        edges = np.searchsorted(places, np.arange(0, bits + 1, size))
+        for k in np.flatnonzero(np.diff(edges)):
+            part = slice(edges[k], edges[k + 1])
+            local = (places[part] - k * size).astype(np.uint32)
+            yield pa.record_batch([pa.array([k], pa.int32()), branch, pa.array([local.tobytes()]),
+                                   pa.array([local[n[part] > 1].tobytes()])], names)
+
+    def mapped(t: pa.Table) -> pa.Table:
+        once, twice = np.zeros(size, bool), np.zeros(size, bool)
+        for a, b in zip(t["once"], t["twice"]):
+            a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
+            twice[b] = True
+            twice[a[once[a]]] = True
+            once[a] = True
+        return pa.table([t["slice"][:1], t["branch"][:1], pa.array([np.packbits(once).tobytes()]),
+                         pa.array([np.packbits(twice).tobytes()])], names)
 
     def merge(t: pa.Table) -> pa.Table:
         once, twice = np.zeros(size // 8, np.uint8), np.zeros(size // 8, np.uint8)
@@ -56,7 +64,8 @@ def key_bits(table: DataFrame, column: str, bits: int, repeated: bool) -> np.nda
         return pa.table([t["slice"][:1], t["branch"][:1], pa.array([once.tobytes()]), pa.array([twice.tobytes()])], names)
 
     schema = "slice int, branch int, once binary, twice binary"
-    parts = table.select(column).mapInArrow(set_bits, schema).groupBy("slice", "branch").applyInArrow(merge, schema)
+    parts = table.select(column).mapInArrow(positions, schema).groupBy(
+        "slice", "branch").applyInArrow(mapped, schema)
     out = np.zeros(bits // 8, np.uint8)
     for row in parts.groupBy("slice").applyInArrow(merge, schema).toLocalIterator():
         out[row["slice"] * size // 8:(row["slice"] + 1) * size // 8] = np.frombuffer(

@@ -36,7 +36,8 @@ from .words import Words, hashed_words, mixed, plain_texts, windows
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 8, 3
-ROUNDS = 4
+# Rounds in which each text is compared with one hub; what is then left is compared at once.
+ROUNDS = 2
 # Document frequencies are kept for this many of the most frequent words; rarer
 # ones share the weight of the least frequent of them.
 FREQUENT_WORDS = 1 << 18
@@ -192,22 +193,24 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, weights) -> DataFrame:
                     continue
                 hashes, weight, rows = weighted_shingles(words, weights.value)
                 edges = np.searchsorted(rows, np.arange(len(keep) + 1))
+                # Six bytes a shingle: the upper 32 of its 52 bits, and a weight of three digits.
+                short = (hashes >> np.uint64(20)).astype(np.uint32)
+                light = np.minimum(weight, 6e4).astype(np.float16)
                 for k in np.flatnonzero(keep):
                     if digests[k] not in seen:
                         seen.add(digests[k])
                         part = slice(edges[k], edges[k + 1])
-                        yield pa.record_batch([pa.array([digests[k]]), pa.array([hashes[part].tobytes()]),
-                                               pa.array([weight[part].tobytes()])], ["node", "hashes", "weights"])
+                        yield pa.record_batch([pa.array([digests[k]]), pa.array([short[part].tobytes()]),
+                                               pa.array([light[part].tobytes()])], ["node", "hashes", "weights"])
 
-    found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        find, "node binary, hashes binary, weights binary")
-    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        find, "node binary, hashes binary, weights binary").dropDuplicates(["node"])
 
 
 def similarity(a: bytes, u: bytes, b: bytes, v: bytes) -> float:
     """Weighted Jaccard similarity of two texts' shingles."""
-    u, v = np.frombuffer(u, np.float32), np.frombuffer(v, np.float32)
-    _, i, j = np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), True, return_indices=True)
+    u, v = np.frombuffer(u, np.float16).astype(np.float32), np.frombuffer(v, np.float16).astype(np.float32)
+    _, i, j = np.intersect1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), True, return_indices=True)
     shared = float(np.minimum(u[i], v[j]).sum())
     return shared / (float(u.sum()) + float(v.sum()) - shared)
 
@@ -226,26 +229,41 @@ def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(shingles, "node").join(hubs, "hub").mapInArrow(compare, "node binary, hub binary, linked boolean")
 
 
-def links(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
-    """Verified links (``node``, ``hub``) between different texts."""
+def candidates(keyed: DataFrame) -> DataFrame:
+    """Every text in a bucket with others (``bucket``, ``node``) and the bucket's ``hub``."""
     nodes = keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
-    left = saved(members.join(crowded.select("bucket", "hub"), "bucket").where("node != hub"))
-    ends = saved(left.select("node").union(left.select("hub")).distinct())
-    shingles, found = saved(shingles_of(docs, ends, weights)), []
-    for _ in range(ROUNDS):
-        result = saved(compared(left.select("node", "hub").distinct(), shingles))
-        found.append(result.where("linked").select("node", "hub"))
-        failed = left.join(result.where("not linked").select("node", "hub"), ["node", "hub"], "left_semi")
-        hubs = failed.groupBy("bucket").agg(F.min("node").alias("hub"))
-        left = saved(failed.select("bucket", "node").join(hubs, "bucket").where("node != hub"))
+    return members.join(crowded.select("bucket", "hub"), "bucket").where("node != hub")
+
+
+def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one class yet."""
+    hubs = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    return (pairs.join(roots, "node", "left").join(hubs, "hub", "left")
+            .where(F.coalesce("root", "node") != F.coalesce("hub_root", "hub")).drop("root", "hub_root"))
+
+
+def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
+    """The classes of linked texts, as ``node`` and ``root``."""
+    left = saved(candidates(keyed))
+    shingles = saved(shingles_of(docs, saved(left.select("node").union(left.select("hub")).distinct()), weights))
+    roots = left.select("node", F.col("hub").alias("root")).limit(0)
+    for k in range(ROUNDS + 1):
+        pairs = left.groupBy("node").agg(F.min("hub").alias("hub")) if k < ROUNDS else left.select("node", "hub").distinct()
+        result = saved(compared(pairs, shingles))
+        found = roots.union(result.where("linked").select("node", F.col("hub").alias("root")))
+        roots = classes(found.select("node", F.col("root").alias("hub")))
+        if k == ROUNDS:
+            break
+        tried = left.join(result, ["node", "hub"], "left")
+        failed = tried.where("not linked").select("bucket", "node")
+        again = failed.join(failed.groupBy("bucket").agg(F.min("node").alias("hub")), "bucket").where("node != hub")
+        left = saved(apart(tried.where("linked is null").select("bucket", "node", "hub")
+                           .union(again.select("bucket", "node", "hub")), roots))
         if left.isEmpty():
             break
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every.distinct()
+    return roots
 
 
 def classes(edges: DataFrame) -> DataFrame:
@@ -275,7 +293,7 @@ def class_members(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``node`` for its words and ``key`` for its class."""
     weights = docs.sparkSession.sparkContext.broadcast(WordWeights(docs))
     keyed = saved(bucket_keys(docs, weights))
-    roots = classes(links(docs, keyed, weights))
+    roots = linked_classes(docs, keyed, weights)
     return keyed.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("key"))
 
