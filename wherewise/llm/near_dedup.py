@@ -238,7 +238,7 @@ def candidates(keyed: DataFrame) -> DataFrame:
 
 
 def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose texts are not in one class yet."""
+    """The pairs whose texts are not yet linked to each other or to one hub."""
     hubs = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     return (pairs.join(roots, "node", "left").join(hubs, "hub", "left")
             .where(F.coalesce("root", "node") != F.coalesce("hub_root", "hub")).drop("root", "hub_root"))
@@ -248,22 +248,22 @@ def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
     """The classes of linked texts, as ``node`` and ``root``."""
     left = saved(candidates(keyed))
     shingles = saved(shingles_of(docs, saved(left.select("node").union(left.select("hub")).distinct()), weights))
-    roots = left.select("node", F.col("hub").alias("root")).limit(0)
+    links = left.select("node", "hub").limit(0)
     for k in range(ROUNDS + 1):
         pairs = left.groupBy("node").agg(F.min("hub").alias("hub")) if k < ROUNDS else left.select("node", "hub").distinct()
         result = saved(compared(pairs, shingles))
-        found = roots.union(result.where("linked").select("node", F.col("hub").alias("root")))
-        roots = classes(found.select("node", F.col("root").alias("hub")))
+        links = links.union(result.where("linked").select("node", "hub"))
         if k == ROUNDS:
             break
         tried = left.join(result, ["node", "hub"], "left")
         failed = tried.where("not linked").select("bucket", "node")
         again = failed.join(failed.groupBy("bucket").agg(F.min("node").alias("hub")), "bucket").where("node != hub")
+        roots = links.groupBy("node").agg(F.min("hub").alias("root"))
         left = saved(apart(tried.where("linked is null").select("bucket", "node", "hub")
                            .union(again.select("bucket", "node", "hub")), roots))
         if left.isEmpty():
             break
-    return roots
+    return classes(links)
 
 
 def classes(edges: DataFrame) -> DataFrame:
