@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from .words import text_bytes
 
 SPACE = "▁"
-CACHED_WORDS = 1 << 20
+# A task remembers up to this many words, about 200 bytes each.
+CACHED_WORDS = 3 << 18
 PRIME = (1 << 31) - 1
 TOKENS = "doc_id long, token_ids array<int>, n_tokens long, lossless boolean"
 
@@ -105,26 +106,25 @@ class Pieces:
         word = rf"{SPACE}?[^\W\d_]+(?=[{marks}{SPACE}\n]|$)"
         parts = re.compile(rf"{word}|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
         literal = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        known: dict[tuple[int, str] | str, bytes] = {}
+        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
         def ids_of(word: str, variant: int) -> bytes:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
+            if len(known[variant]) * variants >= CACHED_WORDS:
+                known[variant].clear()
             key = zlib.crc32(word.encode(), (seed * 31 + variant) & 0xFFFFFFFF)
-            found = known[variant, word] = array("i", self.cut(word, key, dropout)).tobytes()
+            found = known[variant][word] = array("i", self.cut(word, key, dropout)).tobytes()
             return found
 
         def encode(text: str) -> bytes:
             if not text:
                 return b""
             variant = zlib.crc32(text.encode()) % variants
-            out = []
+            find, out = known[variant].get, []
             for k, plain in enumerate(text.split(SPACE)):
                 if k:
                     out.append(literal)
                 marked = plain.replace(" ", SPACE)
-                for word in parts.findall(marked if k else SPACE + marked):
-                    out.append(known.get((variant, word)) or ids_of(word, variant))
+                out += [find(word) or ids_of(word, variant) for word in parts.findall(marked if k else SPACE + marked)]
             return b"".join(out)
 
         return encode

@@ -34,7 +34,7 @@ from .storage import packed_rows, unpacked_rows
 
 SAMPLE = 4000
 DICTIONARY_BYTES = 8192
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 TOXIC_SCORE = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 # Both dictionaries hold the opening text, so a window always compresses; the
