@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wherewise.llm import near_dedup
 
@@ -70,7 +72,47 @@ def test_samples_agree_as_often_as_texts_are_similar():
                                  ) == pytest.approx(expected, abs=1e-3)
 
 
-def test_classes_join_chains(spark):
+def brute_force_classes(texts, weights):
+    """The least text of each text's class, from the similarities of all pairs."""
+    shingles = []
+    for t in texts:
+        words = next(near_dedup.hashed_words(pa.array([t])))
+        hashes, weight, _ = near_dedup.weighted_shingles(words, weights)
+        shingles.append(((hashes >> np.uint64(20)).astype(np.uint32).tobytes(), weight.astype(np.float16).tobytes()))
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and near_dedup.similarity(*shingles[i], *shingles[j]) >= near_dedup.SIMILARITY:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
+@pytest.mark.parametrize("chains, length, strangers", [(1, 3, 60), (6, 12, 60)])
+def test_one_bucket_equals_brute_force(spark, documents, chains, length, strangers):
+    """Chains whose neighbours alone are linked, among texts that share a long passage."""
+    rnd, texts = random.Random(4), []
+    shared = prose(rnd, 80)
+    for _ in range(chains):
+        words = prose(rnd, 200)
+        for k in range(length):
+            texts.append(" ".join(words))
+            words[k * 6:k * 6 + 6] = prose(rnd, 6)
+    texts += [" ".join(prose(rnd, 60) + shared + prose(rnd, 60)) for _ in range(strangers)]
+    docs = documents(list(enumerate(texts)))
+    weights = spark.sparkContext.broadcast(near_dedup.WordWeights(docs))
+    keyed = near_dedup.bucket_keys(docs, weights).withColumn("bands", F.array(F.lit(1).cast("long"))).cache()
+    roots = {bytes(r.node): bytes(r.root) for r in near_dedup.linked_classes(docs, keyed, weights).collect()}
+    nodes = {r.doc_id: bytes(r.node) for r in keyed.collect()}
+    found = [roots.get(nodes[i], nodes[i]) for i in range(len(texts))]
+    expected = brute_force_classes(texts, weights.value)
+    assert [found.index(r) for r in found] == expected
+    assert len(set(expected)) == chains + strangers
+
+
+@pytest.mark.parametrize("local_links", [0, near_dedup.LOCAL_LINKS])
+def test_classes_join_chains(spark, monkeypatch, local_links):
+    monkeypatch.setattr(near_dedup, "LOCAL_LINKS", local_links)
     name = lambda k: f"{k:04d}".encode()
     pairs = [(name(k), name(k + 1)) for k in range(60)] + [(name(200), name(150)), (name(180), name(150))]
     got = near_dedup.classes(spark.createDataFrame(pairs, "node binary, hub binary")).collect()

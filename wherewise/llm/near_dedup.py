@@ -4,10 +4,11 @@ A shingle is a run of five words; a text of fewer words is one shingle. Its
 weight is its count in the text times the mean inverse document frequency of
 its words. Improved consistent weighted sampling draws samples that two texts
 share with the probability of their weighted Jaccard similarity. Samples form
-bands; texts that agree on a band share a bucket. Within a bucket every text is
-compared with one hub, and texts that fail form the bucket again with a new hub,
-so that comparisons grow with the texts and not with their pairs. Pairs of 0.8
-or more are links, and linked texts form a class.
+bands; texts that agree on a band share a bucket. Pairs of 0.8 or more are links,
+and linked texts form a class. Every text is first compared with one hub, which
+settles most buckets. A bucket that still holds texts of two classes gets new
+hubs, until each of its pairs is compared or in one class. Crowded buckets, as a
+shared passage fills them, are first cut into finer ones by more samples.
 
 Texts with the same words in the same order are one text here from the start,
 so large groups of copies cost no comparisons. Texts without words belong
@@ -36,8 +37,14 @@ from .words import Words, hashed_words, mixed, plain_texts, windows
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 8, 3
-# Rounds in which each text is compared with one hub; what is then left is compared at once.
-ROUNDS = 2
+# Texts of unsettled buckets with more texts than this are put into finer buckets. Two
+# texts of similarity 0.8 share one of those with probability 0.9998.
+CROWDED = 64
+FINE_BANDS, FINE_SAMPLES = 16, 4
+# An unsettled bucket gets this many hubs at first, and as many times more in each later pass.
+HUBS = 8
+# Up to this many links are joined to classes on the driver (about 100 MB).
+LOCAL_LINKS = 1 << 19
 # Document frequencies are kept for this many of the most frequent words; rarer
 # ones share the weight of the least frequent of them.
 FREQUENT_WORDS = 1 << 18
@@ -144,6 +151,15 @@ class Sampler:
         return out
 
 
+def band_keys(drawn: np.ndarray, size: int) -> np.ndarray:
+    """A key for every size samples of each text."""
+    drawn = drawn.reshape(len(drawn), -1, size)
+    key = np.arange(1, drawn.shape[1] + 1, dtype=np.uint64)[None, :]
+    for k in range(size):
+        key = mixed(key + drawn[:, :, k])
+    return key
+
+
 def word_digests(words: Words, texts: pa.Array) -> list[bytes]:
     """Sixteen bytes per text for its sequence of words, or for the text itself if it has none."""
     return [hashlib.blake2b(words.hashes[a:z].tobytes(), digest_size=16).digest() if z > a else
@@ -162,12 +178,8 @@ def bucket_keys(docs: DataFrame, weights) -> DataFrame:
                 hashes, weight, rows = weighted_shingles(words, weights.value)
                 bands = np.zeros((n, BANDS), np.uint64)
                 if len(rows):
-                    drawn = sampler.samples(hashes, weight, rows, BANDS * BAND_SAMPLES)
-                    drawn = drawn.reshape(-1, BANDS, BAND_SAMPLES)
-                    key = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :]
-                    for k in range(BAND_SAMPLES):
-                        key = mixed(key + drawn[:, :, k])
-                    bands[np.unique(rows)] = key
+                    bands[np.unique(rows)] = band_keys(
+                        sampler.samples(hashes, weight, rows, BANDS * BAND_SAMPLES), BAND_SAMPLES)
                 some = np.where(words.counts > 0, BANDS, 0)
                 offsets = np.concatenate([[0], np.cumsum(some)]).astype(np.int32)
                 yield pa.record_batch([b.column("doc_id").slice(words.first_row, n), pa.array(word_digests(words, texts), pa.binary()),
@@ -229,41 +241,81 @@ def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(shingles, "node").join(hubs, "hub").mapInArrow(compare, "node binary, hub binary, linked boolean")
 
 
-def candidates(keyed: DataFrame) -> DataFrame:
-    """Every text in a bucket with others (``bucket``, ``node``) and the bucket's ``hub``."""
-    nodes = keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
-    return members.join(crowded.select("bucket", "hub"), "bucket").where("node != hub")
+def shared_buckets(banded: DataFrame) -> DataFrame:
+    """Every text (``node``) in a ``bucket`` with others, from the texts' ``bands``."""
+    members = banded.select("node", F.explode("bands").alias("bucket"))
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose texts are not yet linked to each other or to one hub."""
-    hubs = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-    return (pairs.join(roots, "node", "left").join(hubs, "hub", "left")
-            .where(F.coalesce("root", "node") != F.coalesce("hub_root", "hub")).drop("root", "hub_root"))
+def finer_bands(shingles: DataFrame) -> DataFrame:
+    """Keys of bands with more samples, for texts given by their shingles."""
+    def keys(batches):
+        sampler = Sampler()
+        for b in batches:
+            bands = []
+            for h, w in zip(b.column("hashes").to_pylist(), b.column("weights").to_pylist()):
+                h, w = np.frombuffer(h, np.uint32).astype(np.uint64), np.frombuffer(w, np.float16).astype(np.float32)
+                drawn = sampler.samples(h, w, np.zeros(len(h), int), FINE_BANDS * FINE_SAMPLES)
+                bands.append(band_keys(drawn, FINE_SAMPLES)[0].astype(np.int64))
+            yield pa.record_batch([b.column("node"), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
+
+    return shingles.mapInArrow(keys, "node binary, bands array<long>")
+
+
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of buckets that hold more than one class, with their ``root`` and the bucket's size ``n``."""
+    rooted = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rooted.join(several.select("bucket", "n"), "bucket")
 
 
 def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
     """The classes of linked texts, as ``node`` and ``root``."""
-    left = saved(candidates(keyed))
-    shingles = saved(shingles_of(docs, saved(left.select("node").union(left.select("hub")).distinct()), weights))
-    links = left.select("node", "hub").limit(0)
-    for k in range(ROUNDS + 1):
-        pairs = left.groupBy("node").agg(F.min("hub").alias("hub")) if k < ROUNDS else left.select("node", "hub").distinct()
-        result = saved(compared(pairs, shingles))
-        links = links.union(result.where("linked").select("node", "hub"))
-        if k == ROUNDS:
-            break
-        tried = left.join(result, ["node", "hub"], "left")
-        failed = tried.where("not linked").select("bucket", "node")
-        again = failed.join(failed.groupBy("bucket").agg(F.min("node").alias("hub")), "bucket").where("node != hub")
-        roots = links.groupBy("node").agg(F.min("hub").alias("root"))
-        left = saved(apart(tried.where("linked is null").select("bucket", "node", "hub")
-                           .union(again.select("bucket", "node", "hub")), roots))
-        if left.isEmpty():
-            break
-    return classes(links)
+    left = saved(shared_buckets(keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))))
+    shingles = saved(shingles_of(docs, saved(left.select("node").distinct()), weights))
+    hubs = left.groupBy("bucket").agg(F.min("node").alias("hub"))
+    tried = saved(compared(left.join(hubs, "bucket").where("node != hub").groupBy("node").agg(F.min("hub").alias("hub")),
+                           shingles))
+    roots = classes(tried.where("linked").select("node", "hub"))
+    left = saved(unsettled(left, roots))
+    crowded = left.where(F.col("n") > CROWDED)
+    if not crowded.isEmpty():
+        finer = shared_buckets(finer_bands(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
+        left = saved(unsettled(left.where(F.col("n") <= CROWDED).select("bucket", "node").unionByName(finer), roots))
+    count = HUBS
+    while not left.isEmpty():
+        # The least text of each slot is a hub. Once compared with all texts of other classes it leaves the bucket.
+        hubs = saved(left.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(count)).alias("slot")).agg(
+            F.min(F.struct("node", "root")).alias("hub")).select("bucket", F.col("hub.node").alias("hub"),
+                                                                 F.col("hub.root").alias("hub_root")))
+        pairs = left.join(hubs, "bucket").where("root != hub_root").select(
+            F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
+        result = saved(compared(pairs.join(tried, ["node", "hub"], "left_anti"), shingles))
+        tried = tried.unionByName(result)
+        roots = classes(roots.select("node", F.col("root").alias("hub")).unionByName(
+            result.where("linked").select("node", "hub")))
+        rest = left.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        left, count = saved(unsettled(rest, roots)), min(count * HUBS, 1 << 30)
+    return roots
+
+
+def local_classes(edges: pa.Table) -> pa.Table:
+    """The same as ``classes``, for links in memory."""
+    above: dict[bytes, bytes] = {}
+
+    def root(x: bytes) -> bytes:
+        while (up := above.get(x)) is not None:
+            above[x] = above.get(up, up)
+            x = up
+        return x
+
+    for a, b in zip(edges["node"].to_pylist(), edges["hub"].to_pylist()):
+        a, b = root(a), root(b)
+        if a != b:
+            above[max(a, b)] = min(a, b)
+    nodes = list(above)
+    return pa.table([pa.array(nodes, pa.binary()), pa.array(map(root, nodes), pa.binary())], ["node", "root"])
 
 
 def classes(edges: DataFrame) -> DataFrame:
@@ -272,6 +324,9 @@ def classes(edges: DataFrame) -> DataFrame:
     Edges are moved to smaller nodes until nothing changes: first each node's
     larger neighbours, then its smaller ones, are tied to its least neighbour.
     """
+    if edges.count() <= LOCAL_LINKS:
+        return saved(edges.sparkSession.createDataFrame(local_classes(edges.toArrow()), "node binary, root binary"))
+
     def least(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
 
