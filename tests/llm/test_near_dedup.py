@@ -127,6 +127,18 @@ def test_word_weights_count_documents(documents):
     assert np.isclose(weights.weights.min(), np.log(6 / 3) + .1, atol=1e-5)
 
 
+def test_word_weights_do_not_depend_on_partitions(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "RARE", 100)
+    rnd = random.Random(2)
+    fill = [" ".join(f"w{rnd.randrange(10**9)}" for _ in range(6000)) for _ in range(398)]
+    texts = ["few", "two words", "two more"] + fill + ["four"] * 4
+    one, many = (near_dedup.WordWeights(documents(list(enumerate(texts))).repartition(n)) for n in (1, 7))
+    assert np.array_equal(one.words, many.words) and np.array_equal(one.weights, many.weights)
+    of = lambda w, word: w.of(next(near_dedup.hashed_words(pa.array([word]))).hashes)[0]
+    # Four of 405 documents are just below one in a hundred and weigh as much as any rarer word.
+    assert of(one, "four") == of(one, "few") == of(one, "unseen") == np.float32(np.log(100) + .1)
+
+
 def test_empty_table(documents):
     assert near_dedup.mark_near_duplicates(documents([])).count() == 0
     assert near_dedup.drop_near_duplicates(documents([])).count() == 0

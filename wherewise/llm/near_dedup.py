@@ -2,7 +2,8 @@
 
 A shingle is a run of five words; a text of fewer words is one shingle. Its
 weight is its count in the text times the mean inverse document frequency of
-its words. Improved consistent weighted sampling draws samples that two texts
+its words, where all words in fewer than one of 4,096 documents weigh the same.
+Improved consistent weighted sampling draws samples that two texts
 share with the probability of their weighted Jaccard similarity. Samples form
 bands; texts that agree on a band share a bucket. Pairs of 0.8 or more are links,
 and linked texts form a class. Every text is first compared with one hub, which
@@ -45,19 +46,16 @@ FINE_BANDS, FINE_SAMPLES = 16, 4
 HUBS = 8
 # Up to this many links are joined to classes on the driver (about 100 MB).
 LOCAL_LINKS = 1 << 19
-# Document frequencies are kept for this many of the most frequent words; rarer
-# ones share the weight of the least frequent of them.
-FREQUENT_WORDS = 1 << 18
+# Words in fewer than one of this many documents form one class of rare words with one
+# weight. So a table of any size has a bounded number of other words, a few thousand
+# times the distinct words of a mean document.
+RARE = 1 << 12
 HIGHEST = (1 << 63) - 1
 
 
 def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts each word occurs.
-
-    Words below one in a million of the task's word occurrences are left out,
-    so a frequency may fall short by one in a million of all occurrences.
-    """
-    words, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    """In how many of a task's texts each word occurs."""
+    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged():
@@ -73,25 +71,24 @@ def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pairs = np.sort(w.hashes & ~np.uint64(4095) | w.rows().astype(np.uint64))
             pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])] if len(pairs) else pairs
             parts.append(np.unique(pairs >> np.uint64(12), return_counts=True))
-            total += len(pairs)
             if len(parts) >= 16:
                 (words, counts), parts = merged(), []
     words, counts = merged()
-    some = counts > total >> 20
-    yield pa.record_batch([pa.array(words[some].astype(np.int64)), pa.array(counts[some])], ["word", "n"])
+    yield pa.record_batch([pa.array(words.astype(np.int64)), pa.array(counts)], ["word", "n"])
 
 
 class WordWeights:
-    """Inverse document frequencies by word hash."""
+    """Inverse document frequencies by word hash, from the counts of all words in all documents."""
 
     def __init__(self, docs: DataFrame):
+        total = docs.count()
         counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count_documents, "word long, n long")
-                  .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)).toArrow()
+                  .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") * RARE >= total)).toArrow()
         words, n = counts["word"].to_numpy().astype(np.uint64), counts["n"].to_numpy().astype(np.float64)
         order = np.argsort(words)
         self.words = np.concatenate([words[order], [np.uint64(1 << 63)]])
-        weights = np.log((docs.count() + 1) / np.maximum(n, 1)) + 0.1
-        self.rest = np.float32(weights.max() if len(n) else 1)
+        weights = np.log((total + 1) / n) + 0.1
+        self.rest = np.float32(np.log(RARE) + 0.1)
         self.weights = np.maximum(0.1, np.concatenate([weights[order], [self.rest]])).astype(np.float32)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
