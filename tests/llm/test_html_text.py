@@ -35,6 +35,22 @@ def test_hosts_beyond_the_broadcast_bound(pages, monkeypatch):
     assert sorted(r.text for r in html_text.main_texts(pages(rows)).collect()) == sorted(TEXT.format(n=n) for n in range(12))
 
 
+BODY = "<p>" + "A sentence of the body. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("names", ["class='content has-sidebar'", "class=no-sidebar", "class='post share-enabled'",
+                                   "id=widget_0", "class=comments-open"])
+@pytest.mark.parametrize("tag", ["div", "span", "form"])
+def test_names_that_tell_of_layout(tag, names):
+    html = f"<{tag} {names}>{BODY}<div class=sidebar-left>side</div><p class=ad>buy</p></{tag}><div class=share>share</div>"
+    assert [b.text for b in html_text.blocks(html)] == [("A sentence of the body. " * 20).strip()]
+
+
+def test_long_reader_comments_are_left_out():
+    html = f"<p>Short.</p><div id=comments class=comments-area>{BODY}</div>"
+    assert [b.text for b in html_text.blocks(html)] == ["Short."]
+
+
 def test_unclosed_and_long_markup():
     assert [b.text for b in html_text.blocks("<p>a<!-- open comment <p>b")] == ["a"]
     assert [b.text for b in html_text.blocks('<div class="x>ok</div><p>b</p>')][-1:] == ["b"]

@@ -8,7 +8,9 @@ wins its host, and every page of the host is extracted again from that path. A
 page without it keeps its own choice.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments never count and are left out, by tag or by class or id.
+reader comments never count and are left out, by tag or by the beginning of a
+class or id. A form, or an element left out for its name, stays if it holds most
+of the page's text, as names also tell of layout; only reader comments never do.
 Character references are decoded, white space inside a block becomes one space
 and blocks are joined by one space. Null, empty and textless pages give an
 empty text. Pages without a readable address share one host.
@@ -39,9 +41,10 @@ RAW = frozenset("script style noscript template textarea title svg iframe".split
 LEFT_OUT = frozenset("head nav header footer aside form button select dialog menu".split()) | RAW
 PLAIN = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption table tbody thead tr td th".split())
 UNWANTED = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|modal|"
+    r"(?:^|\s)(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sidebar|signup|social|sponsor\w*|subscribe|"
     r"widget)(?![a-z])", re.I)
+COMMENTS = re.compile(r"(?:^|\s)comments?(-(area|list|section|thread))?(?!\S)", re.I)
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|"""
                  r"""(/?)([a-zA-Z][^\s/>]*)([^>]*)>)""", re.S)
 NAMES = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -58,14 +61,20 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The wanted blocks of a page in order."""
     found, text, at = [], [], 0
-    # Open elements that are containers or unwanted: tag, path, whether unwanted.
-    stack: list[tuple[str, str, bool]] = []
+    # Open elements that are containers or unwanted: tag, path, whether unwanted, and a number if that depends on its text.
+    stack: list[tuple[str, str, bool, int]] = []
+    # For each block the doubtful elements around it, and for each of those the length of its text.
+    around: list[list[int]] = []
+    held: list[int] = []
 
     def close_block():
         plain = " ".join(unescape("".join(text)).split())
         text.clear()
         if plain:
-            found.append(Block(plain, tuple(path for _, path, _ in stack if path)))
+            found.append(Block(plain, tuple(x[1] for x in stack if x[1])))
+            around.append([x[3] for x in stack if x[3] >= 0])
+            for k in around[-1]:
+                held[k] += len(plain)
 
     unwanted = 0
     while True:
@@ -84,7 +93,7 @@ def blocks(html: str) -> list[Block]:
         if closing:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
-                    if tag not in INLINE and not unwanted:
+                    if not unwanted:
                         close_block()
                     unwanted -= sum(x[2] for x in stack[k:])
                     del stack[k:]
@@ -97,18 +106,22 @@ def blocks(html: str) -> list[Block]:
             at = end.end() if end else len(html)
             continue
         names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(rest)} if rest else {}
-        drop = tag in LEFT_OUT or (tag not in ("html", "body", "article", "main")
-                                   and any(UNWANTED.search(v.replace("_", "-")) for v in names.values()))
-        if drop and not unwanted and tag in INLINE:
-            text.append(" ")
-        if drop or tag not in INLINE and tag not in PLAIN:
-            above = next((path for _, path, _ in reversed(stack) if path), "")
+        named = " ".join(names.values()).replace("_", "-") if tag not in ("html", "body", "article", "main") else ""
+        drop = tag in LEFT_OUT and tag != "form" or bool(COMMENTS.search(named))
+        doubtful = not drop and not unwanted and (tag == "form" or bool(UNWANTED.search(named)))
+        if (drop or doubtful) and not unwanted and tag in INLINE:
+            close_block()
+        if drop or doubtful or tag not in INLINE and tag not in PLAIN:
+            above = next((x[1] for x in reversed(stack) if x[1]), "")
             classes = ".".join(re.sub(r"\d+", "0", c) for c in sorted(names.get("class", "").split()))
-            stack.append((tag, "" if drop else f"{above}/{tag}{'.' * bool(classes)}{classes}", drop))
+            stack.append((tag, "" if drop else f"{above}/{tag}{'.' * bool(classes)}{classes}", drop,
+                          len(held) if doubtful else -1))
+            held += [0] * doubtful
             unwanted += drop
     if not unwanted:
         close_block()
-    return found
+    total = sum(len(b.text) for b in found)
+    return [b for b, doubts in zip(found, around) if all(2 * held[k] > total for k in doubts)]
 
 
 def own_choice(page: list[Block]) -> str:
