@@ -38,6 +38,20 @@ def test_hosts_beyond_the_broadcast_bound(pages, monkeypatch):
 BODY = "<p>" + "A sentence of the body. " * 20 + "</p>"
 
 
+@pytest.mark.parametrize("article", [
+    f"<h1>Heading</h1><p>The lead.</p><div class=body>{BODY}</div>",
+    f"<div class=top><h1>Heading</h1><p>The lead.</p></div><div class=body>{BODY}</div>",
+    f"<div class=top><h1>Heading</h1>The lead.<br></div><div class=body>{BODY}</div>",
+])
+def test_nested_and_split_articles_stay_whole(pages, article):
+    html = f"<body><div class=tags><a href=/x>A linked tag.</a></div><article>{article}</article><div>Copyright Example.</div>"
+    flat = f"<body><article><div class=body>{BODY}</div></article>"
+    rows = [(n, "https://host.example/", html if n < 2 else flat) for n in range(6)]
+    body = ("A sentence of the body. " * 20).strip()
+    got = {r.page_id: r.text for r in html_text.main_texts(pages(rows)).collect()}
+    assert got == {n: f"Heading The lead. {body}" if n < 2 else body for n in range(6)}
+
+
 @pytest.mark.parametrize("names", ["class='content has-sidebar'", "class=no-sidebar", "class='post share-enabled'",
                                    "id=widget_0", "class=comments-open"])
 @pytest.mark.parametrize("tag", ["div", "span", "form"])
@@ -46,6 +60,11 @@ def test_names_that_tell_of_layout(tag, names):
     assert [b.text for b in html_text.blocks(html)] == [("A sentence of the body. " * 20).strip()]
 
 
+def test_long_advert_beside_a_short_article():
+    html = f"<div class=ad>{BODY}</div><article><h1>Short.</h1></article>"
+    assert [b.text for b in html_text.blocks(html)] == ["Short."]
+
+
 def test_long_reader_comments_are_left_out():
     html = f"<p>Short.</p><div id=comments class=comments-area>{BODY}</div>"
     assert [b.text for b in html_text.blocks(html)] == ["Short."]

@@ -3,14 +3,17 @@
 Each page is cut into blocks of text, and every block counts for the containers
 around it. A container is named by the path of tags and classes to it, with
 digits generalised so that all pages of a template share it. A page votes for
-its innermost container that holds most of its text; the path with most votes
-wins its host, and every page of the host is extracted again from that path. A
-page without it keeps its own choice.
+the innermost container around all of its article text: its headings, paragraphs
+and sentences, and longer text of other kinds, but not lists of links or
+copyright lines. The path with most votes wins its host, and every page of the
+host is extracted again from that path. A page with headings, paragraphs or
+sentences outside it keeps its own choice.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments never count and are left out, by tag or by the beginning of a
 class or id. A form, or an element left out for its name, stays if it holds most
-of the page's text, as names also tell of layout; only reader comments never do.
+of the page's text, as names also tell of layout. Reader comments never do, nor
+does text beside an article or main element.
 Character references are decoded, white space inside a block becomes one space
 and blocks are joined by one space. Null, empty and textless pages give an
 empty text. Pages without a readable address share one host.
@@ -18,6 +21,7 @@ empty text. Pages without a readable address share one host.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -29,8 +33,8 @@ from pyspark.sql import functions as F
 
 from .storage import saved
 
-# Share of a page's text that its chosen container holds at least.
-SHARE = 0.7
+# Text outside paragraphs and without sentences is article text from this many characters in one container.
+LONG_TEXT = 40
 # Winning paths are broadcast for up to this many hosts (about 100 bytes each)
 # and joined by a shuffle beyond.
 BROADCAST_HOSTS = 200_000
@@ -45,6 +49,8 @@ UNWANTED = re.compile(
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sidebar|signup|social|sponsor\w*|subscribe|"
     r"widget)(?![a-z])", re.I)
 COMMENTS = re.compile(r"(?:^|\s)comments?(-(area|list|section|thread))?(?!\S)", re.I)
+SENTENCE = re.compile(r"[.!?\u2026]['\")\u2019\u201d]*(\s|$)|[\u3002\uff01\uff1f]")
+RIGHTS = re.compile(r"\u00a9|\bcopyright\b|\ball rights reserved\b", re.I)
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|"""
                  r"""(/?)([a-zA-Z][^\s/>]*)([^>]*)>)""", re.S)
 NAMES = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -52,10 +58,15 @@ NAMES = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 
 @dataclass
 class Block:
-    """A piece of text and the paths of the containers around it, outermost first."""
+    """A piece of text and the paths of the containers around it, outermost first.
+
+    ``linked`` tells that most of it is link text, ``prose`` that it is a heading, paragraph or sentence.
+    """
 
     text: str
     containers: tuple[str, ...]
+    linked: bool = False
+    prose: bool = False
 
 
 def blocks(html: str) -> list[Block]:
@@ -66,21 +77,32 @@ def blocks(html: str) -> list[Block]:
     # For each block the doubtful elements around it, and for each of those the length of its text.
     around: list[list[int]] = []
     held: list[int] = []
+    # Those with text in an article or main element; -1 if any text of the page is in one.
+    in_article: set[int] = set()
+    in_link, link_chars, in_paragraph = False, 0, False
 
     def close_block():
+        nonlocal link_chars
         plain = " ".join(unescape("".join(text)).split())
         text.clear()
         if plain:
-            found.append(Block(plain, tuple(x[1] for x in stack if x[1])))
+            linked = 2 * link_chars > len(plain)
+            found.append(Block(plain, tuple(x[1] for x in stack if x[1]), linked, not linked and not RIGHTS.search(plain)
+                               and (in_paragraph or bool(SENTENCE.search(plain)))))
             around.append([x[3] for x in stack if x[3] >= 0])
             for k in around[-1]:
                 held[k] += len(plain)
+            if any(x[0] in ("article", "main") for x in stack):
+                in_article.update([-1, *around[-1]])
+        link_chars = 0
 
     unwanted = 0
     while True:
         m = TAG.search(html, at)
         if not unwanted:
             text.append(html[at:m.start() if m else len(html)])
+            if in_link:
+                link_chars += len(text[-1])
         if not m:
             break
         at = m.end()
@@ -90,6 +112,10 @@ def blocks(html: str) -> list[Block]:
         tag = tag.lower()
         if tag not in INLINE and not unwanted:
             close_block()
+        if tag == "a":
+            in_link = not closing
+        elif tag not in INLINE and tag not in VOID:
+            in_paragraph = tag in PLAIN and not closing
         if closing:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
@@ -121,21 +147,23 @@ def blocks(html: str) -> list[Block]:
     if not unwanted:
         close_block()
     total = sum(len(b.text) for b in found)
-    return [b for b, doubts in zip(found, around) if all(2 * held[k] > total for k in doubts)]
+    stays = [2 * n > total and (k in in_article or -1 not in in_article) for k, n in enumerate(held)]
+    return [b for b, doubts in zip(found, around) if all(stays[k] for k in doubts)]
 
 
 def own_choice(page: list[Block]) -> str:
-    """The innermost container path that holds most of a page's text."""
-    held: dict[str, int] = defaultdict(int)
-    for block in page:
-        for path in dict.fromkeys(block.containers):
-            held[path] += len(block.text)
-    total = sum(len(b.text) for b in page)
-    return max((p for p, n in held.items() if n >= SHARE * total), key=lambda p: (p.count("/"), held[p], p), default="")
+    """The innermost container path around all article text of a page."""
+    other: dict[tuple[str, ...], int] = defaultdict(int)
+    for b in page:
+        if not b.prose and not b.linked and not RIGHTS.search(b.text):
+            other[b.containers] += len(b.text)
+    article = {b.containers for b in page if b.prose} | {c for c, n in other.items() if n >= LONG_TEXT}
+    shared = os.path.commonprefix(list(article or {b.containers for b in page}))
+    return shared[-1] if shared else ""
 
 
 def main_text(page: list[Block], path: str | None) -> str:
-    if not path or not any(path in b.containers for b in page):
+    if not path or not any(path in b.containers for b in page) or any(b.prose and path not in b.containers for b in page):
         path = own_choice(page)
     return " ".join(b.text for b in page if not path or path in b.containers)
 
