@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ def model_file():
 def test_pieces_without_dropout_equal_the_library(model_file):
     from sentencepiece import SentencePieceProcessor
     library, own = SentencePieceProcessor(model_file=model_file), pieces.Pieces.load(model_file)
-    encode = own.encoder(1, 0.0, 1)
+    encode = own.encoder(1, 0.0)
     for text in ODD:
         if text and "▁" not in text:
             assert np.frombuffer(encode(text), np.int32).tolist() == library.encode(text)
@@ -35,10 +36,36 @@ def test_pieces_decode_to_the_text(documents, model_file):
 
 def test_seed_varies_and_repeats(model_file):
     model, text = pieces.Pieces.load(model_file), "several common words for a reasonably long sentence " * 5
-    first, again, other, none = (model.encoder(s, d, 2)(text) for s, d in ((1, .2), (1, .2), (2, .2), (1, 0)))
+    first, again, other, none = (model.encoder(s, d)(text) for s, d in ((1, .2), (1, .2), (2, .2), (1, 0)))
     assert first == again != other and len(first) > len(none)
 
 
+def test_each_place_of_a_word_is_cut_on_its_own(model_file):
+    """The cuts of one word are as frequent as with a draw for every candidate."""
+    model, rnd, n = pieces.Pieces.load(model_file), random.Random(1), 4000
+    ids = np.frombuffer(model.encoder(1, .1)(" ".join(["sentences"] * n)), np.int32).tolist()
+    found, expected, word = Counter(), Counter(), ()
+    for i in [*ids[1:], None]:
+        if i is None or model.raw[i].startswith(b" "):
+            found[word], word = found[word] + 1, ()
+        word += (i,)
+
+    def plain_gaps():
+        while True:
+            gap = 0
+            while rnd.random() >= .1:
+                gap += 1
+            yield gap
+
+    for _ in range(n):
+        gaps = plain_gaps()
+        expected[tuple(model.cut("▁sentences", next(gaps), gaps)[0])] += 1
+    assert len(found) > 5
+    assert all(abs(found[w] - k) < 5 * (2 * k) ** .5 for w, k in expected.items() if k > 50)
+    encode = model.encoder(1, .1)
+    assert len({encode("the same sentences in several documents", i) for i in range(20)}) > 5
+
+
 def test_best_fit_equals_a_plain_search():
     rnd = random.Random(5)
     lengths = [rnd.randint(1, 50) for _ in range(400)]

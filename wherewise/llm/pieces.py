@@ -2,12 +2,13 @@
 
 The vocabulary of a merge-type (BPE) SentencePiece model is applied by an
 agenda: of all neighbouring pieces that a vocabulary piece joins, the best
-ranked pair joins first. Merge dropout skips a candidate taken from the agenda
-with probability ``dropout``, decided by a hash of the seed, the word, the place
-and the piece. So one seed always gives the same tokens, on any machine and
-however the rows are spread, while another seed gives other ones. Documents
-fall into ``variants`` groups by a hash of their text, and a word is cut the
-same way within a group, which lets a task remember the words it has cut.
+ranked pair joins first. Merge dropout skips each candidate taken from the agenda
+with probability ``dropout``, independently at every place of every document.
+The choices follow from the seed, the document's id and its text, so one seed
+always gives the same tokens, on any machine and however the rows are spread,
+while another seed gives other ones. Instead of a draw per candidate, the number
+of candidates until the next skipped one is drawn. A task remembers how a word is
+cut for given skips, which leaves every choice as free as without memory.
 
 Decoding restores every text exactly: characters outside the vocabulary, and
 the character that marks spaces in pieces, are written as byte pieces. Null and
@@ -19,8 +20,10 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,11 @@ from pyspark.sql import functions as F
 from .words import text_bytes
 
 SPACE = "▁"
-# A task remembers up to this many words, about 200 bytes each.
-CACHED_WORDS = 3 << 18
-PRIME = (1 << 31) - 1
+# A task remembers up to this many cuts, about 250 bytes each, of words up to a certain length.
+CACHED_CUTS = 1 << 19
+CACHED_LENGTH = 24
+NEVER = 1 << 62
+MASK = (1 << 64) - 1
 TOKENS = "doc_id long, token_ids array<int>, n_tokens long, lossless boolean"
 
 
@@ -64,19 +69,24 @@ class Pieces:
         order = sorted(ids, key=lambda p: (-scores[p], ids[p]))
         return cls(ids, {p: k for k, p in enumerate(order)}, byte_ids, raw)
 
-    def cut(self, word: str, key: int, dropout: float) -> list[int]:
-        """The ids of one word's pieces; key seeds the choice of skipped merges."""
+    def cut(self, word: str, left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
+        """The ids of one word's pieces, and how many candidates are left until the next skipped one.
+
+        After left candidates one is skipped; gaps tells how many follow until the one after it.
+        """
         rank_of, text, n = self.ranks.get, list(word), len(word)
-        after, before, limit = list(range(1, n + 1)), list(range(-1, n - 1)), int(dropout * PRIME)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(r, i, p) for i in range(n - 1) if (r := rank_of(p := word[i:i + 2])) is not None]
         heapify(agenda)
         while agenda:
-            rank, i, piece = heappop(agenda)
+            _, i, piece = heappop(agenda)
             j = after[i]
             if j >= n or not text[i] or text[i] + text[j] != piece:
                 continue
-            if (key ^ rank * 40503 + i * 30011) * 69069 % PRIME < limit:
+            if not left:
+                left = next(gaps)
                 continue
+            left -= 1
             text[i], text[j] = piece, ""
             k = after[i] = after[j]
             if k < n:
@@ -95,10 +105,10 @@ class Pieces:
                 out.append(self.ids[p])
             else:
                 out.extend(self.byte_ids[b] for b in p.encode())
-        return out
+        return out, left
 
-    def encoder(self, seed: int, dropout: float, variants: int):
-        """A function from a text to its ids as 32-bit integers in one bytes object."""
+    def encoder(self, seed: int, dropout: float):
+        """A function from a text and its document's id to the text's ids as 32-bit integers in one bytes object."""
         # No piece crosses a space or a line end, so the parts between them are cut on their own.
         # Nor does one join a letter to a mark that no piece has beside a letter.
         beside = {c for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha() or b.isalpha() for c in (a, b)}
@@ -106,25 +116,50 @@ class Pieces:
         word = rf"{SPACE}?[^\W\d_]+(?=[{marks}{SPACE}\n]|$)"
         parts = re.compile(rf"{word}|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
         literal = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
-
-        def ids_of(word: str, variant: int) -> bytes:
-            if len(known[variant]) * variants >= CACHED_WORDS:
-                known[variant].clear()
-            key = zlib.crc32(word.encode(), (seed * 31 + variant) & 0xFFFFFFFF)
-            found = known[variant][word] = array("i", self.cut(word, key, dropout)).tobytes()
+        # By word and the gaps before its skipped candidates: the ids, and the number of candidates after the last of those.
+        known: dict[str, tuple[bytes, int]] = {}
+
+        def remembered(key: str, word: str, skips: list[int]) -> tuple[bytes, int]:
+            found = known.get(key)
+            if found is None:
+                if len(known) >= CACHED_CUTS:
+                    known.clear()
+                ids, left = self.cut(word, [*skips, NEVER][0], iter([*skips, NEVER][1:]))
+                found = known[key] = array("i", ids).tobytes(), NEVER - left
             return found
 
-        def encode(text: str) -> bytes:
+        def drawn_gaps(text: str, doc_id: int | None) -> Iterator[int]:
+            if dropout <= 0:
+                yield from repeat(NEVER)
+            bits = np.random.PCG64([seed & MASK, (doc_id or 0) & MASK, zlib.crc32(text.encode())])
+            while True:
+                even = ((bits.random_raw(256) >> np.uint64(11)) + 0.5) / (1 << 53)
+                yield from (np.log(even) / np.log1p(-min(dropout, 1 - 1e-12))).astype(np.int64).tolist()
+
+        def encode(text: str, doc_id: int | None = None) -> bytes:
             if not text:
                 return b""
-            variant = zlib.crc32(text.encode()) % variants
-            find, out = known[variant].get, []
+            find, out, gaps = known.get, [], drawn_gaps(text, doc_id)
+            left = next(gaps)
             for k, plain in enumerate(text.split(SPACE)):
                 if k:
                     out.append(literal)
                 marked = plain.replace(" ", SPACE)
-                out += [find(word) or ids_of(word, variant) for word in parts.findall(marked if k else SPACE + marked)]
+                for word in parts.findall(marked if k else SPACE + marked):
+                    if len(word) > CACHED_LENGTH:
+                        ids, left = self.cut(word, left, gaps)
+                        out.append(array("i", ids).tobytes())
+                        continue
+                    ids, candidates = find(word) or remembered(word, word, [])
+                    if candidates > left:
+                        key, skips = word, []
+                        while candidates > left:
+                            skips.append(left)
+                            key = f"{key} {left}"
+                            left = next(gaps)
+                            ids, candidates = remembered(key, word, skips)
+                    left -= candidates
+                    out.append(ids)
             return b"".join(out)
 
         return encode
@@ -147,18 +182,17 @@ class Pieces:
         return decode
 
 
-def encode_documents(docs: DataFrame, model_file: str, seed: int = 1, dropout: float = 0.1,
-                     variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, seed: int = 1, dropout: float = 0.1) -> DataFrame:
     """One row per document: ``doc_id``, ``token_ids``, ``n_tokens``, and ``lossless`` once decoded and compared."""
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
     def encoded(batches):
-        encode, decode = shared.value.encoder(seed, dropout, variants), shared.value.decoder()
+        encode, decode = shared.value.encoder(seed, dropout), shared.value.decoder()
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 b = whole.slice(first, 256)
                 column = b.column("text")
-                rows = [encode(t.as_py() or "") for t in column]
+                rows = [encode(t.as_py() or "", i.as_py()) for t, i in zip(column, b.column("doc_id"))]
                 counts = np.array([len(r) // 4 for r in rows], np.int64)
                 ids = np.frombuffer(b"".join(rows), np.int32)
                 data, lengths = decode(ids, counts)
