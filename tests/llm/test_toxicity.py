@@ -30,6 +30,12 @@ def test_held_out_accuracy(model):
     assert all(0 <= s <= 1 for s in toxic + clean)
 
 
+def test_few_insults_far_apart_do_not_add_up(model):
+    evidence, filler = model.scorer(), "the " * 300
+    spread, close = filler.join(INSULTS), " ".join(INSULTS)
+    assert evidence(spread) == max(map(evidence, INSULTS)) < evidence(close) == evidence(filler + close + " " + filler)
+
+
 def test_scores_and_filter(spark, documents, model):
     rows = list(enumerate(texts(5, 20, INSULTS) + texts(6, 20))) + [(90, None), (91, ""), (None, "x"), (1, "x"), (1, "x")]
     docs = documents(rows)

@@ -4,8 +4,10 @@ Training fills one dictionary with words typical of toxic texts and one with
 the words of ordinary texts. A window is one word between fixed text that both
 dictionaries compress alike, so the difference of its two compressed lengths
 is what the toxic dictionary saves on that word or on a stem it shares. A
-document's evidence is the sum of the bytes that its distinct words save, over
-words that save at least a certain share of their length. That share and the
+passage's evidence is the sum of the bytes that its distinct words save, over
+words that save at least a certain share of their length. A document has the
+evidence of its strongest passage of ``PASSAGE`` words, so that a few such words
+far apart in a long text do not add up. That share and the
 threshold are calibrated on the training texts; a document at the threshold
 scores 0.7.
 
@@ -35,6 +37,7 @@ from .storage import packed_rows, unpacked_rows
 SAMPLE = 4000
 DICTIONARY_BYTES = 8192
 CACHED_WORDS = 1 << 18
+PASSAGE = 200
 TOXIC_SCORE = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 # Both dictionaries hold the opening text, so a window always compresses; the
@@ -42,8 +45,20 @@ WORD = re.compile(r"[^\W\d_]+")
 OPENING, CLOSING = b"the quick brown fox jumps over the lazy dog ", b" " + b"\n" * 9
 
 
-def distinct_words(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+def strongest_passage(words: list[str], gains: dict[str, int]) -> int:
+    """The largest sum of gains over the distinct words of any ``PASSAGE`` words in a row."""
+    hits = [(i, w) for i, w in enumerate(words) if w in gains]
+    inside, total, best, first = Counter(), 0, 0, 0
+    for i, word in hits:
+        total += 0 if inside[word] else gains[word]
+        inside[word] += 1
+        while hits[first][0] <= i - PASSAGE:
+            gone = hits[first][1]
+            inside[gone] -= 1
+            total -= 0 if inside[gone] else gains[gone]
+            first += 1
+        best = max(best, total)
+    return best
 
 
 def without_near_copies(texts: list[str]) -> list[set[str]]:
@@ -108,8 +123,8 @@ class ToxicityModel:
         saved: dict[str, int] = {}
 
         def evidence(text: str | None) -> int:
-            total = 0
-            for word in distinct_words(text):
+            words, gains = WORD.findall((text or "").lower()), {}
+            for word in set(words):
                 gain = saved.get(word)
                 if gain is None:
                     if len(saved) >= CACHED_WORDS:
@@ -118,8 +133,9 @@ class ToxicityModel:
                     cost = len(ordinary(window))
                     gain = cost - len(toxic(window))
                     gain = saved[word] = gain if gain > 1 and gain >= self.share * (cost - empty) else 0
-                total += gain
-            return total
+                if gain:
+                    gains[word] = gain
+            return strongest_passage(words, gains) if gains else 0
 
         return evidence
 
