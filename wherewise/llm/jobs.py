@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (decontaminate, exact_dedup, html_text, licenses, near_dedup, packing, pieces, pii, secret_ledger,
-               toxicity)
+               toxicity, whitening)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,9 @@ def packed_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None =
     """All documents as packed token-id matrices."""
     return packing.packed_matrices(table(spark, source_dir, "documents"),
                                    tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen leading principal components of every embedding, each with variance one."""
+    found = whitening.whiten(table(spark, source_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
