@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontaminate, exact_dedup, html_text, licenses, near_dedup, packing, pieces, pii, secret_ledger,
+from . import (decontaminate, exact_dedup, html_text, language_model, licenses, near_dedup, packing, pieces, pii, secret_ledger,
                toxicity, whitening)
 
 
@@ -25,9 +25,9 @@ def tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out() -> Column:
+def held_out(folds: int = 3, fold: int = 1) -> Column:
     """Whether a document is kept for testing, by a checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
@@ -94,3 +94,10 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen leading principal components of every embedding, each with variance one."""
     found = whitening.whiten(table(spark, source_dir, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is, by a language model of six sevenths of them."""
+    scores, _ = language_model.score(table(spark, source_dir, "documents"), ~held_out(7, 2))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

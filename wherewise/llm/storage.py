@@ -32,9 +32,14 @@ def saved(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder of its own under the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+
+
 def write_stage(table: DataFrame) -> str:
     """Write the table as Parquet to a new folder under the shared checkpoint folder, and return that folder."""
-    path = f"{checkpoint_folder(table.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    path = new_folder(table.sparkSession)
     table.write.parquet(path)
     return path
 

@@ -18,15 +18,19 @@ BASE = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 2 << 20
 
 
-def _byte_values() -> np.ndarray:
-    """For each byte its value within a word, 0 if it ends one."""
+def byte_values(ranges: list[tuple[int, int]]) -> np.ndarray:
+    """For each byte its value within a word of bytes in these ranges, 0 if it ends one."""
     value = np.zeros(256, np.uint64)
-    for low, high in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
+    for low, high in ranges:
         value[low:high + 1] = np.arange(low, high + 1)
     value[0x41:0x5B] = value[0x61:0x7B]
+    value[0] = 256 if ranges[0][0] == 0 else 0
     return value
 
 
+WORD_BYTES = byte_values([(0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -92,9 +96,9 @@ def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, i
         row = end
 
 
-def hashed_words(column: pa.Array) -> Iterator[Words]:
+def hashed_words(column: pa.Array, values: np.ndarray = WORD_BYTES) -> Iterator[Words]:
     """The words of all texts, a few megabytes of text at a time."""
-    values, powers = _byte_values(), Powers()
+    powers = Powers()
     data, bounds = text_bytes(column)
     for row, end in chunks(bounds):
         part = values[data[bounds[row]:bounds[end]]]
