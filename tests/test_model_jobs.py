@@ -1,5 +1,8 @@
 """Model-dependent jobs on the odd tables, with small tree settings so the suite stays quick."""
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +83,29 @@ def test_scenarios_without_effect_do_not_shift(spark, trained):
     assert foot.where(" OR ".join(f"{c} < 0 OR {c} > 100" for c in C.FOOTFALL_SCORES)).count() == 0
 
 
+def test_one_scenario_id_at_two_sites(spark, trained):
+    from conftest import RAW_TABLES
+    a, b = [r["site_id"] for r in Chain(spark, trained).features().orderBy("site_id").limit(2).collect()]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in RAW_TABLES:
+        if t != "scenarios":
+            os.symlink(f"{trained}/{t}.parquet", f"{folder}/{t}.parquet")
+
+    def results(rows):
+        # Requests made up for this test.
+        spark.createDataFrame(rows, "scenario_id long, site_id long, feature string, value double").write.mode(
+            "overwrite").parquet(f"{folder}/scenarios.parquet")
+        foot = {r["site_id"]: tuple(r[2:]) for r in SJ.scenario_footfall(spark, folder).collect()}
+        scores = {(r["scenario_id"], r["site_id"], r["business_type"]): r["simulated_score"] for r in SJ.scenario_batch(spark, folder).collect()}
+        report = SJ.feasibility_reports(spark, folder).where(F.size("scenarios") != 1)
+        assert report.isEmpty() and len(scores) == len(C.BUSINESS_TYPES) * len(foot)
+        return foot, scores
+
+    at_a, at_b = (7, a, "offices", 900.0), (7, b, "malls", 700.0)
+    both, one, other = results([at_a, at_b]), results([at_a]), results([at_b])
+    assert both == ({**one[0], **other[0]}, {**one[1], **other[1]})
+
+
 def test_reports_and_feasibility(spark, trained):
     rep = SJ.report_export(spark, trained)
     assert {r["report"] for r in rep.select("report").distinct().collect()} == {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from wherewise.operators import snapshot
+from wherewise.operators.supply import infrastructure_counts
 from wherewise.plans.chain import Chain
 from wherewise.sources.store import Store
 from wherewise.sources.tables import read_table
@@ -85,6 +86,26 @@ def test_infra_stream_stopped_after_each_write_counts_once(spark, scratch_dir, m
     assert _rows(S.counts_table(store, sites)) == want
 
 
+def test_infra_counts_follow_new_moved_and_removed_sites(spark, scratch_dir):
+    out, src = _source(spark, scratch_dir, "map_elements", 3, half=True)
+    store = Store(spark, out, root=os.path.join(scratch_dir, "store"))
+    sites = Chain(spark, data_dir("odd")).sites()
+    first = sites.where("site_id % 5 < 3").withColumn("lat", F.when(F.col("site_id") % 5 == 1, F.col("lat") + 0.01).otherwise(F.col("lat")))
+    later = sites.where("site_id % 5 != 2")
+
+    def counted(known):
+        S.run_infra_count_stream(spark, out, store, known, max_files_per_trigger=2)
+        live = snapshot.live_elements(snapshot.latest_versions(read_table(spark, out, "map_elements")))
+        got = S.counts_table(store, known)
+        assert _rows(got) == _rows(infrastructure_counts(known, live).select(*got.columns))
+
+    counted(first)
+    counted(later)  # other sites, no new changes
+    rest = src.withColumn("_k", F.xxhash64(*src.columns[:2])).where(F.pmod("_k", F.lit(2)) == 1).drop("_k")
+    rest.repartition(2).write.mode("append").parquet(os.path.join(out, "map_elements.parquet"))
+    counted(sites)  # both at once
+
+
 def test_new_file_in_a_subfolder_reaches_steps_and_streams(spark, scratch_dir):
     from wherewise.plans import queries, stream_jobs
     source = os.path.join(scratch_dir, "src")

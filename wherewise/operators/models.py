@@ -307,6 +307,32 @@ def mean_baseline_rows(frame: DataFrame, folds: DataFrame, types=C.BUSINESS_TYPE
                     F.col("n_test").cast("bigint").alias("n_test"))
 
 
+def zone_mean_errors(frame: DataFrame, types=C.BUSINESS_TYPES) -> DataFrame:
+    """Per type: mean error of predicting each site by the other sites of its zone, and by all other sites.
+
+    Sites without a zone or alone in it fall back to all other sites. Everything
+    comes from a histogram of values per zone and type, so a zone of any size is
+    a bounded number of rows.
+    """
+    entries = [F.struct(F.lit(bt).alias("business_type"), F.col(f"y_{bt}").alias("y")) for bt in types]
+    values = (frame.select("zone", F.explode(F.array(*entries)).alias("e")).groupBy("zone", "e.business_type", "e.y")
+              .agg(F.count("*").alias("n")))
+
+    def total(*by: str, prefix: str) -> DataFrame:
+        return values.groupBy(*by).agg(F.sum(F.col("y") * F.col("n")).alias(f"{prefix}_sum"), F.sum("n").alias(f"{prefix}_n"))
+
+    rows = (values.join(total("zone", "business_type", prefix="zone"), ["zone", "business_type"], "left")
+            .join(F.broadcast(total("business_type", prefix="all")), "business_type").where("all_n > 1"))
+    everywhere = (F.col("all_sum") - F.col("y")) / (F.col("all_n") - 1)
+    alone = F.coalesce(F.col("zone_n") < 2, F.lit(True))
+    in_zone = F.when(alone, everywhere).otherwise((F.col("zone_sum") - F.col("y")) / F.greatest(F.col("zone_n") - 1, F.lit(1)))
+    error = [(F.sum(F.abs(p - F.col("y")) * F.col("n")) / F.sum("n")).alias(c)
+             for p, c in ((in_zone, "zone_mae"), (everywhere, "global_mae"))]
+    return rows.groupBy("business_type").agg(
+        F.sum("n").alias("sites"), F.sum(F.when(alone, F.col("n")).otherwise(0)).alias("fallback_sites"), *error).select(
+        "*", (F.col("zone_mae") < F.col("global_mae") - 1e-9).alias("beats_global"))
+
+
 def ridge_coefficients(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
     rows = []
     for bt, fit in fits.items():

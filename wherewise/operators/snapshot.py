@@ -38,6 +38,28 @@ def live_elements(state: DataFrame) -> DataFrame:
     return state.where(F.col("visible")).select(*LIVE_COLUMNS)
 
 
+def states_at(changes: DataFrame, instants: dict[str, object]) -> DataFrame:
+    """Element rows that were live at any of several instants, with a boolean column per instant.
+
+    The state at an instant holds each element's newest version among the edits
+    made by then, unless that version deletes it. ``instants`` names them; None
+    is after the last edit. One aggregate finds all states.
+    """
+    rest = F.struct(*[c for c in ELEMENT_COLUMNS if c not in ELEMENT_KEY])
+    newest = []
+    for name, at in instants.items():
+        made = F.lit(True) if at is None else F.col("edited_at") <= F.lit(at)
+        newest.append(F.max_by(F.when(made, rest), F.when(made, F.col("version"))).alias(name))
+    versions = changes.groupBy(*ELEMENT_KEY).agg(*newest)
+    # An element that kept its version is one row that counts at several instants.
+    each = F.explode(F.array_distinct(F.transform(F.array(*instants), lambda r: r.version))).alias("version")
+    rows = versions.select("*", each).where(F.col("version").isNotNull())
+    state = F.coalesce(*[F.when(F.col(f"{n}.version") == F.col("version"), F.col(n)) for n in instants])
+    held = [F.coalesce(F.col(f"{n}.version") == F.col("version"), F.lit(False)).alias(n) for n in instants]
+    rows = rows.select(*ELEMENT_KEY, state.alias("r"), *held)
+    return rows.where("r.visible").select(*ELEMENT_KEY, *[f"r.{c}" for c in LIVE_COLUMNS if c not in ELEMENT_KEY], *instants)
+
+
 def merge_element_state(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Upsert change rows into an element state; equal to a rebuild."""
     batch = changes.select(*ELEMENT_COLUMNS)

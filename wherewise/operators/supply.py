@@ -50,14 +50,46 @@ def normalise_viability(rows: DataFrame) -> DataFrame:
             .withColumn("viability_norm", norm).select(*SUPPLY_COLUMNS))
 
 
+def map_businesses(elements: DataFrame, business: dict, radius_m: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The map elements (nodes and ways with a position) that are businesses, a row for each of their types."""
+    rules = [(bt, "business", radius_m, tests) for bt, tests in business.items()]
+    placed = elements.where(F.col("element_type").isin("node", "way")
+                            & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    return classify_elements(placed, rules, keep=("lat", "lng", *keep))
+
+
+def supply_change(sites: DataFrame, states: DataFrame, start: str = "start", end: str = "end",
+                  business: dict | None = None, radius_m: int = C.SUPPLY_RADIUS_M) -> DataFrame:
+    """Businesses near each site at two instants, and how many appeared and vanished in between.
+
+    ``states`` holds the elements live at either instant, each with boolean columns
+    for both (``snapshot.states_at``), so both are counted by one radius join. An
+    element near a site in two versions is still one business.
+    """
+    business = C.BUSINESS_TAGS if business is None else business
+    points = map_businesses(states, business, radius_m, (start, end))
+    pairs = pairs_within(sites, points, [radius_m], ["element_type", "element_id"])
+    # Elements with one version at both instants are counted at once; only the others are told apart.
+    same = F.col(start) & F.col(end)
+    element = F.when(~same, F.struct("element_type", "element_id")).alias("element")
+    near = pairs.groupBy("site_id", F.col("category").alias("business_type"), element).agg(
+        F.count_if(same).alias("kept"), F.max(start).cast("long").alias("was"), F.max(end).cast("long").alias("now"))
+    changed = F.col("element").isNotNull()
+    counts = near.groupBy("site_id", "business_type").agg(
+        F.sum(F.when(changed, F.col("was")).otherwise(F.col("kept"))).alias("count_start"),
+        F.sum(F.when(changed, F.col("now")).otherwise(F.col("kept"))).alias("count_end"),
+        F.count_if(changed & (F.col("now") > F.col("was"))).alias("appeared"),
+        F.count_if(changed & (F.col("now") < F.col("was"))).alias("vanished"))
+    return _all_site_types(sites, business).join(counts, ["site_id", "business_type"], "left").select(
+        "site_id", "business_type",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("count_start", "count_end", "appeared", "vanished")])
+
+
 def map_supply(sites: DataFrame, live: DataFrame, business: dict | None = None,
                radius_m: int = C.SUPPLY_RADIUS_M) -> DataFrame:
     """Business counts from live map elements (nodes and ways) with stand-in ratings."""
     business = C.BUSINESS_TAGS if business is None else business
-    rules = [(bt, "business", radius_m, tests) for bt, tests in business.items()]
-    elems = live.where(F.col("element_type").isin("node", "way")
-                       & F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    points = classify_elements(elems, rules, keep=("lat", "lng"))
+    points = map_businesses(live, business, radius_m)
     pairs = pairs_within(sites, points, [radius_m], ["element_type", "element_id"])
     counts = pairs.groupBy("site_id", F.col("category").alias("business_type")).agg(
         F.count(F.lit(1)).alias("count"))

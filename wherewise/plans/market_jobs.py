@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config as C
 from ..functions.formulas import gap_class
 from ..operators import market as MK
 from ..operators import matching, peers as P, profiles as PR, quality, views as V
+from ..operators.rollout import spaced_sites
 from ..functions.rounding import round_half_even
 from .chain import Chain
 
@@ -47,6 +49,18 @@ def blue_ocean_sites(spark: SparkSession, source_dir: str, types=None) -> DataFr
     return MK.blue_ocean(Chain(spark, source_dir).enriched(), types)
 
 
+def rollout_plan(spark: SparkSession, source_dir: str, distance_m: float = 2 * C.SUPPLY_RADIUS_M) -> DataFrame:
+    """A chain's expansion per type: the most viable Blue Ocean sites whose catchments don't overlap."""
+    ch = Chain(spark, source_dir)
+    ranked = MK.blue_ocean(ch.enriched()).join(ch.sites().select("site_id", "lat", "lng"), "site_id")
+    settled = spaced_sites(ranked, distance_m)
+    covered = settled.groupBy("business_type", F.col("taken_rank").alias("rank")).agg(
+        (F.count("*") - 1).alias("covered_sites"))
+    plan = ranked.join(covered, ["business_type", "rank"])
+    return MK.rank_within(plan, ["business_type"], [F.asc("rank")], "pick").select(
+        "business_type", "pick", "site_id", "name", "zone", "viability_norm", "covered_sites")
+
+
 def market_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return MK.market_position(Chain(spark, source_dir).enriched())
 

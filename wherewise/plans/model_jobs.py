@@ -103,10 +103,10 @@ def saved_models(ch: Chain, types=C.BUSINESS_TYPES) -> dict[str, MO.ViabilityMod
     return {bt: m for bt, m in loaded.items() if m is not None}
 
 
-def score_rows(rows: DataFrame, models: dict[str, MO.ViabilityModel], cap: float = 99.0) -> DataFrame:
-    """(site_id, business_type, score) for every row and saved model, clipped to 0..cap."""
-    return MO.predict(rows, list(models.items())).select(
-        "site_id", "business_type", F.least(F.lit(cap), F.greatest(F.lit(0.0), F.col("prediction"))).alias("score"))
+def score_rows(rows: DataFrame, models: dict[str, MO.ViabilityModel], cap: float = 99.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(site_id, kept columns, business_type, score) for every row and saved model, clipped to 0..cap."""
+    return MO.predict(rows, list(models.items()), keep).select(
+        "site_id", *keep, "business_type", F.least(F.lit(cap), F.greatest(F.lit(0.0), F.col("prediction"))).alias("score"))
 
 
 def scores(ch: Chain) -> DataFrame:
@@ -124,6 +124,11 @@ def mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     return MO.mean_baseline_rows(_frame(ch), folds(ch))
 
 
+def zone_mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the mean of a site's zone predicts its viability better than the mean of all sites."""
+    return MO.zone_mean_errors(_frame(Chain(spark, source_dir)))
+
+
 def ridge_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardised ridge coefficients (alpha 10) per type on all rows."""
     ch = Chain(spark, source_dir)

@@ -7,6 +7,8 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,3 +115,14 @@ def wide_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = ch.store.path("exports/supply_wide_csv")
     wide.write.mode("overwrite").option("header", True).csv(path)
     return wide
+
+
+def supply_change(spark: SparkSession, source_dir: str, start: datetime = datetime(2021, 1, 1, tzinfo=timezone.utc),
+                  end: datetime | None = None) -> DataFrame:
+    """Businesses of each type around every site at two instants, with those that appeared and vanished.
+
+    Without ``end`` the second instant is after the last edit.
+    """
+    ch = Chain(spark, source_dir)
+    states = snapshot.states_at(ch.raw("map_elements"), {"start": start, "end": end})
+    return SU.supply_change(ch.sites(), states)

@@ -23,7 +23,7 @@ r AS (
            coalesce(max(o.value) FILTER (WHERE o.feature = 'tourist_spots'), any_value(f.tourist_spots)::DOUBLE) AS tourist_spots,
            coalesce(max(o.value) FILTER (WHERE o.feature = 'est_rent_sqft'), any_value(f.est_rent_sqft)::DOUBLE) AS est_rent_sqft
     FROM scen s JOIN features f ON f.site_id = s.site_id
-    LEFT JOIN ov o ON o.scenario_id = s.scenario_id
+    LEFT JOIN ov o ON o.scenario_id = s.scenario_id AND o.site_id = s.site_id
     GROUP BY s.scenario_id, s.site_id
 )
 SELECT r.scenario_id, r.site_id,

@@ -12,11 +12,14 @@ every micro-batch with ``foreachBatch``:
 * Infrastructure counts are maintained by retraction: for every element
   whose newest version changes, the old version's contributions are
   subtracted and the new one's added, through the same grid join as the
-  batch job. The same manifest names the counts and the elements they reflect.
+  batch job. The same manifest names the counts, the elements they reflect and
+  the sites they cover. Sites that are new or have moved since are counted from
+  the current elements when the job starts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable
 
@@ -82,8 +85,14 @@ class BucketedTable:
             # One task per bucket keeps one file per rewritten bucket.
             (merged.repartition(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket")
              .parquet(f"{self.path}/batch={number}"))
-        write_once(self.spark, f"{self.path}/manifests/{number}", json.dumps(
-            {"batch": number, "buckets": {**before["buckets"], **{str(b): number for b in buckets}}, "extra": extra or {}}))
+        self.commit({"batch": number, "buckets": {**before["buckets"], **{str(b): number for b in buckets}}, "extra": extra or {}})
+
+    def next_number(self) -> int:
+        n = latest_number(self.spark, f"{self.path}/manifests")
+        return 0 if n is None else n + 1
+
+    def commit(self, manifest: dict) -> None:
+        write_once(self.spark, f"{self.path}/manifests/{self.next_number()}", json.dumps(manifest))
 
 
 def element_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
@@ -134,12 +143,38 @@ def count_delta(sites: DataFrame, old: DataFrame, new: DataFrame, categories=Non
     return pairs.groupBy("site_id", "category").agg(F.sum("_w").alias("delta"))
 
 
+def count_table(spark: SparkSession, store: Store, name: str) -> BucketedTable:
+    """The elements that the infrastructure counts reflect. Other categories or radii start anew."""
+    rules = hashlib.sha1(repr(sorted(C.INFRA_CATEGORIES.items())).encode()).hexdigest()[:10]
+    return element_table(spark, f"{store.maintained('map_elements')}/{name}-{rules}/state")
+
+
+def cover_sites(state: BucketedTable, sites: DataFrame) -> None:
+    """Make the kept counts those of ``sites``: count new and moved ones from the current elements, drop others."""
+    spark, before = state.spark, state.manifest()
+    if "sites" not in before["extra"]:
+        return
+    covered = spark.read.parquet(before["extra"]["sites"])
+    new, gone = sites.subtract(covered), covered.subtract(sites)
+    if new.isEmpty() and gone.isEmpty():
+        return
+    elements = state.read()
+    counts = spark.read.parquet(before["extra"]["counts"]).join(gone, "site_id", "left_anti")
+    if elements is not None:
+        counts = counts.unionByName(count_delta(new, elements.limit(0), elements))
+    extra = {k: f"{state.path}/{k}/sites-{state.next_number()}" for k in ("counts", "sites")}
+    counts.write.mode("overwrite").parquet(extra["counts"])
+    sites.write.mode("overwrite").parquet(extra["sites"])
+    state.commit({**before, "extra": extra})
+
+
 def run_infra_count_stream(spark: SparkSession, source_dir: str, store: Store, sites: DataFrame,
                            name: str = "infra", max_files_per_trigger: int | None = None,
                            available_now: bool = True):
     """Maintain per-site infrastructure counts from the map change log."""
-    state = element_table(spark, f"{store.maintained('map_elements')}/{name}/state")
+    state = count_table(spark, store, name)
     sites = sites.select("site_id", "lat", "lng").cache()
+    cover_sites(state, sites)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         before = state.manifest()
@@ -161,16 +196,19 @@ def run_infra_count_stream(spark: SparkSession, source_dir: str, store: Store, s
         path = f"{state.path}/counts/{epoch}"
         (merged.groupBy("site_id", "category").agg(F.sum("delta").alias("delta")).where("delta != 0")
          .write.mode("overwrite").parquet(path))
-        state.upsert(batch, epoch, {"counts": path})
+        covered = before["extra"].get("sites", f"{state.path}/sites/{epoch}")
+        if "sites" not in before["extra"]:
+            sites.write.mode("overwrite").parquet(covered)
+        state.upsert(batch, epoch, {"counts": path, "sites": covered})
 
     return _run(change_stream(spark, source_dir, "map_elements", max_files_per_trigger), apply,
-                f"{store.maintained('map_elements')}/{name}/checkpoint", available_now)
+                f"{state.path.removesuffix('/state')}/checkpoint", available_now)
 
 
 def counts_table(store: Store, sites: DataFrame, name: str = "infra", categories=C.INFRA_FEATURES) -> DataFrame:
     """The maintained counts as one row per site with 13 columns (0 where nothing is near)."""
     spark = sites.sparkSession
-    path = element_table(spark, f"{store.maintained('map_elements')}/{name}/state").manifest()["extra"].get("counts")
+    path = count_table(spark, store, name).manifest()["extra"].get("counts")
     base = sites.select("site_id")
     if path is None:
         return base.select("site_id", *[F.lit(0).cast("bigint").alias(c) for c in categories])
