@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,8 @@ from .words import BASE, byte_values, hashed_words, mixed
 ORDER = 2
 # Counts up to this one are discounted.
 DISCOUNTED = 5
-BLOCK_TOKENS = 3 << 20
-SLICE_TOKENS = 1 << 20
+BLOCK_TOKENS = 6 << 20
+SLICE_TOKENS = 1 << 21
 END, START = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
 TOKEN_BYTES = byte_values([(0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF)])
 
@@ -96,17 +97,31 @@ def encode(docs: DataFrame, learn: Column) -> DataFrame:
     return rows.mapInArrow(blocks, "block long, ids array<long>, learn binary, sizes binary, words binary, tokens binary, n long")
 
 
+def parts(n: int, size: int = 1 << 18) -> Iterator[slice]:
+    """Ranges that cover n tokens; work on one at a time keeps memory small."""
+    return (slice(k, min(n, k + size)) for k in range(0, n, size))
+
+
+def counted(place: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the weights that fall on each of ``size`` places."""
+    out = np.zeros(size)
+    for part in parts(len(place)):
+        np.add.at(out, place[part], weights[part])
+    return out
+
+
 @dataclass
 class Keys:
-    """The distinct keys of a block's tokens in order, where each first occurs and which one each token has."""
+    """The distinct keys of a block in order, and which one each token has."""
 
     distinct: np.ndarray
-    first: np.ndarray
     place: np.ndarray
 
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Keys:
-        return cls(*np.unique(keys, return_index=True, return_inverse=True))
+    def first(self) -> np.ndarray:
+        """The first token that has each key."""
+        out = np.zeros(len(self.distinct), np.uint32)
+        out[self.place[::-1]] = np.arange(len(self.place), dtype=np.uint32)[::-1]
+        return out
 
 
 class Block:
@@ -116,36 +131,59 @@ class Block:
         self.sizes, self.ids = unpack(row["sizes"], np.int64), row["ids"]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.learned = np.repeat(unpack(row["learn"], np.uint8), self.sizes)
-        self.grams = [unpack_keys(row["words"])[unpack(row["tokens"], np.uint32)]]
-        self.contexts = [np.zeros(len(self.learned), np.uint64)]
-        self.answers = answers
-        self.keys: dict[tuple[str, int], Keys] = {}
+        self.keys = {("gram", 1): Keys(unpack_keys(row["words"]), unpack(row["tokens"], np.uint32))}
+        self.answers, self.sums = answers, {}
 
     def of(self, kind: str, order: int) -> Keys:
         """The keys of the n-grams of an order, or of their contexts."""
-        while len(self.grams) < order:
-            context = np.roll(self.grams[-1], 1)
-            context[self.starts] = START
-            self.contexts.append(context)
-            self.grams.append(mixed(context * np.uint64(BASE) + self.grams[0] + np.uint64(len(self.grams))))
         if (kind, order) not in self.keys:
-            self.keys[kind, order] = Keys.of((self.grams if kind == "gram" else self.contexts)[order - 1])
+            self.keys[kind, order] = self._grams(order) if kind == "gram" else self._contexts(order)
         return self.keys[kind, order]
 
-    def answer(self, kind: str, order: int) -> np.ndarray:
-        """What the slices added up for each distinct key, and a last line with 1 where this block answers for the key."""
-        rows = sorted((r for r in self.answers.to_pylist() if (r["kind"], r["level"]) == (kind, order)), key=lambda r: r["slice"])
-        return np.hstack([unpack(r["sums"], np.float64).reshape(r["lines"], -1) for r in rows])
-
-    def chances(self, model: Discounts, order: int) -> np.ndarray:
-        """The chance of every token after the order - 1 tokens before it."""
-        seen = self.answer("gram", order)[0][self.of("gram", order).place]
+    def _contexts(self, order: int) -> Keys:
+        """The context of a token is the shorter n-gram that ends before it."""
+        shorter = self.of("gram", order - 1)
+        start = int(np.searchsorted(shorter.distinct, START))
+        place = np.roll(shorter.place, 1)
+        place += place >= start
+        place[self.starts] = start
+        return Keys(np.insert(shorter.distinct, start, START), place)
+
+    def _grams(self, order: int) -> Keys:
+        contexts, tokens = self.of("context", order), self.of("gram", 1)
+        keys = np.empty(len(tokens.place), np.uint64)
+        for part in parts(len(keys)):
+            keys[part] = mixed(contexts.distinct[contexts.place[part]] * np.uint64(BASE) + tokens.distinct[tokens.place[part]]
+                               + np.uint64(order))
+        # Sorted a range of keys at a time, which needs little memory besides the keys.
+        distinct, place, known = [], np.empty(len(keys), np.uint32), 0
+        ranges = (keys >> np.uint64(60)).astype(np.uint8)
+        for k in range(16):
+            at = np.flatnonzero(ranges == k)
+            some, which = np.unique(keys[at], return_inverse=True)
+            place[at] = which + known
+            distinct.append(some)
+            known += len(some)
+        return Keys(np.concatenate(distinct), place)
+
+    def answer(self, kind: str, order: int, line: int) -> np.ndarray:
+        """One of the sums that the slices found for each distinct key; the last is 1 where this block answers for the key."""
+        if (kind, order, line) not in self.sums:
+            mine = pc.and_(pc.equal(self.answers["kind"], kind), pc.equal(self.answers["level"], order))
+            rows = self.answers.filter(mine).sort_by("slice").select(["sums", "lines"]).to_pylist()
+            self.sums[kind, order, line] = np.concatenate(
+                [unpack(r["sums"], np.float64).reshape(r["lines"], -1)[line] for r in rows])
+        return self.sums[kind, order, line]
+
+    def chances(self, model: Discounts, order: int, tokens: slice | np.ndarray) -> np.ndarray:
+        """The chances of some tokens after the order - 1 tokens before each."""
+        seen = self.answer("gram", order, 0)[self.of("gram", order).place[tokens]]
         if order == 1:
             total, spare = shares(model.tokens, model.discounted, 0.0)
             return np.where(seen > 0, model.of(1, seen) / total, spare)
-        total, spare = shares(*self.answer("context", order)[:3])
-        place = self.of("context", order).place
-        return np.where(seen > 0, model.of(order, seen) / total[place], spare[place] * self.chances(model, order - 1))
+        place = self.of("context", order).place[tokens]
+        total, spare = shares(*(self.answer("context", order, k)[place] for k in range(3)))
+        return np.where(seen > 0, model.of(order, seen) / total, spare * self.chances(model, order - 1, tokens))
 
 
 def shares(n, discounted, lower):
@@ -283,7 +321,7 @@ def score(docs: DataFrame, learn: Column | None = None, stored: KatzModel | None
                 block = Block(row)
                 for k in range(1, order + 1):
                     keys = block.of("gram", k)
-                    yield from messages("gram", k, row["block"], keys.distinct, np.bincount(keys.place, block.learned)[None, :], slices)
+                    yield from messages("gram", k, row["block"], keys.distinct, counted(keys.place, block.learned, len(keys.distinct))[None, :], slices)
 
     exchange(blocks.mapInArrow(gram_counts, MESSAGE), f"{model.folder}/gram", stored and stored.table("gram"))
     discounts = model.discounts()
@@ -303,25 +341,28 @@ def score(docs: DataFrame, learn: Column | None = None, stored: KatzModel | None
     for k in range(2, order + 1):
         def context_sums(row, block, k=k):
             grams, contexts = block.of("gram", k), block.of("context", k)
-            seen, owned = block.answer("gram", k)
-            mine = (seen > 0) & (owned > 0)
-            at, first = contexts.place[grams.first[mine]], grams.first[mine]
-            size, lower = len(contexts.distinct), block.chances(discounts, k - 1)[first]
-            sums = np.array([np.bincount(contexts.place, block.learned, size),
-                             np.bincount(at, discounts.of(k, seen[mine]), size), np.bincount(at, lower, size)])
+            seen = block.answer("gram", k, 0)
+            mine = np.flatnonzero((seen > 0) & (block.answer("gram", k, -1) > 0))
+            first, size = grams.first()[mine], len(contexts.distinct)
+            sums = np.array([counted(contexts.place, block.learned, size), np.zeros(size), np.zeros(size)])
+            for part in parts(len(mine)):
+                at = contexts.place[first[part]]
+                np.add.at(sums[1], at, discounts.of(k, seen[mine[part]]))
+                np.add.at(sums[2], at, block.chances(discounts, k - 1, first[part]))
             return messages("context", k, row["block"], contexts.distinct, sums, slices)
 
         exchange(answered(context_sums, MESSAGE, k), f"{model.folder}/context{k}", stored and stored.table(f"context{k}"))
 
     def text_scores(row, block):
-        seen = block.answer("gram", 1)[0][block.of("gram", 1).place]
+        seen, place = block.answer("gram", 1, 0), block.of("gram", 1).place
         base = np.log10((seen + 1) / (discounts.tokens + discounts.vocabulary + 1))
-        logs = np.log10(block.chances(discounts, order))
+        known, logs = (seen > 0).astype(np.int64), np.empty(len(place))
+        for part in parts(len(place)):
+            logs[part] = np.log10(block.chances(discounts, order, part))
         yield pa.record_batch([
             pa.array(block.ids, pa.int64()), pa.array(block.learned[block.starts] > 0), pa.array(block.sizes),
-            pa.array(np.add.reduceat((seen > 0).astype(np.int64), block.starts)),
-            pa.array(np.full(len(block.sizes), int(discounts.tokens))),
-            pa.array(np.add.reduceat(base, block.starts)), pa.array(np.add.reduceat(logs, block.starts))],
+            pa.array(np.add.reduceat(known[place], block.starts)), pa.array(np.full(len(block.sizes), int(discounts.tokens))),
+            pa.array(np.add.reduceat(base[place], block.starts)), pa.array(np.add.reduceat(logs, block.starts))],
             ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return answered(text_scores, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, "
