@@ -1,5 +1,6 @@
 """Model-dependent jobs on the odd tables, with small tree settings so the suite stays quick."""
 
+import math
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from wherewise import config as C
+from wherewise.plans import market_jobs
 from wherewise.plans import model_jobs as MJ
 from wherewise.plans import scenario_jobs as SJ
 from wherewise.plans.chain import Chain
@@ -83,6 +85,77 @@ def test_scenarios_without_effect_do_not_shift(spark, trained):
     assert foot.where(" OR ".join(f"{c} < 0 OR {c} > 100" for c in C.FOOTFALL_SCORES)).count() == 0
 
 
+def test_importances_and_drivers(spark, trained):
+    ch = Chain(spark, trained)
+    order = C.MODEL_FEATURES.index
+    models = MJ.saved_models(ch)
+    ranked = {}
+    for r in MJ.feature_importance(spark, trained).orderBy("business_type", "rank").collect():
+        ranked.setdefault(r["business_type"], []).append((r["feature"], r["importance"]))
+    assert ranked == {bt: sorted(zip(m.features, m.importances()), key=lambda x: (-x[1], order(x[0]))) for bt, m in models.items()}
+    sites = {r["site_id"]: [r[c] or 0.0 for c in C.MODEL_FEATURES] for r in ch.features().collect()}
+    means = [math.fsum(x) / len(sites) for x in zip(*sites.values())]
+    drivers = MJ.driver_vs_average(spark, trained).collect()
+    assert len(drivers) == 8 * len(models) * len(sites)
+    for r in drivers:
+        k = order(r["feature"])
+        assert ranked[r["business_type"]][r["driver_rank"] - 1][0] == r["feature"] and r["site_value"] == sites[r["site_id"]][k]
+        assert r["mean_value"] == pytest.approx(means[k]) and r["delta"] == pytest.approx(r["site_value"] - means[k], abs=1e-9)
+
+    sums = {}
+    for r in MJ.shap_values(spark, trained).collect():
+        sums.setdefault(r["business_type"], {}).setdefault(r["feature"], []).append(abs(r["shap_value"]))
+    top = {}
+    for r in MJ.shap_importance(spark, trained).orderBy("business_type", "rank").collect():
+        top.setdefault(r["business_type"], []).append((r["feature"], r["mean_abs_shap"]))
+    assert top.keys() == sums.keys()
+    for bt, found in top.items():
+        want = sorted(((math.fsum(v) / len(v), -order(f)) for f, v in sums[bt].items()), reverse=True)[:10]
+        assert [v for _, v in found] == pytest.approx([v for v, _ in want])
+
+    bands = {(r["site_id"], r["business_type"]): r["band"] for r in MJ.score_band(spark, trained).collect()}
+    best = {(r["site_id"], r["rank"]): (r["business_type"], r["score"]) for r in MJ.batch_recommendations(spark, trained).collect()}
+    rows = MJ.score_explanations(spark, trained).collect()
+    assert len(rows) == 3 * len(best)
+    for r in rows:
+        k = order(r["feature"])
+        assert (r["business_type"], r["score"]) == best[r["site_id"], r["rank"]] and r["band"] == bands[r["site_id"], r["business_type"]]
+        assert top[r["business_type"]][r["driver_rank"] - 1][0] == r["feature"] and r["site_value"] == sites[r["site_id"]][k]
+        assert r["direction"] == ("above" if r["site_value"] > r["mean_value"] else "below")
+
+
+def test_compared_scores_and_alternatives(spark, trained):
+    ch = Chain(spark, trained)
+    values = {(r["site_id"], r["business_type"]): r["score"] for r in MJ.score_sites(spark, trained).collect()}
+    for r in ch.features().collect():
+        values |= {(r["site_id"], f"{d}_footfall"): r[f"{d}_footfall"] for d in C.DAYPARTS}
+    sites, items = {s for s, _ in values}, {i for _, i in values}
+    want = {(p["pair_id"], i): (values[p["site_a"], i], values[p["site_b"], i])
+            for p in ch.raw("site_pairs").collect() if {p["site_a"], p["site_b"]} <= sites for i in items}
+    rows = MJ.compare_scores(spark, trained).collect()
+    assert {(r["pair_id"], r["item"]): (r["value_a"], r["value_b"]) for r in rows} == want and len(rows) == len(want) > 0
+    assert all(r["difference"] == r["value_a"] - r["value_b"] for r in rows)
+
+    blue = {}
+    for r in market_jobs.blue_ocean_sites(spark, trained).orderBy("rank").collect():
+        blue.setdefault(r["business_type"], []).append(r["site_id"])
+    want = {(r["site_id"], r["business_type"], k): alt for r in MJ.score_band(spark, trained).collect() if r["band"] != "Strong"
+            for k, alt in enumerate([s for s in blue.get(r["business_type"], []) if s != r["site_id"]][:3], 1)}
+    rows = MJ.alternative_sites(spark, trained).collect()
+    assert {(r["site_id"], r["business_type"], r["alt_rank"]): r["alt_site_id"] for r in rows} == want and len(rows) == len(want)
+
+
+def test_rate_kept_or_moved_with_the_rent(spark, trained):
+    rows = SJ.scenario_rent_carry(spark, trained).collect()
+    batch = {(r["scenario_id"], r["site_id"], r["business_type"]): r["simulated_score"] for r in SJ.scenario_batch(spark, trained).collect()}
+    rents = {(r["scenario_id"], r["site_id"]): r["new_value"] for r in SJ.scenario_changes(spark, trained).collect()
+             if r["feature"] == "est_rent_sqft"}
+    assert {(r["scenario_id"], r["site_id"]): r["new_rent"] for r in rows} == rents and len(rows) == 10 * len(rents) > 0
+    assert all(r["rate_kept_score"] == batch[r["scenario_id"], r["site_id"], r["business_type"]] for r in rows)
+    assert all(r["new_rate"] == pytest.approx(200 * r["new_rent"]) for r in rows)
+    assert any(r["difference"] for r in rows) and all(r["difference"] == r["rate_moved_score"] - r["rate_kept_score"] for r in rows)
+
+
 def test_one_scenario_id_at_two_sites(spark, trained):
     from conftest import RAW_TABLES
     a, b = [r["site_id"] for r in Chain(spark, trained).features().orderBy("site_id").limit(2).collect()]

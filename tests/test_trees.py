@@ -93,6 +93,30 @@ def test_attributions_equal_brute_force(fitted):
             assert found[i] == pytest.approx(total, abs=1e-9)
 
 
+def test_trees_grown_from_the_whole_table(spark, fitted, scratch_dir):
+    """More sites than a task may hold: the same boosted trees, and a forest as good as the other one."""
+    x, y, table, models = fitted
+    x = np.round(x / 2)  # few enough values for both ways to try the same cuts
+    frame = spark.createDataFrame([(i, *map(float, r), float(t), i % 5 + 1) for i, (r, t) in enumerate(zip(x, y))],
+                                  "site_id long, a double, b double, c double, d double, y_cafe double, fold int")
+    table = TR.TrainingTable.read(frame, ["a", "b", "c", "d"], ["cafe"])
+    settings = C.ModelSettings(rf_trees=12, rf_depth=4, gbt_rounds=6, gbt_depth=3)
+    for model in ("GradientBoosting", "RandomForest"):
+        local = TR.fit_all(spark, table, model, [2, TR.ALL_ROWS], settings).collect()
+        large = TR.fit_large(frame, ["a", "b", "c", "d"], ["cafe"], model, [2, TR.ALL_ROWS], settings, f"{scratch_dir}/{model}")
+        assert large.columns == TR.fit_all(spark, table, model, [2], settings).columns
+        large = large.collect()
+        assert sorted((r["fold"], r["tree"]) for r in large) == sorted((r["fold"], r["tree"]) for r in local)
+        for fold in (2, TR.ALL_ROWS):
+            a, b = (TR.Ensemble.of([r for r in rows if r["fold"] == fold]) for rows in (local, large))
+            if model == "GradientBoosting":
+                assert np.allclose(a.predict(x), b.predict(x)) and np.allclose(a.importances(4), b.importances(4))
+            else:
+                error = [np.abs(m.predict(x) - y).mean() for m in (a, b)]
+                assert abs(error[0] - error[1]) < 0.25 * error[0] and min(b.nodes["cover"]) >= 3
+            assert np.all(b.nodes["cover"][b.roots] == (160 if fold else 200)) or model == "RandomForest"
+
+
 def test_one_type_at_full_settings(fitted):
     _, _, table, _ = fitted
     settings = C.ModelSettings()

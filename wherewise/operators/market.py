@@ -37,20 +37,28 @@ def site_types(features: DataFrame, types=C.BUSINESS_TYPES, extra: tuple[str, ..
             .select("site_id", *extra, "e.*"))
 
 
-def enrich(features: DataFrame, types=C.BUSINESS_TYPES, revenue=None, area=None) -> DataFrame:
-    """Per site and type: count, viability_norm, saturation and unit economics (no tag)."""
+def footfall_range(features: DataFrame) -> tuple[float | None, float | None]:
+    """Least and greatest overall footfall, nulls as 0; None without sites."""
+    foot = F.coalesce(F.col("overall_footfall"), F.lit(0.0))
+    return tuple(features.agg(F.min(foot), F.max(foot)).first())
+
+
+def enrich(features: DataFrame, types=C.BUSINESS_TYPES, revenue=None, area=None,
+           footfall: tuple[float | None, float | None] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per site and type: count, viability_norm, saturation and unit economics (no tag).
+
+    ``footfall`` is the range that footfall is measured against, by default that of ``features``.
+    """
     revenue = C.REVENUE_LAKHS if revenue is None else revenue
     area = C.AREA_SQFT if area is None else area
-    foot = F.coalesce(F.col("overall_footfall"), F.lit(0.0))
-    b = features.agg(F.min(foot).alias("lo"), F.max(foot).alias("hi")).first()
-    lo, hi = b["lo"], b["hi"]
+    lo, hi = footfall or footfall_range(features)
     if lo is None or hi is None or hi <= lo:
         mult = F.lit(1.0)
     else:
-        mult = F.lit(0.5) + (F.col("_f") - F.lit(float(lo))) / F.lit(float(hi - lo))
-    rows = (site_types(features.withColumn("_f", foot)
+        mult = F.least(F.lit(1.5), F.greatest(F.lit(0.5), F.lit(0.5) + (F.col("_f") - F.lit(float(lo))) / F.lit(float(hi - lo))))
+    rows = (site_types(features.withColumn("_f", F.coalesce(F.col("overall_footfall"), F.lit(0.0)))
                        .withColumn("_rent", F.coalesce(F.col("est_rent_sqft"), F.lit(0.0))),
-                       types, extra=("_f", "_rent"))
+                       types, extra=("_f", "_rent", *keep))
             .withColumn("saturation", round_half_even(F.col("count") / (F.col("_f") + F.lit(1.0)), 3))
             .withColumn("footfall_multiplier", mult)
             .withColumn("est_revenue_lakhs", round_half_even(

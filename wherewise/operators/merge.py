@@ -87,6 +87,20 @@ def impute_medians(kept: DataFrame, features=C.MERGED_FEATURES,
     return kept.select(*rest).join(wide, "site_id", "left").select(*kept.columns)
 
 
+def value_origins(kept: DataFrame, filled: DataFrame, features=C.MERGED_FEATURES) -> DataFrame:
+    """(site_id, name, zone, feature, value, origin) of the filled table.
+
+    ``origin`` is file for a value that the kept rows had, zone for one filled with its zone's median, else global.
+    """
+    had = kept.select("site_id", *[F.col(c).isNotNull().alias(f"_had_{c}") for c in features])
+    zones = kept.where("zone is not null").groupBy("zone").agg(*[(F.count(c) > 0).alias(f"_zone_{c}") for c in features])
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"),
+                        F.when(F.col(f"_had_{c}"), "file").when(F.col(f"_zone_{c}"), "zone").otherwise("global").alias("origin"))
+               for c in features]
+    rows = filled.join(had, "site_id").join(zones, "zone", "left")
+    return rows.select("site_id", "name", "zone", F.explode(F.array(*entries)).alias("e")).select("site_id", "name", "zone", "e.*")
+
+
 def zone_medians_approx(kept: DataFrame, features=C.MERGED_FEATURES, accuracy: int = 10_000,
                         exact_upto: int = 100) -> DataFrame:
     """Per (zone, feature) median: exact for up to ``exact_upto`` values, else approximate."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CoordinateBox
+from .quantiles import exact_quantiles
 
 SITE_COLUMNS = ("site_id", "name", "ward", "lat", "lng", "zone")
 
@@ -43,6 +44,22 @@ def split_sites(localities: DataFrame, box: CoordinateBox = CoordinateBox()
     return valid, quarantine
 
 
+def swapped_sites(localities: DataFrame, least: int = 3) -> DataFrame:
+    """Sites that lie nearer to their zone's centre with latitude and longitude exchanged.
+
+    The centre is the median of each coordinate. Zones of fewer than ``least`` sites are not judged.
+    """
+    sites = localities.where("lat is not null and lng is not null and zone is not null").select(*SITE_COLUMNS).distinct()
+    lat, lng = (exact_quantiles(sites, ["zone"], c, {f"_{c}": 0.5}) for c in ("lat", "lng"))
+    rows = sites.join(lat.where(F.col("n") >= least).drop("n"), "zone").join(lng.drop("n"), "zone")
+
+    def offset(a, b):
+        return F.abs(F.col(a) - F.col("_lat")) + F.abs(F.col(b) - F.col("_lng"))
+
+    return (rows.select("site_id", "name", "zone", "lat", "lng", offset("lat", "lng").alias("offset"),
+                        offset("lng", "lat").alias("swapped_offset")).where("swapped_offset < offset"))
+
+
 def zone_counts(sites: DataFrame) -> DataFrame:
     """Valid sites per zone; a null zone is one group."""
     return sites.groupBy("zone").agg(F.count(F.lit(1)).alias("sites"))

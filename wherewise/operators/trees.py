@@ -1,10 +1,11 @@
 """Regression forests and boosted trees, many of them fitted side by side.
 
-Every task fits one boosted model, or a share of one forest's trees, for one
-business type and one validation fold. All tasks read the same training table
-from a broadcast: features cut into at most ``BINS`` steps, targets and folds of
-at most ``SAMPLE_ROWS`` sites, chosen by a hash of their id. Up to that many
-sites every one is used. Validation and scoring always cover all sites.
+Every model is fitted on all sites of its folds. Up to ``LOCAL_ROWS`` sites, a
+task fits one boosted model, or a share of one forest's trees, for one business
+type and one validation fold, and all tasks read the same training table from a
+broadcast (``fit_all``). With more sites MLlib grows each tree from histograms
+summed over the whole table, several models at a time, and no task or driver
+sees the table (``fit_large``).
 
 Trees grow level by level from histograms of the binned features. Fitted trees
 are rows of a table, one per tree, with its nodes as arrays; node 0 is the root
@@ -13,16 +14,20 @@ and a leaf has feature -1. A row goes left if its value is at most the threshold
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..sources.store import checkpoint_dir, path_exists
 
-SAMPLE_ROWS = 200_000
+LOCAL_ROWS = 200_000
 BINS = 128
 TREES_PER_TASK = 25
 ALL_ROWS = 0  # the fold number of models fitted on every site
@@ -40,9 +45,9 @@ class TrainingTable:
     folds: np.ndarray
 
     @classmethod
-    def read(cls, frame: DataFrame, features, types, rows: int | None = None) -> TrainingTable:
-        """From a frame with the features, ``fold`` and one ``y_`` column per type."""
-        some = frame.orderBy(F.xxhash64("site_id"), "site_id").limit(rows or SAMPLE_ROWS).toPandas()
+    def read(cls, frame: DataFrame, features, types) -> TrainingTable:
+        """From a frame of at most ``LOCAL_ROWS`` rows with the features, ``fold`` and one ``y_`` column per type."""
+        some = frame.orderBy(F.xxhash64("site_id"), "site_id").toPandas()
         edges, bins = [], np.zeros((len(some), len(features)), np.int64)
         for i, c in enumerate(features):
             x = some[c].to_numpy(np.float64)
@@ -149,6 +154,57 @@ def fit_all(spark: SparkSession, table: TrainingTable, model: str, folds: list[i
     return tasks.repartitionByRange(len(jobs), "business_type", "fold", "first").mapInArrow(fit, TREES)
 
 
+def fit_large(frame: DataFrame, features, types, model: str, folds: list[int], s: C.ModelSettings, folder: str,
+              at_once: int = 8) -> DataFrame:
+    """The same kinds of models as ``fit_all``, with every tree grown from all rows of the frame by MLlib.
+
+    Each fitted tree is saved under ``folder``. A model whose last tree is there
+    is not fitted again.
+    """
+    spark, path = frame.sparkSession, "{}/business_type={}/fold={}/tree={}"
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(frame)
+
+    def boosted(business_type: str, fold: int) -> list[tuple]:
+        train = rows.where(F.col("fold") != fold).select("features", F.col(f"y_{business_type}").alias("y"))
+        start = train.agg(F.avg("y")).first()[0]
+        last = path.format(folder, business_type, fold, s.gbt_rounds - 1)
+        if not path_exists(spark, f"{last}/data/_SUCCESS"):
+            left = train.select("features", (F.col("y") - F.lit(start)).alias("left"))
+            grower = DecisionTreeRegressor(labelCol="left", predictionCol="found", maxDepth=s.gbt_depth, maxBins=BINS,
+                                           minInstancesPerNode=s.gbt_min_leaf, maxMemoryInMB=1024)
+            for k in range(s.gbt_rounds):
+                # The rest that each round leaves is kept, so a lost executor repeats one round at most.
+                left = left.checkpoint()
+                tree = grower.fit(left)
+                tree.write().overwrite().save(path.format(folder, business_type, fold, k))
+                left = tree.transform(left).select("features", (F.col("left") - s.gbt_rate * F.col("found")).alias("left"))
+        return [(business_type, fold, k, s.gbt_rate, 0.0 if k else start) for k in range(s.gbt_rounds)]
+
+    def forest(business_type: str, fold: int) -> list[tuple]:
+        to = path.format(folder, business_type, fold, "all")
+        if not path_exists(spark, f"{to}/data/_SUCCESS"):
+            RandomForestRegressor(
+                labelCol=f"y_{business_type}", numTrees=s.rf_trees, maxDepth=s.rf_depth, minInstancesPerNode=s.rf_min_leaf,
+                featureSubsetStrategy="all", maxBins=BINS, maxMemoryInMB=1024, seed=s.seed
+            ).fit(rows.where(F.col("fold") != fold)).write().overwrite().save(to)
+        return [(business_type, fold, k, 1.0 / s.rf_trees, 0.0) for k in range(s.rf_trees)]
+
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        fits = pool.map(lambda job: (boosted if model == "GradientBoosting" else forest)(*job), [(t, f) for t in types for f in folds])
+        weights = [row for fit in fits for row in fit]
+    saved = spark.read.option("basePath", folder).parquet(f"{folder}/business_type=*/fold=*/tree=*/data")
+    node = saved.select("business_type", "fold", F.col("treeID").alias("tree"), "nodeData.*") if model == "RandomForest" else saved
+    inner, size = F.col("leftChild") >= 0, F.col("impurityStats")[0]
+    fields = F.struct("id", F.when(inner, F.col("split.featureIndex")).otherwise(-1).alias("feature"),
+                      F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0).alias("threshold"),
+                      F.col("leftChild").alias("left"), F.col("rightChild").alias("right"), F.col("prediction").alias("value"),
+                      size.alias("cover"), F.when(inner, F.col("gain") * size).otherwise(0.0).alias("gain"))
+    trees = node.groupBy("business_type", "fold", F.col("tree").cast("int").alias("tree")).agg(F.sort_array(F.collect_list(fields)).alias("n"))
+    known = spark.createDataFrame(weights, "business_type string, fold int, tree int, weight double, start double")
+    return trees.join(known, ["business_type", "fold", "tree"]).select(*known.columns, *[F.col(f"n.{k}").alias(k) for k in NODES])
+
+
 @dataclass
 class Ensemble:
     """Trees of one model laid end to end; leaf values already carry the trees' weights."""

@@ -61,6 +61,23 @@ def rollout_plan(spark: SparkSession, source_dir: str, distance_m: float = 2 * C
         "business_type", "pick", "site_id", "name", "zone", "viability_norm", "covered_sites")
 
 
+def supply_source_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per type, how map elements and rated places differ as supply source, and the market tags that change with it."""
+    by_map, by_places = (Chain(spark, source_dir, supply_source=s) for s in ("map", "rated"))
+    m, p = F.col("map_count").cast("double"), F.col("places_count").cast("double")
+    counts = (by_map.supply().select("site_id", "business_type", F.col("count").alias("map_count"))
+              .join(by_places.supply().select("site_id", "business_type", F.col("count").alias("places_count")),
+                    ["site_id", "business_type"]))
+    varied = (F.min("map_count") < F.max("map_count")) & (F.min("places_count") < F.max("places_count"))
+    per_type = counts.groupBy("business_type").agg(
+        F.count("*").alias("sites"), F.avg(m).alias("map_mean"), F.avg(p).alias("places_mean"),
+        F.avg(F.abs(m - p)).alias("mean_difference"), F.when(varied, F.corr(m, p)).alias("correlation"))
+    tags = by_map.enriched().select("site_id", "business_type", F.col("market_tag").alias("map_tag")).join(
+        by_places.enriched().select("site_id", "business_type", "market_tag"), ["site_id", "business_type"])
+    changed = tags.groupBy("business_type").agg(F.count_if(F.col("map_tag") != F.col("market_tag")).alias("changed_tags"))
+    return per_type.join(changed, "business_type", "left").withColumn("changed_tags", F.coalesce("changed_tags", F.lit(0)))
+
+
 def market_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return MK.market_position(Chain(spark, source_dir).enriched())
 

@@ -46,8 +46,11 @@ def fitted_trees(ch: Chain, model: str, all_rows: bool) -> DataFrame:
     def build():
         frame = _folded(ch)
         numbers = [TR.ALL_ROWS] if all_rows else sorted(r["fold"] for r in frame.select("fold").distinct().collect())
+        if frame.count() > TR.LOCAL_ROWS:
+            return TR.fit_large(frame, MO.FEATURES, C.BUSINESS_TYPES, model, numbers, SETTINGS, ch.store.path(f"{name}_grown"))
         return TR.fit_all(ch.spark, TR.TrainingTable.read(frame, MO.FEATURES, C.BUSINESS_TYPES), model, numbers, SETTINGS)
-    return ch.store.step(_m(f"trees/{model}/{'all' if all_rows else 'folds'}"), build)
+    name = _m(f"trees/{model}/{'all' if all_rows else 'folds'}")
+    return ch.store.step(name, build)
 
 
 def tree_candidates() -> list[str]:

@@ -11,13 +11,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config as C
+from ..functions.formulas import rent_tier
+from ..functions.rounding import round_half_even
 from ..operators import merge as M
 from ..operators import sites as S
 from ..operators import snapshot
 from ..operators import supply as SU
 from ..operators.classify import classify_elements
+from ..sources.tables import SCHEMAS, read_csv, wide_supply_schema, write_csv
 from .chain import Chain
 
 FOOTFALL_OUT = ("site_id",) + C.FOOTFALL_SCORES
@@ -113,7 +117,7 @@ def wide_export(spark: SparkSession, source_dir: str) -> DataFrame:
     ch = Chain(spark, source_dir)
     wide = SU.supply_wide(ch.supply()).select("site_id", *C.SUPPLY_COLUMNS)
     path = ch.store.path("exports/supply_wide_csv")
-    wide.write.mode("overwrite").option("header", True).csv(path)
+    write_csv(wide, path)
     return wide
 
 
@@ -126,3 +130,33 @@ def supply_change(spark: SparkSession, source_dir: str, start: datetime = dateti
     ch = Chain(spark, source_dir)
     states = snapshot.states_at(ch.raw("map_elements"), {"start": start, "end": end})
     return SU.supply_change(ch.sites(), states)
+
+
+def swapped_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog sites whose latitude and longitude look swapped, judged by the other sites of their zone."""
+    return S.swapped_sites(Chain(spark, source_dir).raw("localities"))
+
+
+def merge_text_files(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """The merged features built from headed comma-separated text, and where each value comes from.
+
+    ``source_dir`` holds localities.csv, infrastructure.csv, supply.csv (one wide row per site) and site_rates.csv.
+    A rate is found by exactly equal name; a null or 0 rate is missing. ``target_dir`` receives the merged
+    table as text in ``merged.csv`` and the sites dropped for missing features in ``dropped``.
+    """
+    infra = T.StructType([T.StructField("site_id", T.LongType()), *[T.StructField(c, T.LongType()) for c in C.INFRA_FEATURES]])
+    sites, infrastructure, supply, rates = (read_csv(spark, f"{source_dir}/{name}.csv", schema) for name, schema in (
+        ("localities", SCHEMAS["localities"]), ("infrastructure", infra), ("supply", wide_supply_schema()),
+        ("site_rates", SCHEMAS["site_rates"])))
+    rate = F.when(F.col("reckoner_rate") != 0, F.col("reckoner_rate"))
+    rent = round_half_even(F.col("reckoner_rate") * F.lit(C.RENT_FACTOR), 1)
+    rents = (sites.select("site_id", "name").join(rates, "name").withColumn("reckoner_rate", rate).withColumn("est_rent_sqft", rent)
+             .withColumn("rent_tier", F.when(F.col("est_rent_sqft").isNotNull(), rent_tier(F.col("est_rent_sqft")))))
+    M.mark_sparse(M.join_sources(sites, infrastructure, supply, rents)).write.mode("overwrite").parquet(f"{target_dir}/joined")
+    joined = spark.read.parquet(f"{target_dir}/joined")
+    M.dropped_sites(joined).write.mode("overwrite").parquet(f"{target_dir}/dropped")
+    kept = joined.where("not _sparse").drop("_sparse", "missing")
+    M.impute_medians(kept).write.mode("overwrite").parquet(f"{target_dir}/filled")
+    filled = spark.read.parquet(f"{target_dir}/filled")
+    write_csv(filled, f"{target_dir}/merged.csv")
+    return M.value_origins(kept, filled)

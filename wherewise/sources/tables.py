@@ -102,6 +102,25 @@ def wide_supply_schema(types=None) -> T.StructType:
     return T.StructType(fields)
 
 
+# Quotes are doubled inside quoted text, blanks stay, and null is nothing where empty text is "".
+TEXT_FORMAT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n", "nullValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for empty text while a file is parsed; Unicode keeps this code point out of texts.
+EMPTY = "\uFFFF"
+
+
+def write_csv(table: DataFrame, path: str) -> None:
+    """Write a table as headed comma-separated text that ``read_csv`` gives back unchanged."""
+    table.write.mode("overwrite").options(**TEXT_FORMAT, emptyValue='""').csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV table with a declared schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read a headed comma-separated table with a declared schema (no inference).
+
+    Text may hold quotes, commas and line breaks. So each file is read by one
+    task; large tables should be many files, as ``write_csv`` makes them.
+    """
+    options = {**TEXT_FORMAT, "multiLine": True, "mode": "FAILFAST", "emptyValue": EMPTY, "enforceSchema": False}
+    table = spark.read.schema(schema).options(**options).csv(path)
+    return table.select(*[F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                          if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
