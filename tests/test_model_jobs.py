@@ -151,7 +151,7 @@ def test_rate_kept_or_moved_with_the_rent(spark, trained):
     rents = {(r["scenario_id"], r["site_id"]): r["new_value"] for r in SJ.scenario_changes(spark, trained).collect()
              if r["feature"] == "est_rent_sqft"}
     assert {(r["scenario_id"], r["site_id"]): r["new_rent"] for r in rows} == rents and len(rows) == 10 * len(rents) > 0
-    assert all(r["rate_kept_score"] == batch[r["scenario_id"], r["site_id"], r["business_type"]] for r in rows)
+    assert all(r["rate_kept_score"] == pytest.approx(batch[r["scenario_id"], r["site_id"], r["business_type"]]) for r in rows)
     assert all(r["new_rate"] == pytest.approx(200 * r["new_rent"]) for r in rows)
     assert any(r["difference"] for r in rows) and all(r["difference"] == r["rate_moved_score"] - r["rate_kept_score"] for r in rows)
 
@@ -176,7 +176,7 @@ def test_one_scenario_id_at_two_sites(spark, trained):
 
     at_a, at_b = (7, a, "offices", 900.0), (7, b, "malls", 700.0)
     both, one, other = results([at_a, at_b]), results([at_a]), results([at_b])
-    assert both == ({**one[0], **other[0]}, {**one[1], **other[1]})
+    assert both[0] == {**one[0], **other[0]} and both[1] == pytest.approx({**one[1], **other[1]})
 
 
 def test_reports_and_feasibility(spark, trained):

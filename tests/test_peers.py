@@ -45,6 +45,22 @@ def test_blocked_knn_equals_brute_force(spark):
         assert sid not in [p for p, _ in mine]
 
 
+def test_far_blocks_are_skipped(spark):
+    """Groups of similar sites far apart: still the peers of a full search, from a small part of the blocks."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, len(C.PEER_FEATURES))) * 100
+    rows = [(i, "z", *map(float, centres[i % 12] + rng.normal(size=len(C.PEER_FEATURES)))) for i in range(600)]
+    rows += [(1000 + i, "z", *rows[0][2:]) for i in range(100)]  # many equal sites in one block
+    df = spark.createDataFrame(rows, "site_id long, zone string, " + ", ".join(f"{c} double" for c in C.PEER_FEATURES))
+    want = {(s, p) for s, peers in _brute(rows, 8).items() for p, _ in peers}
+    assert {(r["site_id"], r["peer_id"]) for r in P.knn_edges(df, C.PEER_FEATURES, k=8, block_size=20).collect()} == want
+    z = P.standardize(df, C.PEER_FEATURES).select("site_id", "z")
+    sites, middle, radius = P.site_blocks(z, 20)
+    kth = P.knn_edges(df, C.PEER_FEATURES, k=8).where("rank = 8").select("site_id", F.col("distance").alias("bound"))
+    asked = P.blocks_in_reach(sites.join(kth, "site_id"), middle, radius).count()
+    assert len(middle) >= 35 and asked < 0.35 * len(rows) * len(middle)
+
+
 def test_fewer_than_nine_sites(spark):
     df, rows = _features(spark, 5, dup=0)
     edges = P.knn_edges(df, C.PEER_FEATURES, k=8)

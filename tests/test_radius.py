@@ -56,6 +56,15 @@ def test_hot_cell_salting_keeps_every_pair_once(spark):
     assert out.select("site_id", "pid").distinct().count() == 6000
 
 
+def test_crowded_cells_are_split_on_both_sides(spark):
+    sites = spark.range(500).select(F.col("id").alias("site_id"), (F.lit(19.0) + F.col("id") * 1e-7).alias("lat"), F.lit(72.8).alias("lng"))
+    pts = spark.range(700).select(F.col("id").alias("pid"), (F.lit(19.0) + F.col("id") * 1e-5).alias("lat"),
+                                  F.lit(72.8).alias("lng"), F.lit(500).alias("radius_m"))
+    one, split = (pairs_within(sites, pts, [500], ["pid"], cell_target=c, site_target=s) for c, s in ((10**6, 10**6), (50, 40)))
+    a, b = (sorted((r["site_id"], r["pid"]) for r in d.select("site_id", "pid").collect()) for d in (one, split))
+    assert a == b and len(set(a)) == len(a) > 100_000
+
+
 def test_counts_do_not_change_under_repartition(spark):
     from conftest import data_dir
     from wherewise.operators.supply import infrastructure_counts

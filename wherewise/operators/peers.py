@@ -1,11 +1,11 @@
 """Nearest-peer search on standardised site features, and supply gaps.
 
-Exact search is quadratic, so it is blocked: sites are hashed into B blocks
-of about ``block_size`` sites, every (query block, candidate block) pair is
-one group of an ``applyInPandas`` task that computes the distances in NumPy
-and keeps only the k best per query site, and a final window keeps the k
-best over all candidate blocks. Pairs are never materialised as rows; the
-shuffle carries k rows per site and block pair.
+Exact search compares each site with the sites of blocks near it. A block is a
+group of similar sites, with a centre and the distance of its farthest site. Every
+site is first compared with its own block. The k-th distance found there bounds
+its peers, so a block is skipped if its centre is farther away than that bound and
+the block's own extent together. Pairs are never materialised as rows; tasks
+compute distances in NumPy and pass on k rows per site and block.
 
 Ordering: distances equal within 1e-9 tie, and the smaller peer id wins.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.rounding import round_half_even
+from ..sources.store import checkpoint_dir
 
 TIE_SCALE = 1e9
 
@@ -43,55 +44,98 @@ def standardize(df: DataFrame, features, out: str = "z") -> DataFrame:
     return df.withColumn(out, F.array(*zs))
 
 
-def _block_top_k(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        c = pdf[pdf["role"] == 1]
-        empty = pd.DataFrame({"site_id": pd.Series([], dtype="int64"), "peer_id": pd.Series([], dtype="int64"),
-                              "distance": pd.Series([], dtype="float64"), "dkey": pd.Series([], dtype="int64")})
-        if q.empty or c.empty:
-            return empty
-        qv = np.stack(q["z"].to_numpy())
-        cv = np.stack(c["z"].to_numpy())
-        qid = q["site_id"].to_numpy(np.int64)
-        cid = c["site_id"].to_numpy(np.int64)
-        out_s, out_p, out_d = [], [], []
-        step = max(1, 4_000_000 // max(1, len(cid)))
-        for lo in range(0, len(qid), step):
-            diff = qv[lo:lo + step, None, :] - cv[None, :, :]
-            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            ids = qid[lo:lo + step]
-            d[ids[:, None] == cid[None, :]] = np.inf
-            key = np.rint(d * TIE_SCALE)
-            for i in range(len(ids)):
-                order = np.lexsort((cid, key[i]))
-                order = order[np.isfinite(d[i, order])][:k]
-                out_s.append(np.full(len(order), ids[i], dtype=np.int64))
-                out_p.append(cid[order])
-                out_d.append(d[i, order])
-        if not out_s:
-            return empty
-        dist = np.concatenate(out_d)
-        return pd.DataFrame({"site_id": np.concatenate(out_s), "peer_id": np.concatenate(out_p),
-                             "distance": dist, "dkey": np.rint(dist * TIE_SCALE).astype(np.int64)})
+EDGES = "site_id long, peer_id long, distance double, dkey long"
+
+
+def _nearest(k: int):
+    """The k nearest members of a block for each of the sites asked about, from two frames with site_id and z."""
+    def run(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(asked) and len(members):
+            members = members.sort_values("site_id")
+            cid, cv = members["site_id"].to_numpy(np.int64), np.stack(members["z"].to_numpy())
+            qid, qv = asked["site_id"].to_numpy(np.int64), np.stack(asked["z"].to_numpy())
+            step = max(1, 4_000_000 // len(cid))
+            for lo in range(0, len(qid), step):
+                diff = qv[lo:lo + step, None, :] - cv[None, :, :]
+                d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+                ids = qid[lo:lo + step]
+                d[ids[:, None] == cid[None, :]] = np.inf
+                key = np.where(np.isfinite(d), np.rint(d * TIE_SCALE), np.inf)
+                # Everything up to the k-th distance, ties included; members are in order of their ids.
+                last = np.partition(key, min(k, len(cid)) - 1, axis=1)[:, min(k, len(cid)) - 1]
+                row, col = np.nonzero((key <= last[:, None]) & np.isfinite(key))
+                order = np.lexsort((col, key[row, col], row))
+                row, col = row[order], col[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                row, col = row[place < k], col[place < k]
+                out.append(pd.DataFrame({"site_id": ids[row], "peer_id": cid[col], "distance": d[row, col],
+                                         "dkey": key[row, col].astype(np.int64)}))
+        return pd.concat(out) if out else pd.DataFrame({c: pd.Series([], dtype=t) for c, t in (
+            ("site_id", "int64"), ("peer_id", "int64"), ("distance", "float64"), ("dkey", "int64"))})
     return run
 
 
+def site_blocks(z: DataFrame, block_size: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Sites with the number of their ``block``, and each block's centre and radius.
+
+    Centres are sites drawn by a hash of their id, one for every ``block_size``
+    sites; each site joins the nearest. Larger blocks are cut into parts.
+    """
+    count = max(1, math.ceil(z.count() / block_size))
+    drawn = z.orderBy(F.xxhash64("site_id"), "site_id").limit(count).select("z").collect()
+    centres = np.array([r["z"] for r in drawn]).reshape(len(drawn), -1)
+
+    def assign(frames):
+        for f in frames:
+            if len(f):
+                d = np.sqrt(((np.stack(f["z"].to_numpy())[:, None, :] - centres[None]) ** 2).sum(axis=2))
+                yield f.assign(centre=d.argmin(axis=1), away=d.min(axis=1))
+
+    near = z.mapInPandas(assign, "site_id long, z array<double>, centre long, away double").checkpoint()
+    sizes = {r["centre"]: (r["n"], r["away"]) for r in near.groupBy("centre").agg(F.count("*").alias("n"), F.max("away").alias("away")).collect()}
+    parts = [max(1, math.ceil(sizes.get(i, (0, 0.0))[0] / (2 * block_size))) for i in range(len(centres))]
+    first = np.cumsum([0, *parts[:-1]]).tolist()
+    at = F.col("centre").cast("int") + 1
+    block = F.element_at(F.lit(first), at) + F.pmod(F.xxhash64("site_id"), F.element_at(F.lit(parts), at))
+    radius = np.repeat([sizes.get(i, (0, 0.0))[1] for i in range(len(centres))], parts)
+    return near.select("site_id", "z", block.cast("long").alias("block")), np.repeat(centres, parts, axis=0), radius
+
+
+def blocks_in_reach(sites: DataFrame, centres: np.ndarray, radius: np.ndarray) -> DataFrame:
+    """Sites repeated for every other ``block`` that may hold a peer within their ``bound``."""
+    def find(frames):
+        for f in frames:
+            if len(f):
+                d = np.sqrt(((np.stack(f["z"].to_numpy())[:, None, :] - centres[None]) ** 2).sum(axis=2))
+                reach = d - radius[None] <= f["bound"].to_numpy()[:, None] + 1e-6
+                reach[np.arange(len(f)), f["block"]] = False
+                row, block = np.nonzero(reach)
+                yield pd.DataFrame({"site_id": f["site_id"].to_numpy()[row], "z": f["z"].to_numpy()[row], "block": block})
+
+    return sites.mapInPandas(find, "site_id long, z array<double>, block long")
+
+
 def knn_edges(df: DataFrame, features=C.PEER_FEATURES, k: int = 8, block_size: int = 2048) -> DataFrame:
     """(site_id, rank, peer_id, distance unrounded) for the k nearest other sites."""
+    checkpoint_dir(df.sparkSession)
     z = standardize(df.select("site_id", *features), features).select("site_id", "z")
-    n = z.count()
-    blocks = max(1, math.ceil(n / block_size))
-    zb = z.withColumn("_b", F.pmod(F.xxhash64("site_id"), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = zb.select(F.col("_b").alias("qb"), F.explode(all_blocks).alias("cb"), "site_id", "z",
-                        F.lit(0).alias("role"))
-    cands = zb.select(F.explode(all_blocks).alias("qb"), F.col("_b").alias("cb"), "site_id", "z",
-                      F.lit(1).alias("role"))
-    local = (queries.unionByName(cands).groupBy("qb", "cb")
-             .applyInPandas(_block_top_k(k), "site_id long, peer_id long, distance double, dkey long"))
+    sites, centres, radius = site_blocks(z, block_size)
+    nearest = _nearest(k)
+    edges = sites.groupBy("block").applyInPandas(lambda block: nearest(block, block), EDGES)
+    if len(centres) > 1:
+        edges = edges.checkpoint()
+        bounds = edges.groupBy("site_id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
+        bounded = sites.join(bounds, "site_id", "left").withColumn("bound", F.coalesce("bound", F.lit(math.inf)))
+        asked = blocks_in_reach(bounded, centres, radius)
+        # A block that many sites ask about is compared in several tasks.
+        busy = asked.groupBy("block").agg(F.ceil(F.count("*") / (16 * block_size)).alias("tasks"))
+        asked = asked.join(F.broadcast(busy), "block").withColumn("task", F.pmod(F.xxhash64("site_id"), F.col("tasks")))
+        members = sites.join(F.broadcast(busy), "block").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
+        edges = edges.unionByName(asked.select("block", "task", "site_id", "z").groupBy("block", "task").cogroup(
+            members.select("block", "task", "site_id", "z").groupBy("block", "task")).applyInPandas(nearest, EDGES))
     w = Window.partitionBy("site_id").orderBy("dkey", "peer_id")
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("site_id", F.col("rank").cast("int").alias("rank"), "peer_id", "distance"))
 
 

@@ -9,10 +9,11 @@ The equi-join on (radius, cell) is then filtered by exact haversine
 distance. Each (site, point) pair is produced at most once because a point
 has one cell and a site lists each cell once.
 
-Hot cells (a bulk import packed into one block) are split: cells holding
-more than ``cell_target`` points spread their points over ceil(n/target)
-salt buckets and the sites of that cell are repeated per bucket. The hot
-cell list has at most points/cell_target rows, so broadcasting it is safe.
+Hot cells (a bulk import packed into one block, or many sites downtown) are
+split on both sides: a cell with more than ``cell_target`` points spreads them
+over ceil(n/target) buckets in which its sites are repeated, and likewise for
+its sites beyond ``site_target``. So no task compares more than the two targets'
+product. The lists of hot cells have at most a row per target.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from ..config import EARTH_RADIUS_M
 from ..functions.geo import haversine_m
 
+CELL = ["radius_m", "_ci", "_cj"]
 DEG_M = EARTH_RADIUS_M * math.pi / 180.0
 DEFAULT_CELL_TARGET = 200_000
+DEFAULT_SITE_TARGET = 2_000
 
 
 def grid_cells(radius_m: int) -> int:
@@ -68,26 +71,34 @@ def site_cells(sites: DataFrame, radii: list[int]) -> DataFrame:
                 F.transform(F.sequence(j0, j1), lambda j: F.pmod(j, n))))))
 
 
+def hot_cells(rows: DataFrame, target: int, name: str) -> DataFrame:
+    """Cells with more than ``target`` rows, and in how many buckets these are to be dealt."""
+    return (rows.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target)
+            .select(*CELL, F.ceil(F.col("_n") / F.lit(float(target))).cast("int").alias(name)))
+
+
 def pairs_within(sites: DataFrame, points: DataFrame, radii: list[int],
-                 point_key: list[str], cell_target: int = DEFAULT_CELL_TARGET) -> DataFrame:
+                 point_key: list[str], cell_target: int = DEFAULT_CELL_TARGET,
+                 site_target: int = DEFAULT_SITE_TARGET) -> DataFrame:
     """(site_id, point columns) for every point within its radius_m of a site.
 
     ``points`` needs lat, lng, radius_m and the key columns; rows with a null
     position are ignored. ``radii`` lists every radius value present.
     """
     pts = point_cells(points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
-    hot = (pts.groupBy("radius_m", "_ci", "_cj").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > cell_target)
-           .select("radius_m", "_ci", "_cj",
-                   F.ceil(F.col("_n") / F.lit(float(cell_target))).cast("int").alias("_salts")))
-    cell = ["radius_m", "_ci", "_cj"]
-    pts = (pts.join(F.broadcast(hot), cell, "left")
-           .withColumn("_salt", F.pmod(F.xxhash64(*point_key), F.coalesce(F.col("_salts"), F.lit(1))))
-           .drop("_salts"))
-    sc = (site_cells(sites, radii).join(F.broadcast(hot), cell, "left")
-          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-          .drop("_salts"))
-    joined = sc.join(pts, cell + ["_salt"])
+    near = site_cells(sites, radii)
+    hot = [F.broadcast(hot_cells(pts, cell_target, "_points")), F.broadcast(hot_cells(near, site_target, "_sites"))]
+
+    def dealt(rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
+        """Rows in one bucket of their own side and in every bucket of the other side."""
+        for h in hot:
+            rows = rows.join(h, CELL, "left")
+        bucket = F.pmod(F.xxhash64(*key), F.coalesce(F.col(own), F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(other), F.lit(1)).cast("long") - 1))
+        return rows.withColumn(f"_b{own}", bucket).withColumn(f"_b{other}", every).drop("_points", "_sites")
+
+    joined = dealt(near, ["site_id"], "_sites", "_points").join(
+        dealt(pts, point_key, "_points", "_sites"), [*CELL, "_b_sites", "_b_points"])
     dist = haversine_m(F.col("_slat"), F.col("_slng"), F.col("lat"), F.col("lng"))
     return (joined.where(dist <= F.col("radius_m").cast("double"))
-            .drop("_ci", "_cj", "_salt", "_slat", "_slng"))
+            .drop("_ci", "_cj", "_b_sites", "_b_points", "_slat", "_slng"))
