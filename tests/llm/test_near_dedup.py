@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -65,29 +66,75 @@ def test_samples_agree_as_often_as_texts_are_similar():
     hashes = np.sort(rnd.integers(1, 2**52, 60).astype(np.uint64))
     u, v = rnd.uniform(.5, 9, 60).astype(np.float32), rnd.uniform(.5, 9, 60).astype(np.float32)
     a, b = (sampler.samples(hashes, w, np.zeros(60, int), n)[0] for w in (u, v))
-    short = (hashes >> np.uint64(20)).astype(np.uint32)
     expected = np.minimum(u, v).sum() / np.maximum(u, v).sum()
     assert abs((a == b).mean() - expected) < 0.05
-    assert near_dedup.similarity(*[x.tobytes() for x in (short, u.astype(np.float16), short, v.astype(np.float16))]
-                                 ) == pytest.approx(expected, abs=1e-3)
+    short = [x.tobytes() for w in (u, v) for x in near_dedup.short_hashes(hashes, w)]
+    assert near_dedup.similarity(*short) == pytest.approx(expected, abs=1e-6)
 
 
-def brute_force_classes(texts, weights):
-    """The least text of each text's class, from the similarities of all pairs."""
-    shingles = []
+def plain_shingles(texts):
+    """Weighted shingles by their words, with weights from plain counts."""
+    texts = [words_of(t) for t in texts]
+    documents = Counter(w for t in texts for w in set(t))
+    idf = {w: max(0.1, math.log((len(texts) + 1) / n) + 0.1) for w, n in documents.items()}
+    out = []
     for t in texts:
-        words = next(near_dedup.hashed_words(pa.array([t])))
-        hashes, weight, _ = near_dedup.weighted_shingles(words, weights)
-        shingles.append(((hashes >> np.uint64(20)).astype(np.uint32).tobytes(), weight.astype(np.float16).tobytes()))
+        runs = Counter(tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4)))
+        out.append({run: n * sum(idf[w] for w in run) / len(run) for run, n in runs.items()})
+    return out
+
+
+def plain_similarity(a, b):
+    shared = sum(min(w, b[s]) for s, w in a.items() if s in b)
+    return shared / (sum(a.values()) + sum(b.values()) - shared)
+
+
+def brute_force_classes(texts):
+    """The least text of each text's class, from the similarities of all pairs."""
+    shingles = plain_shingles(texts)
     root = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if root[i] != root[j] and near_dedup.similarity(*shingles[i], *shingles[j]) >= near_dedup.SIMILARITY:
+            if root[i] != root[j] and plain_similarity(shingles[i], shingles[j]) >= 0.8:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     return root
 
 
+def test_very_long_texts(documents):
+    rnd, texts = random.Random(8), []
+    for _ in range(60):
+        words = prose(rnd, 20_000)
+        texts += [" ".join(words), " ".join(edited(rnd, words, 30))]
+    kept = near_dedup.drop_near_duplicates(documents(list(enumerate(texts))).repartition(8)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 120, 2))
+
+
+def test_repeated_shingles_count_in_full(spark, documents):
+    texts = ["one two three four five six " * n for n in (20_000, 2_000, 19_000)] + ["something else entirely here now"]
+    docs = documents(list(enumerate(texts)))
+    weights = spark.sparkContext.broadcast(near_dedup.WordWeights(docs))
+    keyed = near_dedup.bucket_keys(docs, weights).cache()
+    rows = {bytes(r.node): r for r in near_dedup.shingles_of(docs, keyed.select("node"), weights).collect()}
+    first, tenth, most = [rows[bytes(r.node)] for r in keyed.orderBy("doc_id").limit(3).collect()]
+    close = lambda a, b: near_dedup.similarity(a.hashes, a.weights, b.hashes, b.weights)
+    assert close(first, tenth) == pytest.approx(0.1, abs=1e-3) and close(first, most) == pytest.approx(0.95, abs=1e-3)
+
+
+def test_share_of_similar_pairs_found(documents):
+    """Pairs around the threshold, compared with all pairs of the table."""
+    rnd, texts = random.Random(21), []
+    for k in range(150):
+        words = prose(rnd, 150)
+        texts += [" ".join(words), " ".join(edited(rnd, words, k % 12))]
+    shingles = plain_shingles(texts)
+    similar = {(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if plain_similarity(shingles[i], shingles[j]) >= 0.8}
+    got = {r.doc_id: r.class_id for r in near_dedup.mark_near_duplicates(documents(list(enumerate(texts)))).collect()}
+    found = {(i, j) for i, j in similar if got[i] == got[j]}
+    assert len(similar) > 50 and len(found) >= 0.97 * len(similar)
+    assert all(got[i] == i or (got[i], i) in similar for i in got)
+
+
 @pytest.mark.parametrize("chains, length, strangers", [(1, 3, 60), (6, 12, 60)])
 def test_one_bucket_equals_brute_force(spark, documents, chains, length, strangers):
     """Chains whose neighbours alone are linked, among texts that share a long passage."""
@@ -105,7 +152,7 @@ def test_one_bucket_equals_brute_force(spark, documents, chains, length, strange
     roots = {bytes(r.node): bytes(r.root) for r in near_dedup.linked_classes(docs, keyed, weights).collect()}
     nodes = {r.doc_id: bytes(r.node) for r in keyed.collect()}
     found = [roots.get(nodes[i], nodes[i]) for i in range(len(texts))]
-    expected = brute_force_classes(texts, weights.value)
+    expected = brute_force_classes(texts)
     assert [found.index(r) for r in found] == expected
     assert len(set(expected)) == chains + strangers
 

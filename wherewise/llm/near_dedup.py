@@ -8,8 +8,12 @@ share with the probability of their weighted Jaccard similarity. Samples form
 bands; texts that agree on a band share a bucket. Pairs of 0.8 or more are links,
 and linked texts form a class. Every text is first compared with one hub, which
 settles most buckets. A bucket that still holds texts of two classes gets new
-hubs, until each of its pairs is compared or in one class. Crowded buckets, as a
-shared passage fills them, are first cut into finer ones by more samples.
+hubs, until each of its pairs is compared or in one class. Texts of crowded
+buckets, as a shared passage fills them, are first dealt anew by their rarest
+shingles: two texts of 0.8 share one among those that make up the first fifth of
+their weights, which a passage found everywhere rarely is. What comes before a
+text's shared shingle in that order can't be shared, so pairs for which too
+little is left, or whose total weights differ too much, are never compared.
 
 Texts with the same words in the same order are one text here from the start,
 so large groups of copies cost no comparisons. Texts without words belong
@@ -38,10 +42,10 @@ from .words import Words, hashed_words, mixed, plain_texts, windows
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 8, 3
-# Texts of unsettled buckets with more texts than this are put into finer buckets. Two
-# texts of similarity 0.8 share one of those with probability 0.9998.
+# Texts of unsettled buckets with more texts than this are dealt anew by their rarest shingles.
 CROWDED = 64
-FINE_BANDS, FINE_SAMPLES = 16, 4
+# Shingles in more than one of this many texts count as frequent, so their number is bounded.
+FREQUENT = 1 << 12
 # An unsettled bucket gets this many hubs at first, and as many times more in each later pass.
 HUBS = 8
 # Up to this many links are joined to classes on the driver (about 100 MB).
@@ -202,26 +206,31 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, weights) -> DataFrame:
                     continue
                 hashes, weight, rows = weighted_shingles(words, weights.value)
                 edges = np.searchsorted(rows, np.arange(len(keep) + 1))
-                # Six bytes a shingle: the upper 32 of its 52 bits, and a weight of three digits.
-                short = (hashes >> np.uint64(20)).astype(np.uint32)
-                light = np.minimum(weight, 6e4).astype(np.float16)
                 for k in np.flatnonzero(keep):
                     if digests[k] not in seen:
                         seen.add(digests[k])
-                        part = slice(edges[k], edges[k + 1])
-                        yield pa.record_batch([pa.array([digests[k]]), pa.array([short[part].tobytes()]),
-                                               pa.array([light[part].tobytes()])], ["node", "hashes", "weights"])
+                        short, light = short_hashes(hashes[edges[k]:edges[k + 1]], weight[edges[k]:edges[k + 1]])
+                        yield pa.record_batch([pa.array([digests[k]]), pa.array([short.tobytes()]), pa.array([light.tobytes()]),
+                                               pa.array([float(light.sum(dtype=np.float64))])],
+                                              ["node", "hashes", "weights", "total"])
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        find, "node binary, hashes binary, weights binary").dropDuplicates(["node"])
+        find, "node binary, hashes binary, weights binary, total double").dropDuplicates(["node"])
+
+
+def short_hashes(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper 32 bits of a text's sorted 52-bit hashes, each once, with the weights that fall on it."""
+    short = (hashes >> np.uint64(20)).astype(np.uint32)
+    first = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
+    return short[first], np.add.reduceat(weights, first)
 
 
 def similarity(a: bytes, u: bytes, b: bytes, v: bytes) -> float:
     """Weighted Jaccard similarity of two texts' shingles."""
-    u, v = np.frombuffer(u, np.float16).astype(np.float32), np.frombuffer(v, np.float16).astype(np.float32)
+    u, v = np.frombuffer(u, np.float32), np.frombuffer(v, np.float32)
     _, i, j = np.intersect1d(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), True, return_indices=True)
-    shared = float(np.minimum(u[i], v[j]).sum())
-    return shared / (float(u.sum()) + float(v.sum()) - shared)
+    shared = float(np.minimum(u[i], v[j]).sum(dtype=np.float64))
+    return shared / (float(u.sum(dtype=np.float64)) + float(v.sum(dtype=np.float64)) - shared)
 
 
 def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -235,33 +244,69 @@ def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
     hubs = shingles.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"),
                            F.col("weights").alias("hub_weights"))
-    return pairs.join(shingles, "node").join(hubs, "hub").mapInArrow(compare, "node binary, hub binary, linked boolean")
+    return (pairs.join(shingles.drop("total"), "node").join(hubs, "hub")
+            .mapInArrow(compare, "node binary, hub binary, linked boolean"))
 
 
-def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Every text (``node``) in a ``bucket`` with others, from the texts' ``bands``."""
-    members = banded.select("node", F.explode("bands").alias("bucket"))
+def shared(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one text."""
     return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def finer_bands(shingles: DataFrame) -> DataFrame:
-    """Keys of bands with more samples, for texts given by their shingles."""
+def frequent_shingles(shingles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that many of the texts share, and in how many they are."""
+    def count(batches):
+        parts = [np.frombuffer(h, np.uint32) for b in batches for h in b.column(0).to_pylist()]
+        found, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.uint32),) * 2
+        yield pa.record_batch([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
+
+    least = max(8, shingles.count() // FREQUENT)
+    found = (shingles.select("hashes").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > least)).toArrow().sort_by("shingle")
+    return found["shingle"].to_numpy().astype(np.uint32), found["n"].to_numpy()
+
+
+def rarest_first(hashes: np.ndarray, weights: np.ndarray, frequent: np.ndarray, times: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that make up just over a fifth of a text's weight, in one order for all texts, rarest first.
+
+    With each comes the weight of those before it.
+
+    Texts of similarity 0.8 have at least four fifths of either one's weight in
+    common, so the first shingle that they share is among these for both.
+    """
+    n = np.zeros(len(hashes), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        n = np.where(frequent[at] == hashes, times[at], 0)
+    order = np.lexsort((hashes, n))
+    before = np.cumsum(weights[order], dtype=np.float64) - weights[order]
+    first = before <= (1 - SIMILARITY + 1e-4) * weights.sum(dtype=np.float64)
+    return hashes[order[first]].astype(np.int64), before[first]
+
+
+def rare_buckets(shingles: DataFrame) -> DataFrame:
+    """The texts (``node``) in a ``bucket`` for each of their rarest shingles that another text has as well.
+
+    ``before`` is the weight of a text's shingles before that one.
+    """
+    frequent = shingles.sparkSession.sparkContext.broadcast(frequent_shingles(shingles))
+
     def keys(batches):
-        sampler = Sampler()
         for b in batches:
-            bands = []
-            for h, w in zip(b.column("hashes").to_pylist(), b.column("weights").to_pylist()):
-                h, w = np.frombuffer(h, np.uint32).astype(np.uint64), np.frombuffer(w, np.float16).astype(np.float32)
-                drawn = sampler.samples(h, w, np.zeros(len(h), int), FINE_BANDS * FINE_SAMPLES)
-                bands.append(band_keys(drawn, FINE_SAMPLES)[0].astype(np.int64))
-            yield pa.record_batch([b.column("node"), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
+            found = [rarest_first(np.frombuffer(h, np.uint32), np.frombuffer(w, np.float32), *frequent.value)
+                     for h, w in zip(b.column("hashes").to_pylist(), b.column("weights").to_pylist())]
+            text = pa.array(np.repeat(np.arange(len(found)), [len(k) for k, _ in found]))
+            bucket, before = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
+            yield pa.record_batch([b.column("node").take(text), b.column("total").take(text), pa.array(bucket), pa.array(before)],
+                                  ["node", "total", "bucket", "before"])
 
-    return shingles.mapInArrow(keys, "node binary, bands array<long>")
+    return shared(shingles.mapInArrow(keys, "node binary, total double, bucket long, before double"))
 
 
 def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The texts of buckets that hold more than one class, with their ``root`` and the bucket's size ``n``."""
-    rooted = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = members.select("bucket", "node", "total", "before").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = rooted.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     return rooted.join(several.select("bucket", "n"), "bucket")
@@ -269,24 +314,28 @@ def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
     """The classes of linked texts, as ``node`` and ``root``."""
-    left = saved(shared_buckets(keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))))
+    banded = keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))
+    left = saved(shared(banded.select("node", F.explode("bands").alias("bucket"))))
     shingles = saved(shingles_of(docs, saved(left.select("node").distinct()), weights))
     hubs = left.groupBy("bucket").agg(F.min("node").alias("hub"))
     tried = saved(compared(left.join(hubs, "bucket").where("node != hub").groupBy("node").agg(F.min("hub").alias("hub")),
                            shingles))
     roots = classes(tried.where("linked").select("node", "hub"))
-    left = saved(unsettled(left, roots))
+    left = saved(unsettled(left.join(shingles.select("node", "total", F.lit(0.0).alias("before")), "node"), roots))
     crowded = left.where(F.col("n") > CROWDED)
     if not crowded.isEmpty():
-        finer = shared_buckets(finer_bands(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
-        left = saved(unsettled(left.where(F.col("n") <= CROWDED).select("bucket", "node").unionByName(finer), roots))
+        rare = rare_buckets(saved(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
+        rest = left.where(F.col("n") <= CROWDED).select("bucket", "node", "total", "before")
+        left = saved(unsettled(rest.unionByName(rare), roots))
     count = HUBS
     while not left.isEmpty():
         # The least text of each slot is a hub. Once compared with all texts of other classes it leaves the bucket.
         hubs = saved(left.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(count)).alias("slot")).agg(
-            F.min(F.struct("node", "root")).alias("hub")).select("bucket", F.col("hub.node").alias("hub"),
-                                                                 F.col("hub.root").alias("hub_root")))
-        pairs = left.join(hubs, "bucket").where("root != hub_root").select(
+            F.min(F.struct("node", "root", "total", "before")).alias("hub")).select(
+                "bucket", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("root", "total", "before")], F.col("hub.node").alias("hub")))
+        most = F.least(F.col("total") - F.col("before"), F.col("hub_total") - F.col("hub_before"))
+        close = most >= (SIMILARITY / (1 + SIMILARITY) - 1e-4) * (F.col("total") + F.col("hub_total"))
+        pairs = left.join(hubs, "bucket").where(close & (F.col("root") != F.col("hub_root"))).select(
             F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
         result = saved(compared(pairs.join(tried, ["node", "hub"], "left_anti"), shingles))
         tried = tried.unionByName(result)
