@@ -60,6 +60,31 @@ def test_names_that_tell_of_layout(tag, names):
     assert [b.text for b in html_text.blocks(html)] == [("A sentence of the body. " * 20).strip()]
 
 
+@pytest.mark.parametrize("name", """site-header main-menu site-footer left-sidebar site-notice google-ad post-comments top-nav
+    cookie-banner page_footer header reader-comments social-links newsletter-box widget-area related-posts footer-widgets""".split())
+@pytest.mark.parametrize("article", ["<div class=post>{}</div>", "<article>{}</article>"])
+def test_names_of_parts_that_are_left_out(name, article):
+    html = f"<body><div class='x {name}'><p>Two short ones. Both left out.</p></div>{article.format(BODY)}</body>"
+    assert [b.text for b in html_text.blocks(html)] == [("A sentence of the body. " * 20).strip()]
+    assert [b.text for b in html_text.blocks(html.replace("class='x ", "id='"))] == [("A sentence of the body. " * 20).strip()]
+
+
+def test_the_host_overrules_stray_sentences(pages):
+    page = "<body><div class=box>{}</div><div class=post><h1>Title</h1>" + BODY + "</div></body>"
+    rows = [(n, "https://host.example/", page.format("")) for n in range(9)]
+    rows += [(9, "https://host.example/", page.format("<p>Something else. Read it too.</p>")),
+             (10, "https://host.example/", page.format("<p>Most of the page is here. </p>" * 60))]
+    got = {r.page_id: r.text for r in html_text.main_texts(pages(rows)).collect()}
+    text = "Title " + ("A sentence of the body. " * 20).strip()
+    assert [got[n] for n in range(10)] == [text] * 10
+    assert got[10] == "Most of the page is here. " * 60 + text
+
+
+def test_a_short_lead_stays_with_its_article():
+    page = html_text.blocks(f"<article><div class=lead>Short lead</div><div class=body>{BODY}</div></article>")
+    assert html_text.main_text(page, None).startswith("Short lead A sentence")
+
+
 def test_long_advert_beside_a_short_article():
     html = f"<div class=ad>{BODY}</div><article><h1>Short.</h1></article>"
     assert [b.text for b in html_text.blocks(html)] == ["Short."]

@@ -6,13 +6,15 @@ digits generalised so that all pages of a template share it. A page votes for
 the innermost container around all of its article text: its headings, paragraphs
 and sentences, and longer text of other kinds, but not lists of links or
 copyright lines. The path with most votes wins its host, and every page of the
-host is extracted again from that path. A page with headings, paragraphs or
-sentences outside it keeps its own choice.
+host is extracted again from that path. Where two thirds of a host's votes agree,
+the path also overrules headings, paragraphs and sentences elsewhere on a page,
+unless these make up most of it or belong to the same article or main element.
+Otherwise a page with such text outside keeps its own choice.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments never count and are left out, by tag or by the beginning of a
-class or id. A form, or an element left out for its name, stays if it holds most
-of the page's text, as names also tell of layout. Reader comments never do, nor
+reader comments never count and are left out, by tag or by a word of a class or
+id. A form, or an element left out for its name, stays if it holds most of the
+page's text, as names also tell of layout. Reader comments never do, nor
 does text beside an article or main element.
 Character references are decoded, white space inside a block becomes one space
 and blocks are joined by one space. Null, empty and textless pages give an
@@ -44,11 +46,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style noscript template textarea title svg iframe".split())
 LEFT_OUT = frozenset("head nav header footer aside form button select dialog menu".split()) | RAW
 PLAIN = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption table tbody thead tr td th".split())
+# Any word of a name counts, as in site-footer or main-menu; headers only as those of the page.
 UNWANTED = re.compile(
-    r"(?:^|\s)(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|modal|"
+    r"(?:^|[\s-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sidebar|signup|social|sponsor\w*|subscribe|"
-    r"widget)(?![a-z])", re.I)
-COMMENTS = re.compile(r"(?:^|\s)comments?(-(area|list|section|thread))?(?!\S)", re.I)
+    r"widget)(?![a-z])|(?:^|\s)((site|page|main|top|global)-)?header(?!\S)", re.I)
+COMMENTS = re.compile(r"(?:^|\s)(?!(?:has|no|with|without)-)([a-z0-9]+-)*comments?(-(area|list|section|thread))?(?!\S)", re.I)
 SENTENCE = re.compile(r"[.!?\u2026]['\")\u2019\u201d]*(\s|$)|[\u3002\uff01\uff1f]")
 RIGHTS = re.compile(r"\u00a9|\bcopyright\b|\ball rights reserved\b", re.I)
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|"""
@@ -151,20 +154,40 @@ def blocks(html: str) -> list[Block]:
     return [b for b, doubts in zip(found, around) if all(stays[k] for k in doubts)]
 
 
+def article_of(containers: tuple[str, ...]) -> str:
+    """The outermost article or main element among the containers, if any."""
+    return next((c for c in containers if re.match(r"(article|main)(\.|$)", c.rpartition("/")[2])), "")
+
+
 def own_choice(page: list[Block]) -> str:
     """The innermost container path around all article text of a page."""
     other: dict[tuple[str, ...], int] = defaultdict(int)
     for b in page:
         if not b.prose and not b.linked and not RIGHTS.search(b.text):
-            other[b.containers] += len(b.text)
+            # In an article, text of any length belongs to it.
+            other[b.containers] += max(len(b.text), LONG_TEXT * bool(article_of(b.containers)))
     article = {b.containers for b in page if b.prose} | {c for c, n in other.items() if n >= LONG_TEXT}
     shared = os.path.commonprefix(list(article or {b.containers for b in page}))
     return shared[-1] if shared else ""
 
 
-def main_text(page: list[Block], path: str | None) -> str:
-    if not path or not any(path in b.containers for b in page) or any(b.prose and path not in b.containers for b in page):
-        path = own_choice(page)
+def chosen_path(page: list[Block], path: str | None, agreed: bool) -> str:
+    """The container to extract a page from, given its host's winning path and whether most pages agree on that."""
+    within = [b.containers for b in page if path in b.containers]
+    if not path or not within:
+        return own_choice(page)
+    stray = [b for b in page if b.prose and path not in b.containers]
+    article = article_of(within[0])
+    if not stray:
+        return path
+    if agreed and not (article and any(article in b.containers for b in stray)):
+        if sum(len(b.text) for b in stray) <= sum(len(b.text) for b in page if b.prose and path in b.containers):
+            return path
+    return own_choice(page)
+
+
+def main_text(page: list[Block], path: str | None, agreed: bool = False) -> str:
+    path = chosen_path(page, path, agreed)
     return " ".join(b.text for b in page if not path or path in b.containers)
 
 
@@ -175,7 +198,7 @@ def hosts(pages: DataFrame) -> DataFrame:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning container path of each host."""
+    """The winning container path of each host, and whether at least two thirds of its votes ``agreed``."""
     def vote(batches):
         for b in batches:
             paths = [own_choice(blocks(h)) if h else "" for h in b.column("html").to_pylist()]
@@ -183,7 +206,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     votes = hosts(pages).select("host", "html").mapInArrow(vote, "host string, path string").where("path != ''")
     return (votes.groupBy("host", "path").agg(F.count("*").alias("n"))
-            .groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path")))
+            .groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path"), (3 * F.max("n") >= 2 * F.sum("n")).alias("agreed")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -194,10 +217,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches):
         for b in batches:
-            texts = [main_text(blocks(h), p) if h else "" for h, p in
-                     zip(b.column("html").to_pylist(), b.column("path").to_pylist())]
+            texts = [main_text(blocks(h), p, bool(a)) if h else "" for h, p, a in
+                     zip(*(b.column(c).to_pylist() for c in ("html", "path", "agreed")))]
             yield pa.record_batch([b.column("page_id"), b.column("url"), pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return hosts(pages).join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return hosts(pages).join(winners, "host", "left").select("page_id", "url", "html", "path", "agreed").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")
