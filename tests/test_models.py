@@ -8,18 +8,56 @@ from wherewise import config as C
 from wherewise.operators import models as MO
 
 
-def test_greedy_folds_known_sizes():
-    sizes = [("a", 30), ("b", 25), ("c", 22), ("d", 20), ("e", 20), ("f", 20)]
-    folds = MO.greedy_folds(sizes, 5)
-    load = {}
-    for z, n in sizes:
-        load[folds[z]] = load.get(folds[z], 0) + n
-    assert [load[f] for f in range(1, 6)] == [30, 25, 22, 40, 20]
+def one_by_one(sizes, folds=5):
+    """Fold of each zone: largest first, ties by zone descending and null last, into the lightest fold."""
+    loads, out = [0] * folds, {}
+    named = sorted((z for z in sizes if z is not None), reverse=True)
+    for zone in sorted([*named, *[z for z in sizes if z is None]], key=lambda z: -sizes[z]):
+        fold = loads.index(min(loads))
+        loads[fold] += sizes[zone]
+        out[zone] = fold + 1
+    return out
+
+
+def folds_of(spark, sizes):
+    rows = [(i, z) for i, z in enumerate(z for z, n in sizes.items() for _ in range(n))]
+    got = MO.assign_folds(spark.createDataFrame(rows, "site_id long, zone string"), 5)
+    assert got.count() == len(rows)
+    return {r["zone"]: r["fold"] for r in got.select("zone", "fold").distinct().collect()}
+
+
+def test_folds_of_known_sizes(spark):
+    sizes = {"a": 30, "b": 25, "c": 22, "d": 20, "e": 20, "f": 20}
+    folds = folds_of(spark, sizes)
+    assert [sum(n for z, n in sizes.items() if folds[z] == f) for f in range(1, 6)] == [30, 25, 22, 40, 20]
 
 
-def test_greedy_folds_needs_enough_zones():
+def test_folds_need_enough_zones(spark):
     with pytest.raises(ValueError):
-        MO.greedy_folds([("a", 3), ("b", 2)], 5)
+        folds_of(spark, {"a": 3, "b": 2})
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_folds_equal_placing_zones_one_by_one(spark, seed):
+    rng = np.random.default_rng(seed)
+    sizes = {f"z{i}": int(n) for i, n in enumerate(rng.choice([1, 1, 1, 2, 3, 5, 40, 90], 120))} | {None: 2, "big": 300 * seed + 1}
+    assert folds_of(spark, sizes) == one_by_one(sizes)
+
+
+def test_turns_of_equal_zones_for_many_sizes():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        loads, plain, sizes = [0] * 5, [0] * 5, sorted(set(rng.integers(1, 60, 6).tolist()), reverse=True)
+        for size in sizes:
+            count = int(rng.integers(1, 40))
+            turns = MO.equal_zones(loads, size, count)
+            assert len(turns) <= 5
+            for k in range(count):
+                first, folds = [t for t in turns if t[0] <= k][-1]
+                fold = plain.index(min(plain))
+                assert folds[(k - first) % len(folds)] == fold + 1
+                plain[fold] += size
+            assert loads == plain
 
 
 def _frame(spark, n=60, seed=3):
@@ -94,16 +132,3 @@ def test_cv_summary_and_selection_known_values(spark):
                                                        "r2 double, test_zones array<string>, n_test long")).first()
     assert sel["best_model"] == "RandomForest" and sel["beats_baseline"] is False
     assert sel["cv_mae"] == 18.82 and sel["baseline_mae"] == 17.47
-
-
-def test_streamed_fold_assignment_matches_greedy(spark, scratch_dir):
-    rows = [(i, f"z{i % 23}") for i in range(500)] + [(1000 + i, None) for i in range(9)]
-    df = spark.createDataFrame(rows, "site_id long, zone string")
-    sizes = {}
-    for _i, z in rows:
-        sizes[z] = sizes.get(z, 0) + 1
-    want = MO.greedy_folds(list(sizes.items()), 5)
-    got = MO.assign_folds(df, 5, staging=f"{scratch_dir}/zones", chunk=4)
-    by_zone = {r["zone"]: r["fold"] for r in got.select("zone", "fold").distinct().collect()}
-    assert by_zone == want
-    assert got.count() == len(rows)

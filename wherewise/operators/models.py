@@ -1,7 +1,7 @@
 """Viability models: zone-grouped folds, candidate fits, validation, selection.
 
 * Folds never split a zone: zones go, largest first, to the lightest fold.
-  The greedy pass runs over the zone-size table (one row per zone).
+  The driver places all zones of one size at once.
 * MeanBaseline and Ridge are solved exactly from one aggregate: per fold,
   the sums of x, x x^T, y and x y over the rows of that fold. Any training
   set (all folds but one, or all rows) is a difference of those sums, so
@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import math
 from dataclasses import dataclass, field
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.rounding import round_half_even
 from . import trees as TR
+from .market import rank_within
 
 FEATURES = C.MODEL_FEATURES
 
@@ -41,71 +41,47 @@ def training_frame(features: DataFrame, types=C.BUSINESS_TYPES, rows_per_partiti
 
 
 # folds
-def greedy_folds(sizes: list[tuple[str | None, int]], folds: int = 5) -> dict[str | None, int]:
-    """Largest zone first (ties by zone descending), each into the lightest fold (ties: lower)."""
-    if len(sizes) < folds:
-        raise ValueError(f"{len(sizes)} zones cannot fill {folds} folds without splitting a zone")
-    order = sorted(sizes, key=lambda zc: (-zc[1], _desc_key(zc[0])))
-    heap = [(0, f) for f in range(1, folds + 1)]
-    out = {}
-    for zone, n in order:
-        load, f = heapq.heappop(heap)
-        out[zone] = f
-        heapq.heappush(heap, (load + n, f))
-    return out
-
-
-class _Desc:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
+def equal_zones(loads: list[int], size: int, count: int) -> list[tuple[int, list[int]]]:
+    """Where ``count`` zones of one size go: from which zone on, and the folds that take turns. Adds to ``loads``.
 
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _desc_key(zone):
-    # Null zones sort as the smallest text, so last under a descending order.
-    return (0, _Desc(zone)) if zone is not None else (1, _Desc(""))
-
-
-def assign_folds(frame: DataFrame, folds: int = 5, staging: str | None = None, chunk: int = 200_000) -> DataFrame:
+    The lightest folds take turns until they have caught up with the next one,
+    so there is at most one entry for each fold.
+    """
+    turns, placed = [], 0
+    while placed < count:
+        low = min(loads)
+        active = sorted((f for f in range(len(loads)) if loads[f] < low + size), key=lambda f: (loads[f], f))
+        others = [load for f, load in enumerate(loads) if f not in active]
+        n = min(count - placed, len(active) * ((min(others) - low) // size)) if others else count - placed
+        turns.append((placed, [f + 1 for f in active]))
+        for k, f in enumerate(active):
+            loads[f] += size * ((n - k + len(active) - 1) // len(active))
+        placed += n
+    return turns
+
+
+def assign_folds(frame: DataFrame, folds: int = 5) -> DataFrame:
     """(site_id, zone, fold) with whole zones per fold.
 
-    The greedy pass walks the zone sizes in order, largest first, one
-    partition at a time (``toLocalIterator``), keeping only the fold loads;
-    assignments are written out in chunks of ``chunk`` zones under
-    ``staging`` when there are more zones than one chunk, so the driver never
-    holds the whole zone table.
+    Zones go one by one, largest first (ties by zone descending, null last), each
+    into the lightest fold (ties: the lower one). The driver goes through the distinct zone sizes only. Zones of one size are
+    numbered in Spark and take the folds of their size in turn.
     """
     spark = frame.sparkSession
-    sizes = (frame.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.desc("n"), F.col("zone").desc_nulls_last()))
-    zones = sizes.count()
+    sizes = frame.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
+    counts = sizes.groupBy("n").agg(F.count(F.lit(1)).alias("zones")).orderBy(F.desc("n")).collect()
+    zones, loads, turns = sum(r["zones"] for r in counts), [0] * folds, []
     if zones < folds:
         raise ValueError(f"{zones} zones cannot fill {folds} folds without splitting a zone")
-    heap = [(0, f) for f in range(1, folds + 1)]
-    schema = "zone string, fold int"
-    buf, parts = [], 0
-    for r in sizes.toLocalIterator():
-        load, f = heapq.heappop(heap)
-        buf.append((r["zone"], f))
-        heapq.heappush(heap, (load + int(r["n"]), f))
-        if len(buf) >= chunk and staging is not None:
-            spark.createDataFrame(buf, schema).write.mode("overwrite" if parts == 0 else "append").parquet(staging)
-            buf, parts = [], parts + 1
-    if parts:
-        if buf:
-            spark.createDataFrame(buf, schema).write.mode("append").parquet(staging)
-        table = spark.read.parquet(staging)
-    else:
-        table = spark.createDataFrame(buf, schema)
-    return frame.select("site_id", "zone").join(table, frame.zone.eqNullSafe(table.zone)).select(
-        "site_id", frame.zone, "fold")
+    for r in counts:
+        found = equal_zones(loads, r["n"], r["zones"])
+        ends = [first for first, _ in found[1:]] + [r["zones"]]
+        turns += [(r["n"], first, end, active) for (first, active), end in zip(found, ends)]
+    table = spark.createDataFrame(turns, "n long, first int, end int, folds array<int>")
+    numbered = rank_within(sizes, ["n"], [F.col("zone").desc_nulls_last()], "place").withColumn("place", F.col("place") - 1)
+    placed = numbered.join(F.broadcast(table), "n").where("place >= first and place < end").select(
+        F.col("zone").alias("_zone"), F.expr("folds[pmod(place - first, size(folds))]").alias("fold"))
+    return frame.select("site_id", "zone").join(placed, F.col("zone").eqNullSafe(F.col("_zone"))).select("site_id", "zone", "fold")
 
 
 # exact linear fits from fold sums
