@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -61,6 +62,15 @@ def test_batched_viterbi_equals_all_paths(crf):
         assert tuple(labels) == best
 
 
+def test_long_text_of_many_spans(crf):
+    text = "call 555-0100 or mail a@b.example and 10.0.0.1, id 123-45-6789\n" * 4000
+    began = time.process_time()
+    base = pii.pattern_spans(text)
+    more = pii.crf_spans(crf, [text], [base])[0]
+    assert len(base) == 8000 and more and time.process_time() - began < 20
+    assert all(not (a < z and y < b) for a, _, b in more[:50] for y, _, z in base)
+
+
 def test_rows(documents):
     rows = [(1, "mail é.a@b.example.org"), (2, None), (2, ""), (None, "x" * 200_000 + "@" + "1" * 200_000), (4, "1.2.3.4 " * 3)]
     got = {r.doc_id: r for r in pii.find_personal_data(documents(rows)).collect()}

@@ -57,9 +57,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return html_text.main_texts(table(spark, source_dir, "pages"))
 
 
-def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Credentials in documents, each distinct text scanned once."""
-    return secret_ledger.find_secrets(table(spark, source_dir, "documents"))
+def secrets(spark: SparkSession, source_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Credentials in documents, each distinct text scanned once; with a ledger, once over all runs."""
+    return secret_ledger.find_secrets(table(spark, source_dir, "documents"), ledger_path)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

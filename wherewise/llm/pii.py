@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +207,9 @@ def crf_spans(crf: Crf, texts: list[str], taken: list[list[tuple[int, int, int]]
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     if not lines:
         return found
+    # Starts of the taken spans, and how far those up to each one reach.
+    starts = [[a for a, _, _ in sorted(spans)] for spans in taken]
+    reach = [list(accumulate((b for _, _, b in sorted(spans)), max)) for spans in taken]
     for (k, words), labels in zip(places, crf.decode(lines)):
         t = 0
         while t < len(labels):
@@ -215,7 +220,8 @@ def crf_spans(crf: Crf, texts: list[str], taken: list[list[tuple[int, int, int]]
                 text = texts[k][words[t].start():words[end - 1].end()]
                 a = words[t].start() + len(text) - len(text.lstrip(",.;:!?\"'"))
                 b = a + len(text.strip(",.;:!?\"'"))
-                if not any(a < z and y < b for y, _, z in taken[k]):
+                before = bisect_left(starts[k], b)
+                if not before or reach[k][before - 1] <= a:
                     found[k].append((a, KINDS.index(LABELS[labels[t]]), b))
             t = end
     return found

@@ -8,7 +8,9 @@ repository's history. Raising a rule's version has its blobs scanned again.
 
 Scanning happens where the texts are: a task skips what the ledger has and what
 it has scanned before, so texts never shuffle. Positions count code points,
-ends are exclusive. Null counts as an empty text.
+ends are exclusive. Null counts as an empty text, repeated rows each get their
+findings, and an empty table gives an empty result. Runs that overlap may add the
+same ledger rows; such repeats count once.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{16,}"),
     Rule("pem", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key",)),
     Rule("jwt", 1, r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", 0, 1, ("eyj",)),
-    Rule("url", 1, r"(?<=://)[A-Za-z0-9._-]{1,64}:[^\s:/@]{1,128}@", 0, 1, ("://",)),
+    Rule("url", 2, r"(?<=://)[A-Za-z0-9._-]++:[^\s:/@]++@", 0, 1, ("://",)),
 )
 
 
@@ -128,7 +130,7 @@ def findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES
                                   ["blob", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
     some = ledger.where(F.col("rule").isin(*kinds) & (F.size("spans") > 0)).groupBy("blob").agg(
-        F.collect_list(F.struct("rule", "spans")).alias("found"))
+        F.collect_set(F.struct("rule", "spans")).alias("found"))
     by_blob = some.mapInArrow(summed, "blob binary, n_assign long, n_access long, n_hex long, "
                                       "base_sha256 string, spans string")
     return blobs(docs).select("doc_id", "blob").join(by_blob, "blob", "left").select(
