@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from .key_filter import KeyFilter
-from .storage import packed_rows, saved, unpacked_rows
+from .storage import packed_rows, releasing_memory, saved, unpacked_rows
 from .words import text_bytes
 
 LOWEST = -(1 << 63)
@@ -90,7 +90,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([keys, pa.array(repeats.test(keys).astype(bool)), row],
                                   ["digest", "repeated", "row"])
 
-    tested = rows.mapInArrow(test, StructType().add("digest", BinaryType()).add("repeated", BooleanType())
+    tested = rows.mapInArrow(releasing_memory(test), StructType().add("digest", BinaryType()).add("repeated", BooleanType())
                              .add("row", rows.schema["row"].dataType))
     doc_id = F.col(f"row.c{docs.columns.index('doc_id')}").cast("long")
     last = F.max_by("row", F.coalesce(doc_id, F.lit(LOWEST))).alias("row")

@@ -36,7 +36,7 @@ from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from .exact_dedup import one_per_group
 from .key_filter import KeyFilter
-from .storage import packed_rows, saved, unpacked_rows
+from .storage import packed_rows, releasing_memory, saved, unpacked_rows
 from .words import Words, hashed_words, mixed, plain_texts, windows
 
 SHINGLE = 5
@@ -86,7 +86,7 @@ class WordWeights:
 
     def __init__(self, docs: DataFrame):
         total = docs.count()
-        counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count_documents, "word long, n long")
+        counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(releasing_memory(count_documents), "word long, n long")
                   .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") * RARE >= total)).toArrow()
         words, n = counts["word"].to_numpy().astype(np.uint64), counts["n"].to_numpy().astype(np.float64)
         order = np.argsort(words)
@@ -188,7 +188,7 @@ def bucket_keys(docs: DataFrame, weights) -> DataFrame:
                                       ["doc_id", "node", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(keys, "doc_id long, node binary, bands array<long>")
+    return texts.mapInArrow(releasing_memory(keys), "doc_id long, node binary, bands array<long>")
 
 
 def shingles_of(docs: DataFrame, nodes: DataFrame, weights) -> DataFrame:
@@ -215,7 +215,7 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, weights) -> DataFrame:
                                               ["node", "hashes", "weights", "total"])
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        find, "node binary, hashes binary, weights binary, total double").dropDuplicates(["node"])
+        releasing_memory(find), "node binary, hashes binary, weights binary, total double").dropDuplicates(["node"])
 
 
 def short_hashes(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,7 +245,7 @@ def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     hubs = shingles.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"),
                            F.col("weights").alias("hub_weights"))
     return (pairs.join(shingles.drop("total"), "node").join(hubs, "hub")
-            .mapInArrow(compare, "node binary, hub binary, linked boolean"))
+            .mapInArrow(releasing_memory(compare), "node binary, hub binary, linked boolean"))
 
 
 def shared(members: DataFrame) -> DataFrame:
@@ -301,7 +301,7 @@ def rare_buckets(shingles: DataFrame) -> DataFrame:
             yield pa.record_batch([b.column("node").take(text), b.column("total").take(text), pa.array(bucket), pa.array(before)],
                                   ["node", "total", "bucket", "before"])
 
-    return shared(shingles.mapInArrow(keys, "node binary, total double, bucket long, before double"))
+    return shared(shingles.mapInArrow(releasing_memory(keys), "node binary, total double, bucket long, before double"))
 
 
 def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -420,7 +420,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
             nodes = pa.array([d for w in hashed_words(texts) for d in word_digests(w, texts)], pa.binary())
             yield pa.record_batch([nodes, pa.array(repeated.test(nodes)), b.column("row")], ["node", "repeated", "row"])
 
-    tested = rows.mapInArrow(test, StructType().add("node", BinaryType()).add("repeated", BooleanType())
+    tested = rows.mapInArrow(releasing_memory(test), StructType().add("node", BinaryType()).add("repeated", BooleanType())
                              .add("row", rows.schema["row"].dataType))
     # Rows outside all classes stay where they are. Of the others each text sends
     # its first row, and the row that its class names stays.

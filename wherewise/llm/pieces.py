@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import releasing_memory
 from .words import text_bytes
 
 SPACE = "▁"
@@ -209,4 +210,4 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 1, dropout: f
                                       ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text")).mapInArrow(encoded, TOKENS)
+                       F.col("text").cast("string").alias("text")).mapInArrow(releasing_memory(encoded), TOKENS)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,20 @@ def remove_stage(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def releasing_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The task function work, after which the Python worker hands freed memory back to the system.
+
+    Workers live on between tasks, and what they once needed would otherwise add up over the stages of a job.
+    """
+    def run(batches):
+        yield from work(batches)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def packed_rows(table: DataFrame) -> DataFrame:
     """Each row as one struct ``row`` with fields c0, c1, ..., so that no added column can clash."""
     return table.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(table.columns)]).alias("row"))

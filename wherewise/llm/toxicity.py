@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import packed_rows, unpacked_rows
+from .storage import packed_rows, releasing_memory, unpacked_rows
 
 SAMPLE = 4000
 DICTIONARY_BYTES = 8192
@@ -196,7 +196,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                   ["doc_id", "score", "predicted"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        scored, "doc_id long, score double, predicted int")
+        releasing_memory(scored), "doc_id long, score double, predicted int")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -210,4 +210,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             texts = pc.struct_field(b.column("row"), text).to_pylist()
             yield b.filter(pa.array([shared.value.score(evidence(t)) < TOXIC_SCORE for t in texts], pa.bool_()))
 
-    return unpacked_rows(rows.mapInArrow(clean, rows.schema), docs.columns)
+    return unpacked_rows(rows.mapInArrow(releasing_memory(clean), rows.schema), docs.columns)
