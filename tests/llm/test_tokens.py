@@ -34,6 +34,16 @@ def test_pieces_decode_to_the_text(documents, model_file):
     assert all(raw[i] == (t or "") for i, t in enumerate(ODD) if i != 3)
 
 
+def test_a_table_of_tokens_becomes_texts_again(spark, documents, model_file, scratch_dir):
+    rows = list(enumerate(ODD)) + [(None, "no id"), (3, "again"), (3, "again")]
+    pieces.encode_documents(documents(rows), model_file, dropout=0.3).write.parquet(f"{scratch_dir}/tokens")
+    tokens = spark.read.parquet(f"{scratch_dir}/tokens").select("doc_id", "token_ids").unionByName(
+        spark.createDataFrame([(99, None)], "doc_id long, token_ids array<int>"))
+    got = pieces.decode_documents(tokens, model_file).collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(i), t or "") for i, t in [*rows, (99, None)])
+    assert pieces.decode_documents(tokens.limit(0), model_file).collect() == []
+
+
 def test_seed_varies_and_repeats(model_file):
     model, text = pieces.Pieces.load(model_file), "several common words for a reasonably long sentence " * 5
     first, again, other, none = (model.encoder(s, d)(text) for s, d in ((1, .2), (1, .2), (2, .2), (1, 0)))

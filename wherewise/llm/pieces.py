@@ -10,7 +10,7 @@ while another seed gives other ones. Instead of a draw per candidate, the number
 of candidates until the next skipped one is drawn. A task remembers how a word is
 cut for given skips, which leaves every choice as free as without memory.
 
-Decoding restores every text exactly: characters outside the vocabulary, and
+Decoding restores every text exactly from a table of tokens: characters outside the vocabulary, and
 the character that marks spaces in pieces, are written as byte pieces. Null and
 empty texts have no tokens. Strings of control pieces are ordinary text.
 """
@@ -211,3 +211,23 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 1, dropout: f
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text")).mapInArrow(releasing_memory(encoded), TOKENS)
+
+
+def decode_documents(tokens: DataFrame, model_file: str) -> DataFrame:
+    """The ``text`` of every row of ``doc_id`` and ``token_ids``; rows without tokens have an empty text."""
+    shared = tokens.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
+
+    def decoded(batches):
+        decode = shared.value.decoder()
+        for whole in batches:
+            for first in range(0, whole.num_rows, 256):
+                b = whole.slice(first, 256)
+                rows = b.column("token_ids")
+                counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                data, lengths = decode(rows.flatten().to_numpy(zero_copy_only=False), counts)
+                ends = np.cumsum(lengths)
+                texts = [data[e - n:e].tobytes().decode() for e, n in zip(ends, lengths)]
+                yield pa.record_batch([b.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return tokens.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("token_ids").cast("array<int>").alias("token_ids")
+                         ).mapInArrow(decoded, "doc_id long, text string")
