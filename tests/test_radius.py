@@ -73,3 +73,10 @@ def test_counts_do_not_change_under_repartition(spark):
     a = infrastructure_counts(ch.sites(), ch.live_elements())
     b = infrastructure_counts(ch.sites().repartition(7), ch.live_elements().repartition(11, "element_id"))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_sites_are_not_broadcast_with_their_cells(spark):
+    sites = spark.createDataFrame([(1, 19.0, 72.8)], "site_id long, lat double, lng double")
+    points = spark.createDataFrame([(1, 19.0, 72.8, 500)], "pid long, lat double, lng double, radius_m int")
+    plan = pairs_within(sites, points, [500], ["pid"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [radius_m" in plan
