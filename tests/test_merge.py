@@ -67,3 +67,10 @@ def test_null_profile_counts(spark):
     assert prof["offices"]["nulls_joined"] == 5 and prof["offices"]["nulls_filled"] == 0
     assert prof["malls"]["nulls_filled"] == 0
     assert prof["railway_stations"]["sites_joined"] == 14 and prof["railway_stations"]["sites_kept"] == 13
+
+
+def test_origins_are_found_without_broadcasts(spark):
+    kept = spark.createDataFrame([(1, "a", "z", 5.0), (2, "b", "z", None), (3, "c", None, None)], "site_id long, name string, zone string, malls double")
+    found = M.value_origins(kept, kept.fillna(5.0, ["malls"]), ["malls"])
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["site_id"]: r["origin"] for r in found.collect()} == {1: "file", 2: "zone", 3: "global"}

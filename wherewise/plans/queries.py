@@ -150,7 +150,7 @@ def merge_text_files(spark: SparkSession, source_dir: str, target_dir: str) -> D
         ("site_rates", SCHEMAS["site_rates"])))
     rate = F.when(F.col("reckoner_rate") != 0, F.col("reckoner_rate"))
     rent = round_half_even(F.col("reckoner_rate") * F.lit(C.RENT_FACTOR), 1)
-    rents = (sites.select("site_id", "name").join(rates, "name").withColumn("reckoner_rate", rate).withColumn("est_rent_sqft", rent)
+    rents = (sites.select("site_id", "name").join(rates.hint("merge"), "name").withColumn("reckoner_rate", rate).withColumn("est_rent_sqft", rent)
              .withColumn("rent_tier", F.when(F.col("est_rent_sqft").isNotNull(), rent_tier(F.col("est_rent_sqft")))))
     M.mark_sparse(M.join_sources(sites, infrastructure, supply, rents)).write.mode("overwrite").parquet(f"{target_dir}/joined")
     joined = spark.read.parquet(f"{target_dir}/joined")
