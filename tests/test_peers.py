@@ -92,3 +92,10 @@ def test_approximate_peers_meet_error_bound(spark):
     full = approx.groupBy("site_id").count().where("count = 8").count()
     assert full >= 0.99 * feats.count()
     assert approx.where(F.col("site_id") == F.col("peer_id")).count() == 0
+
+
+def test_peer_counts_are_not_broadcast(spark):
+    sites = spark.createDataFrame([(1, 2.0), (2, 4.0)], "site_id long, cafe_count double")
+    means = P.peer_means(sites, spark.createDataFrame([(1, 2), (2, 1)], "site_id long, peer_id long"), ["cafe"])
+    assert "BroadcastExchange" not in means._jdf.queryExecution().executedPlan().toString()
+    assert {r["site_id"]: (r["count"], r["peer_mean"]) for r in means.collect()} == {1: (2.0, 4.0), 2: (4.0, 2.0)}
