@@ -132,3 +132,9 @@ def test_cv_summary_and_selection_known_values(spark):
                                                        "r2 double, test_zones array<string>, n_test long")).first()
     assert sel["best_model"] == "RandomForest" and sel["beats_baseline"] is False
     assert sel["cv_mae"] == 18.82 and sel["baseline_mae"] == 17.47
+
+
+def test_baseline_merges_sites_with_their_folds(spark):
+    frame = _frame(spark)[0]
+    rows = MO.mean_baseline_rows(frame.drop("fold"), frame.select("site_id", (F.col("site_id") % 5 + 1).alias("fold")))
+    assert "SortMergeJoin [site_id" in rows._jdf.queryExecution().executedPlan().toString()

@@ -264,7 +264,7 @@ def select_models(metrics: DataFrame) -> DataFrame:
 
 def mean_baseline_rows(frame: DataFrame, folds: DataFrame, types=C.BUSINESS_TYPES) -> DataFrame:
     """Per type and fold: training-mean prediction, MAE, R^2 and test size (one aggregate)."""
-    df = frame.join(folds.select("site_id", "fold"), "site_id")
+    df = frame.join(folds.select("site_id", "fold").hint("merge"), "site_id")
     entries = [F.struct(F.lit(bt).alias("business_type"), F.col(f"y_{bt}").alias("y")) for bt in types]
     long = df.select("fold", F.explode(F.array(*entries)).alias("e")).select("fold", "e.business_type", "e.y")
     per = long.groupBy("business_type", "fold").agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("c"))

@@ -37,7 +37,7 @@ def folds(ch: Chain) -> DataFrame:
 
 
 def _folded(ch: Chain) -> DataFrame:
-    return ch.store.step(_m("frame"), lambda: _frame(ch).join(folds(ch).select("site_id", "fold"), "site_id"))
+    return ch.store.step(_m("frame"), lambda: _frame(ch).join(folds(ch).select("site_id", "fold").hint("merge"), "site_id"))
 
 
 def fitted_trees(ch: Chain, model: str, all_rows: bool) -> DataFrame:
