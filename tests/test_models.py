@@ -138,3 +138,8 @@ def test_baseline_merges_sites_with_their_folds(spark):
     frame = _frame(spark)[0]
     rows = MO.mean_baseline_rows(frame.drop("fold"), frame.select("site_id", (F.col("site_id") % 5 + 1).alias("fold")))
     assert "SortMergeJoin [site_id" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_folds_do_not_broadcast_the_sites(spark):
+    frame = spark.range(50).select(F.col("id").alias("site_id"), (F.col("id") % 10).cast("string").alias("zone"))
+    assert "SortMergeJoin [coalesce(zone" in MO.assign_folds(frame)._jdf.queryExecution().executedPlan().toString()

@@ -81,7 +81,7 @@ def assign_folds(frame: DataFrame, folds: int = 5) -> DataFrame:
     numbered = rank_within(sizes, ["n"], [F.col("zone").desc_nulls_last()], "place").withColumn("place", F.col("place") - 1)
     placed = numbered.join(F.broadcast(table), "n").where("place >= first and place < end").select(
         F.col("zone").alias("_zone"), F.expr("folds[pmod(place - first, size(folds))]").alias("fold"))
-    return frame.select("site_id", "zone").join(placed, F.col("zone").eqNullSafe(F.col("_zone"))).select("site_id", "zone", "fold")
+    return frame.select("site_id", "zone").join(placed.hint("merge"), F.col("zone").eqNullSafe(F.col("_zone"))).select("site_id", "zone", "fold")
 
 
 # exact linear fits from fold sums
