@@ -61,3 +61,11 @@ def test_supply_sources_compared_by_hand(spark):
             assert r["correlation"] is None
         assert r["changed_tags"] == sum(tags[0][k] != tags[1][k] for k in tags[0] if k[1] == t)
     assert not any(math.isnan(r["mean_difference"]) for r in rows.values())
+
+
+def test_scenarios_do_not_broadcast_the_sites(spark):
+    wanted = spark.createDataFrame([(1, 1, "malls", 3.0), (2, 9, "malls", 1.0)], "scenario_id long, site_id long, feature string, value double")
+    sites = spark.createDataFrame([(1, 2.0)], "site_id long, malls double")
+    for known in (SJ.valid_scenarios(wanted, sites), SJ.overrides(wanted, sites)):
+        assert "BroadcastExchange" not in known._jdf.queryExecution().executedPlan().toString()
+        assert [r["scenario_id"] for r in known.collect()] == [1]
