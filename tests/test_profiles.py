@@ -117,3 +117,10 @@ def test_approximate_quartiles_and_tags_keep_their_bounds(spark):
                 assert first - 1 - 0.005 * len(values) <= p * (len(values) - 1) <= last + 1 + 0.005 * len(values)
             wrong = sum(about[x["site_id"], r["business_type"]] != x["market_tag"] for x in rows)
             assert wrong <= max(1, 0.02 * len(rows))
+
+
+def test_summary_merges_sites_with_their_profiles(spark):
+    sites = spark.createDataFrame([(1, *range(6)), (2, *range(6))], "site_id long, " + ", ".join(f"{c} long" for c in C.CLUSTER_FEATURES))
+    found = P.cluster_summary(sites, spark.createDataFrame([(1, 0, "a"), (2, 0, "a")], "site_id long, cluster_id int, cluster_label string"))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["level"], r["group"], r["sites"]) for r in found.collect()} == {("cluster", "0", 2), ("label", "a", 2)}
