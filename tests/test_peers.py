@@ -99,3 +99,8 @@ def test_peer_counts_are_not_broadcast(spark):
     means = P.peer_means(sites, spark.createDataFrame([(1, 2), (2, 1)], "site_id long, peer_id long"), ["cafe"])
     assert "BroadcastExchange" not in means._jdf.queryExecution().executedPlan().toString()
     assert {r["site_id"]: (r["count"], r["peer_mean"]) for r in means.collect()} == {1: (2.0, 4.0), 2: (4.0, 2.0)}
+
+
+def test_zones_of_peers_are_not_broadcast(spark):
+    sites = _features(spark, 40)[0]
+    assert "SortMergeJoin [peer_id" in P.knn_peers(sites)._jdf.queryExecution().executedPlan().toString()
