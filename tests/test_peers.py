@@ -104,3 +104,9 @@ def test_peer_counts_are_not_broadcast(spark):
 def test_zones_of_peers_are_not_broadcast(spark):
     sites = _features(spark, 40)[0]
     assert "SortMergeJoin [peer_id" in P.knn_peers(sites)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_peer_facts_are_not_broadcast(spark):
+    from conftest import data_dir
+    from wherewise.plans.market_jobs import peer_profile
+    assert "SortMergeJoin [peer_id" in peer_profile(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
