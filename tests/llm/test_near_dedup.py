@@ -189,3 +189,9 @@ def test_word_weights_do_not_depend_on_partitions(documents, monkeypatch):
 def test_empty_table(documents):
     assert near_dedup.mark_near_duplicates(documents([])).count() == 0
     assert near_dedup.drop_near_duplicates(documents([])).count() == 0
+
+
+def test_few_rows_are_read_in_few_partitions(spark):
+    table = near_dedup.gathered(spark.range(5000).repartition(40))
+    assert table.rdd.getNumPartitions() == 2
+    assert sorted(r.id for r in table.collect()) == list(range(5000))

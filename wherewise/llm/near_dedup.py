@@ -55,6 +55,17 @@ LOCAL_LINKS = 1 << 19
 # times the distinct words of a mean document.
 RARE = 1 << 12
 HIGHEST = (1 << 63) - 1
+# Tables that passes over buckets read again have about this many rows in a partition.
+ROWS_PER_TASK = 1 << 12
+
+
+def gathered(table: DataFrame) -> DataFrame:
+    """The table saved, and read in no more partitions than its rows need.
+
+    Each task that reads it writes files for the next shuffle, however few rows it has.
+    """
+    table = saved(table)
+    return table.coalesce(max(1, -(-table.count() // ROWS_PER_TASK)))
 
 
 def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,34 +326,34 @@ def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
     """The classes of linked texts, as ``node`` and ``root``."""
     banded = keyed.where("size(bands) > 0").groupBy("node").agg(F.first("bands").alias("bands"))
-    left = saved(shared(banded.select("node", F.explode("bands").alias("bucket"))))
-    shingles = saved(shingles_of(docs, saved(left.select("node").distinct()), weights))
+    left = gathered(shared(banded.select("node", F.explode("bands").alias("bucket"))))
+    shingles = gathered(shingles_of(docs, gathered(left.select("node").distinct()), weights))
     hubs = left.groupBy("bucket").agg(F.min("node").alias("hub"))
-    tried = saved(compared(left.join(hubs, "bucket").where("node != hub").groupBy("node").agg(F.min("hub").alias("hub")),
+    tried = gathered(compared(left.join(hubs, "bucket").where("node != hub").groupBy("node").agg(F.min("hub").alias("hub")),
                            shingles))
     roots = classes(tried.where("linked").select("node", "hub"))
-    left = saved(unsettled(left.join(shingles.select("node", "total", F.lit(0.0).alias("before")), "node"), roots))
+    left = gathered(unsettled(left.join(shingles.select("node", "total", F.lit(0.0).alias("before")), "node"), roots))
     crowded = left.where(F.col("n") > CROWDED)
     if not crowded.isEmpty():
-        rare = rare_buckets(saved(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
+        rare = rare_buckets(gathered(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
         rest = left.where(F.col("n") <= CROWDED).select("bucket", "node", "total", "before")
-        left = saved(unsettled(rest.unionByName(rare), roots))
+        left = gathered(unsettled(rest.unionByName(rare), roots))
     count = HUBS
     while not left.isEmpty():
         # The least text of each slot is a hub. Once compared with all texts of other classes it leaves the bucket.
-        hubs = saved(left.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(count)).alias("slot")).agg(
+        hubs = gathered(left.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(count)).alias("slot")).agg(
             F.min(F.struct("node", "root", "total", "before")).alias("hub")).select(
                 "bucket", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("root", "total", "before")], F.col("hub.node").alias("hub")))
         most = F.least(F.col("total") - F.col("before"), F.col("hub_total") - F.col("hub_before"))
         close = most >= (SIMILARITY / (1 + SIMILARITY) - 1e-4) * (F.col("total") + F.col("hub_total"))
         pairs = left.join(hubs, "bucket").where(close & (F.col("root") != F.col("hub_root"))).select(
             F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
-        result = saved(compared(pairs.join(tried, ["node", "hub"], "left_anti"), shingles))
+        result = gathered(compared(pairs.join(tried, ["node", "hub"], "left_anti"), shingles))
         tried = tried.unionByName(result)
         roots = classes(roots.select("node", F.col("root").alias("hub")).unionByName(
             result.where("linked").select("node", "hub")))
         rest = left.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        left, count = saved(unsettled(rest, roots)), min(count * HUBS, 1 << 30)
+        left, count = gathered(unsettled(rest, roots)), min(count * HUBS, 1 << 30)
     return roots
 
 
@@ -371,7 +382,7 @@ def classes(edges: DataFrame) -> DataFrame:
     larger neighbours, then its smaller ones, are tied to its least neighbour.
     """
     if edges.count() <= LOCAL_LINKS:
-        return saved(edges.sparkSession.createDataFrame(local_classes(edges.toArrow()), "node binary, root binary"))
+        return gathered(edges.sparkSession.createDataFrame(local_classes(edges.toArrow()), "node binary, root binary"))
 
     def least(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
