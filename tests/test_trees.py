@@ -117,6 +117,36 @@ def test_trees_grown_from_the_whole_table(spark, fitted, scratch_dir):
             assert np.all(b.nodes["cover"][b.roots] == (160 if fold else 200)) or model == "RandomForest"
 
 
+@pytest.mark.parametrize("model", ["RandomForest", "GradientBoosting"])
+def test_trees_grown_from_small_blocks(spark, fitted, scratch_dir, monkeypatch, model):
+    """Blocks of few rows, nodes handed to tasks at 40 rows, and several saves give the same kinds of models."""
+    monkeypatch.setattr(TR, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(TR, "TREES_AT_ONCE", 9)
+    monkeypatch.setattr(TR, "ROUNDS_SAVED", 4)
+    x, y, _, _ = fitted
+    x = np.round(x / 2)
+    frame = spark.createDataFrame([(i, *map(float, r), float(t), i % 5 + 1) for i, (r, t) in enumerate(zip(x, y))],
+                                  "site_id long, a double, b double, c double, d double, y_cafe double, fold int")
+    columns, folds = ["a", "b", "c", "d"], [2, TR.ALL_ROWS]
+    settings = C.ModelSettings(rf_trees=12, rf_depth=5, gbt_rounds=10, gbt_depth=3)
+    local = TR.fit_all(spark, TR.TrainingTable.read(frame, columns, ["cafe"]), model, folds, settings).collect()
+    large = TR.fit_large(frame, columns, ["cafe"], model, folds, settings, f"{scratch_dir}/{model}", 40).collect()
+    assert sorted((r["fold"], r["tree"]) for r in large) == sorted((r["fold"], r["tree"]) for r in local)
+    for fold in folds:
+        a, b = (TR.Ensemble.of([TR.compact(r) for r in rows if r["fold"] == fold]) for rows in (local, large))
+        n, inner = b.nodes, b.nodes["feature"] >= 0
+        assert np.allclose(n["cover"][inner], n["cover"][n["left"][inner]] + n["cover"][n["right"][inner]])
+        assert min(n["cover"]) >= 3
+        if model == "GradientBoosting":
+            assert np.allclose(a.predict(x), b.predict(x)) and np.allclose(a.importances(4), b.importances(4))
+        else:
+            error = [np.abs(m.predict(x) - y).mean() for m in (a, b)]
+            assert abs(error[0] - error[1]) < 0.25 * error[0]
+    monkeypatch.setattr(TR, "grow_together", None)  # saved trees are not grown again
+    again = TR.fit_large(frame, columns, ["cafe"], model, folds, settings, f"{scratch_dir}/{model}", 40)
+    assert sorted(again.collect()) == sorted(large)
+
+
 def test_one_type_at_full_settings(fitted):
     _, _, table, _ = fitted
     settings = C.ModelSettings()

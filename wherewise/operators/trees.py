@@ -3,9 +3,9 @@
 Every model is fitted on all sites of its folds. Up to ``LOCAL_ROWS`` sites, a
 task fits one boosted model, or a share of one forest's trees, for one business
 type and one validation fold, and all tasks read the same training table from a
-broadcast (``fit_all``). With more sites MLlib grows each tree from histograms
-summed over the whole table, several models at a time, and no task or driver
-sees the table (``fit_large``).
+broadcast (``fit_all``). With more sites the table stays in blocks, and the trees
+of many models grow together from histograms summed over all blocks; no task or
+driver sees the whole table (``fit_large``).
 
 Trees grow level by level from histograms of the binned features. Fitted trees
 are rows of a table, one per tree, with its nodes as arrays; node 0 is the root
@@ -14,13 +14,14 @@ and a leaf has feature -1. A row goes left if its value is at most the threshold
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import math
+import operator
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ from ..sources.store import checkpoint_dir, path_exists
 LOCAL_ROWS = 200_000
 BINS = 128
 TREES_PER_TASK = 25
+BLOCK_ROWS = 50_000
+TREES_AT_ONCE = 100  # trees of forests that grow together from blocks
+ROUNDS_SAVED = 20  # boosting rounds between two saves
 ALL_ROWS = 0  # the fold number of models fitted on every site
 NODES = {"feature": "int", "threshold": "double", "left": "int", "right": "int", "value": "double", "cover": "double",
          "gain": "double"}
@@ -61,56 +65,84 @@ class TrainingTable:
                    some["fold"].to_numpy(np.int64))
 
 
-def grow(bins: np.ndarray, edges: list[np.ndarray], target: np.ndarray, weight: np.ndarray, depth: int,
-         least: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """One least-squares tree whose leaves weigh at least ``least``, and the leaf of every row."""
-    p, size = len(edges), max((len(e) for e in edges), default=0) + 1
-    nodes: dict[str, list] = {k: [] for k in NODES}
-    cells = bins.astype(np.int64) + np.arange(p) * size
-    place, active, leaf = np.zeros(len(bins), np.int64), [0], np.zeros(len(bins), np.int64)
-    rows = np.arange(len(bins))
-
-    def add(weights, totals):
-        for w, t in zip(weights, totals):
-            for k, v in zip(NODES, (-1, 0.0, -1, -1, t / w, w, 0.0)):
-                nodes[k].append(v)
-
-    add([weight.sum()], [(weight * target).sum()])
-    for _ in range(depth):
-        k = len(active)
-        if not k or not size > 1:
-            break
-        flat = (place[:, None] * (p * size) + cells[rows]).ravel()
-        w, t = weight[rows], (weight * target)[rows]
-        count = np.bincount(flat, np.repeat(w, p), k * p * size).reshape(k, p, size).cumsum(axis=2)
-        total = np.bincount(flat, np.repeat(t, p), k * p * size).reshape(k, p, size).cumsum(axis=2)
+def histograms(bins: np.ndarray, place: np.ndarray, target: np.ndarray, weight: np.ndarray, nodes: int, size: int) -> np.ndarray:
+    """Weights and weighted targets of rows, summed by open node, feature and bin."""
+    out, weighted = np.empty((2, nodes, bins.shape[1], size)), weight * target
+    for f in range(bins.shape[1]):
+        cell = place * size + bins[:, f]
+        for sums, values in zip(out, (weight, weighted)):
+            sums[:, f] = np.bincount(cell, values, nodes * size).reshape(nodes, size)
+    return out
+
+
+@dataclass
+class Splits:
+    """The best split of each open node; its sides are (weight, weighted target)."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    @classmethod
+    def best(cls, sums: np.ndarray, least: int) -> Splits:
+        count, total = sums.cumsum(axis=3)
         all_w, all_t = count[:, :1, -1:], total[:, :1, -1:]
         lw, lt = count[:, :, :-1], total[:, :, :-1]
         rw, rt = all_w - lw, all_t - lt
         fits = (lw >= least) & (rw >= least)
         gain = np.where(fits, lt ** 2 / np.maximum(lw, 1) + rt ** 2 / np.maximum(rw, 1) - all_t ** 2 / all_w, -1.0)
-        flat_gain = gain.reshape(k, -1)
-        best = flat_gain.argmax(axis=1)
-        chosen = flat_gain[np.arange(k), best]
-        feature, cut = np.divmod(best, size - 1)
-        splits = np.flatnonzero(chosen > 1e-9)
-        child = np.full(k, -1)
-        child[splits] = len(nodes["value"]) + 2 * np.arange(len(splits))
-        for s in splits:
-            f, c = int(feature[s]), int(cut[s])
-            for name, v in (("feature", f), ("threshold", float(edges[f][c])), ("left", int(child[s])),
-                            ("right", int(child[s]) + 1), ("gain", float(chosen[s]))):
-                nodes[name][active[s]] = v
-            add((lw[s, f, c], rw[s, f, c]), (lt[s, f, c], rt[s, f, c]))
+        flat = gain.reshape(len(gain), -1)
+        at = np.arange(len(gain)), flat.argmax(axis=1)
+        return cls(flat[at], *np.divmod(at[1], lw.shape[2]),
+                   *(np.column_stack([v.reshape(len(gain), -1)[at] for v in side]) for side in ((lw, lt), (rw, rt))))
+
+
+class Tree:
+    """A growing tree; ``open`` are the nodes that may still be split."""
+
+    def __init__(self, weight: float, total: float):
+        self.nodes: dict[str, list] = {k: [] for k in NODES}
+        self.open = [0]
+        self._add(weight, total)
+
+    def _add(self, weight: float, total: float) -> None:
+        for k, v in zip(NODES, (-1, 0.0, -1, -1, total / weight, weight, 0.0)):
+            self.nodes[k].append(v)
+
+    def split(self, found: Splits, edges: list[np.ndarray]) -> np.ndarray:
+        """Split the open nodes that gain by it, and open their children. Returns each one's left child or -1."""
+        child = np.full(len(self.open), -1)
+        for i in np.flatnonzero(found.gain > 1e-9):
+            child[i] = len(self.nodes["value"])
+            f = int(found.feature[i])
+            for name, v in (("feature", f), ("threshold", float(edges[f][found.cut[i]])), ("left", int(child[i])),
+                            ("right", int(child[i]) + 1), ("gain", float(found.gain[i]))):
+                self.nodes[name][self.open[i]] = v
+            self._add(*found.left[i])
+            self._add(*found.right[i])
+        self.open = [int(c) + side for c in child[child >= 0] for side in (0, 1)]
+        return child
+
+
+def grow(bins: np.ndarray, edges: list[np.ndarray], target: np.ndarray, weight: np.ndarray, depth: int,
+         least: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """One least-squares tree whose leaves weigh at least ``least``, and the leaf of every row."""
+    size = max((len(e) for e in edges), default=0) + 1
+    tree = Tree(weight.sum(), (weight * target).sum())
+    place, leaf, rows = np.zeros(len(bins), np.int64), np.zeros(len(bins), np.int64), np.arange(len(bins))
+    for _ in range(depth if size > 1 else 0):
+        if not tree.open:
+            break
+        found = Splits.best(histograms(bins[rows], place, target[rows], weight[rows], len(tree.open), size), least)
+        child = tree.split(found, edges)
         on = child[place] >= 0
         rows, place = rows[on], place[on]
-        right = bins[rows, feature[place]] > cut[place]
+        right = bins[rows, found.feature[place]] > found.cut[place]
         leaf[rows] = child[place] + right
-        active = [int(child[s]) + side for s in splits for side in (0, 1)]
-        order = np.full(k, -1)
-        order[splits] = 2 * np.arange(len(splits))
-        place = order[place] + right
-    return {k: np.array(v) for k, v in nodes.items()}, leaf
+        place = 2 * (np.cumsum(child >= 0) - 1)[place] + right
+    return {k: np.array(v) for k, v in tree.nodes.items()}, leaf
 
 
 def fit_trees(table: TrainingTable, model: str, business_type: str, fold: int, first: int, s: C.ModelSettings):
@@ -154,55 +186,236 @@ def fit_all(spark: SparkSession, table: TrainingTable, model: str, folds: list[i
     return tasks.repartitionByRange(len(jobs), "business_type", "fold", "first").mapInArrow(fit, TREES)
 
 
-def fit_large(frame: DataFrame, features, types, model: str, folds: list[int], s: C.ModelSettings, folder: str,
-              at_once: int = 8) -> DataFrame:
-    """The same kinds of models as ``fit_all``, with every tree grown from all rows of the frame by MLlib.
+@dataclass
+class Block:
+    """Some rows of a training table; targets by business type, or what boosting has left of them by type and fold."""
 
-    Each fitted tree is saved under ``folder``. A model whose last tree is there
-    is not fitted again.
+    number: int
+    bins: np.ndarray
+    folds: np.ndarray
+    targets: dict
+
+
+def cut_points(frame: DataFrame, features) -> list[np.ndarray]:
+    """Where each feature may be split: between all its values, or at quantiles if they are many."""
+    edges = {}
+    for c in features:
+        values = np.sort([r[0] for r in frame.select(c).distinct().limit(BINS + 1).collect()])
+        if len(values) <= BINS:
+            edges[c] = (values[1:] + values[:-1]) / 2
+    many = [c for c in features if c not in edges]
+    steps = np.linspace(0, 1, BINS + 1)[1:-1].tolist()
+    found = frame.approxQuantile(many, steps, 0.1 / BINS) if many else []
+    return [np.unique((edges | dict(zip(many, found)))[c]) for c in features]
+
+
+def table_blocks(frame: DataFrame, features, types, edges: list[np.ndarray]) -> RDD:
+    """The binned training table in blocks that are the same whenever they are computed."""
+    p = len(features)
+
+    def pack(index, rows):
+        for k in range(1_000_000):
+            some = np.array(list(islice(rows, BLOCK_ROWS)), np.float64)
+            if not len(some):
+                return
+            bins = np.column_stack([np.searchsorted(e, some[:, i], "left") for i, e in enumerate(edges)]).astype(np.uint8)
+            yield Block(index * 1_000_000 + k, np.asfortranarray(bins), some[:, p].astype(np.int64),
+                        {t: some[:, p + 1 + i].copy() for i, t in enumerate(types)})
+
+    columns = [*features, "fold", *(f"y_{t}" for t in types)]
+    parts = max(1, math.ceil(frame.count() / BLOCK_ROWS))
+    return (frame.repartition(parts, "site_id").sortWithinPartitions("site_id", *columns).select(*columns)
+            .rdd.mapPartitionsWithIndex(pack))
+
+
+def leaf_of(nodes: dict, edges: list[np.ndarray], bins: np.ndarray) -> np.ndarray:
+    """The node in which each binned row ends."""
+    feature, left = np.asarray(nodes["feature"]), np.asarray(nodes["left"])
+    cut = np.array([np.searchsorted(edges[f], t) if f >= 0 else 0 for f, t in zip(feature, nodes["threshold"])])
+    leaf, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+    right = np.asarray(nodes["right"])
+    while len(rows := rows[feature[leaf[rows]] >= 0]):
+        at = leaf[rows]
+        leaf[rows] = np.where(bins[rows, feature[at]] > cut[at], right[at], left[at])
+    return leaf
+
+
+def grow_together(blocks: RDD, jobs: list[tuple], draw, edges: list[np.ndarray], depth: int, least: int,
+                  enough: int = 0) -> tuple[list[Tree], dict[tuple[int, int], int]]:
+    """One tree per job, grown level by level from histograms summed over all blocks.
+
+    ``draw(block, job)`` gives targets and weights of a block's rows. Nodes that
+    weigh at most ``enough`` are left as they are; they are returned by job and
+    node with the depth that they may still grow.
     """
-    spark, path = frame.sparkSession, "{}/business_type={}/fold={}/tree={}"
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(frame)
-
-    def boosted(business_type: str, fold: int) -> list[tuple]:
-        train = rows.where(F.col("fold") != fold).select("features", F.col(f"y_{business_type}").alias("y"))
-        start = train.agg(F.avg("y")).first()[0]
-        last = path.format(folder, business_type, fold, s.gbt_rounds - 1)
-        if not path_exists(spark, f"{last}/data/_SUCCESS"):
-            left = train.select("features", (F.col("y") - F.lit(start)).alias("left"))
-            grower = DecisionTreeRegressor(labelCol="left", predictionCol="found", maxDepth=s.gbt_depth, maxBins=BINS,
-                                           minInstancesPerNode=s.gbt_min_leaf, maxMemoryInMB=1024)
-            for k in range(s.gbt_rounds):
-                # The rest that each round leaves is kept, so a lost executor repeats one round at most.
-                left = left.checkpoint()
-                tree = grower.fit(left)
-                tree.write().overwrite().save(path.format(folder, business_type, fold, k))
-                left = tree.transform(left).select("features", (F.col("left") - s.gbt_rate * F.col("found")).alias("left"))
-        return [(business_type, fold, k, s.gbt_rate, 0.0 if k else start) for k in range(s.gbt_rounds)]
-
-    def forest(business_type: str, fold: int) -> list[tuple]:
-        to = path.format(folder, business_type, fold, "all")
-        if not path_exists(spark, f"{to}/data/_SUCCESS"):
-            RandomForestRegressor(
-                labelCol=f"y_{business_type}", numTrees=s.rf_trees, maxDepth=s.rf_depth, minInstancesPerNode=s.rf_min_leaf,
-                featureSubsetStrategy="all", maxBins=BINS, maxMemoryInMB=1024, seed=s.seed
-            ).fit(rows.where(F.col("fold") != fold)).write().overwrite().save(to)
-        return [(business_type, fold, k, 1.0 / s.rf_trees, 0.0) for k in range(s.rf_trees)]
+    size = max((len(e) for e in edges), default=0) + 1
+    trees: list = [None] * len(jobs)
+    left: dict[tuple[int, int], int] = {}
+    for level in range(depth):
+        growing = [(j, t.nodes if t else None, t.open if t else [0]) for j, t in enumerate(trees) if not t or t.open]
+        if not growing:
+            break
+        shared = blocks.context.broadcast(growing)
+
+        def add_up(part):
+            for block in part:
+                for j, nodes, opened in shared.value:
+                    target, weight = draw(block, jobs[j])
+                    place = np.zeros(len(weight), np.int64)
+                    if nodes:
+                        order = np.full(len(nodes["value"]), -1)
+                        order[opened] = np.arange(len(opened))
+                        place = order[leaf_of(nodes, edges, block.bins)]
+                    on = (place >= 0) & (weight > 0)
+                    yield j, histograms(block.bins[on], place[on], target[on], weight[on], len(opened), size)
+
+        def choose(sums):
+            return sums[:, 0, 0].sum(axis=1), Splits.best(sums, least) if size > 1 else None
+
+        tasks = min(len(growing), blocks.context.defaultParallelism)
+        for j, (total, found) in blocks.mapPartitions(add_up).reduceByKey(operator.iadd, tasks).mapValues(choose).collect():
+            tree = trees[j] = trees[j] or Tree(*total)
+            if found is None:
+                tree.open = []
+                continue
+            tree.split(found, edges)
+            small = {n for n in tree.open if tree.nodes["cover"][n] <= enough}
+            left |= {(j, n): depth - level - 1 for n in small if level + 1 < depth}
+            tree.open = [n for n in tree.open if n not in small]
+        shared.unpersist()
+    return trees, left
+
+
+def graft(nodes: dict, grown: list[tuple[int, dict]]) -> dict[str, np.ndarray]:
+    """A tree with some of its leaves replaced by the trees grown from them."""
+    parts, size = {k: [np.array(v)] for k, v in nodes.items()}, len(nodes["value"])
+    for leaf, own in sorted(grown, key=lambda g: g[0]):
+        inner = own["feature"] >= 0
+        own = own | {side: np.where(inner, own[side] + size - 1, -1) for side in ("left", "right")}
+        for k, v in own.items():
+            parts[k][0][leaf] = v[0]
+            parts[k].append(v[1:])
+        size += len(inner) - 1
+    return {k: np.concatenate(v) for k, v in parts.items()}
+
+
+def tree_row(job: tuple, weight: float, start: float, nodes: dict) -> tuple:
+    return (*job, weight, start, *(np.asarray(nodes[k]).tolist() for k in NODES))
+
+
+def grow_forests(spark: SparkSession, blocks: RDD, jobs: list[tuple], edges: list[np.ndarray], s: C.ModelSettings,
+                 enough: int) -> DataFrame:
+    """Trees of forests: the top of each from histograms, and every part of at most ``enough`` rows by one task."""
+    def draw(block, job):
+        business_type, fold, tree = job
+        drawn = np.random.default_rng([s.seed, tree, block.number]).poisson(1.0, len(block.folds))
+        return block.targets[business_type], drawn * (block.folds != fold).astype(np.float64)
+
+    trees, left = grow_together(blocks, jobs, draw, edges, s.rf_depth, s.rf_min_leaf, enough)
+    tops = blocks.context.broadcast([t.nodes for t in trees])
+
+    def deal(part):
+        for block in part:
+            for j, job in enumerate(jobs):
+                target, weight = draw(block, job)
+                leaf = np.where(weight > 0, leaf_of(tops.value[j], edges, block.bins), -1)
+                for node in np.unique(leaf):
+                    if (j, node) in left:
+                        on = leaf == node
+                        yield (j, int(node)), (block.number, block.bins[on], target[on], weight[on])
+
+    def finish(part):
+        for (j, node), rows in part:
+            bins, target, weight = (np.concatenate(c) for c in list(zip(*sorted(rows, key=lambda r: r[0])))[1:])
+            yield j, (node, grow(bins, edges, target, weight, left[j, node], s.rf_min_leaf)[0])
+
+    def whole(found):
+        j, grown = found
+        return tree_row(jobs[j], 1.0 / s.rf_trees, 0.0, graft(tops.value[j], [g for g in grown if g]))
+
+    tasks = max(blocks.getNumPartitions(), blocks.context.defaultParallelism)
+    grown = blocks.mapPartitions(deal).groupByKey(max(1, min(len(left), 4 * tasks))).mapPartitions(finish)
+    bare = blocks.context.parallelize([(j, None) for j in range(len(jobs))], 1)
+    return spark.createDataFrame(grown.union(bare).groupByKey(tasks).map(whole), TREES, verifySchema=False)
+
+
+def lower(blocks: RDD, trees: list[tuple[tuple, dict]], edges: list[np.ndarray], rate: float) -> RDD:
+    """Take from the targets what the trees, given with type and fold, explain of them."""
+    shared = blocks.context.broadcast(trees)
+
+    def take(block):
+        targets = dict(block.targets)
+        for key, nodes in shared.value:
+            targets[key] = targets[key] - rate * np.asarray(nodes["value"])[leaf_of(nodes, edges, block.bins)]
+        return replace(block, targets=targets)
+    return blocks.map(take)
+
+
+def boost(spark: SparkSession, blocks: RDD, starts: dict[tuple, float], edges: list[np.ndarray], s: C.ModelSettings,
+          folder: str) -> list[str]:
+    """Boosted trees of every type and fold side by side, saved every ``ROUNDS_SAVED`` rounds. Returns the saved tables."""
+    keys, paths = list(starts), []
+
+    def draw(block, job):
+        return block.targets[job[:2]], (block.folds != job[1]).astype(np.float64)
+
+    saved = blocks.map(lambda b: replace(b, targets={k: b.targets[k[0]] - start for k, start in starts.items()}))
+    saved.persist(StorageLevel.MEMORY_AND_DISK)
+    for first in range(0, s.gbt_rounds, ROUNDS_SAVED):
+        paths.append(f"{folder}/rounds_from_{first}")
+        if not path_exists(spark, f"{paths[-1]}/_SUCCESS"):
+            rows, now = [], saved
+            for k in range(first, min(first + ROUNDS_SAVED, s.gbt_rounds)):
+                trees, _ = grow_together(now, [(*key, k) for key in keys], draw, edges, s.gbt_depth, s.gbt_min_leaf)
+                rows += [tree_row((*key, k), s.gbt_rate, 0.0 if k else starts[key], t.nodes) for key, t in zip(keys, trees)]
+                before, now = now, lower(now, [(key, t.nodes) for key, t in zip(keys, trees)], edges, s.gbt_rate)
+                now.persist(StorageLevel.MEMORY_AND_DISK).count()
+                if before is not saved:
+                    before.unpersist()
+            now.unpersist()
+            spark.createDataFrame(rows, TREES).coalesce(1).write.mode("overwrite").parquet(paths[-1])
+        if first + ROUNDS_SAVED < s.gbt_rounds:
+            done = spark.read.parquet(paths[-1]).orderBy("tree").collect()
+            before, saved = saved, lower(saved, [((r["business_type"], r["fold"]), r.asDict()) for r in done], edges, s.gbt_rate)
+            saved.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+            saved.count()
+            before.unpersist()
+    saved.unpersist()
+    return paths
+
+
+def fit_large(frame: DataFrame, features, types, model: str, folds: list[int], s: C.ModelSettings, folder: str,
+              enough: int = LOCAL_ROWS) -> DataFrame:
+    """The same kinds of models as ``fit_all``, from a table that stays in blocks.
 
+    Trees are saved under ``folder`` as they are finished, and those that are
+    there are not grown again. A task holds a block, or at most ``enough`` drawn
+    rows of one node.
+    """
+    spark = frame.sparkSession
     checkpoint_dir(spark)
-    with ThreadPoolExecutor(at_once) as pool:
-        fits = pool.map(lambda job: (boosted if model == "GradientBoosting" else forest)(*job), [(t, f) for t in types for f in folds])
-        weights = [row for fit in fits for row in fit]
-    saved = spark.read.option("basePath", folder).parquet(f"{folder}/business_type=*/fold=*/tree=*/data")
-    node = saved.select("business_type", "fold", F.col("treeID").alias("tree"), "nodeData.*") if model == "RandomForest" else saved
-    inner, size = F.col("leftChild") >= 0, F.col("impurityStats")[0]
-    fields = F.struct("id", F.when(inner, F.col("split.featureIndex")).otherwise(-1).alias("feature"),
-                      F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0).alias("threshold"),
-                      F.col("leftChild").alias("left"), F.col("rightChild").alias("right"), F.col("prediction").alias("value"),
-                      size.alias("cover"), F.when(inner, F.col("gain") * size).otherwise(0.0).alias("gain"))
-    trees = node.groupBy("business_type", "fold", F.col("tree").cast("int").alias("tree")).agg(F.sort_array(F.collect_list(fields)).alias("n"))
-    known = spark.createDataFrame(weights, "business_type string, fold int, tree int, weight double, start double")
-    return trees.join(known, ["business_type", "fold", "tree"]).select(*known.columns, *[F.col(f"n.{k}").alias(k) for k in NODES])
+    edges = cut_points(frame, features)
+    blocks = table_blocks(frame, features, types, edges).persist(StorageLevel.MEMORY_AND_DISK)
+    if model == "GradientBoosting":
+        sums = frame.groupBy("fold").agg(F.count("*").alias("n"), *[F.sum(f"y_{t}").alias(t) for t in types]).collect()
+        starts = {(t, f): sum(r[t] for r in sums if r["fold"] != f) / sum(r["n"] for r in sums if r["fold"] != f)
+                  for t in types for f in folds}
+        paths = boost(spark, blocks, starts, edges, s, folder)
+    else:
+        jobs, paths = [(t, f, k) for t in types for f in folds for k in range(s.rf_trees)], []
+        for first in range(0, len(jobs), TREES_AT_ONCE):
+            paths.append(f"{folder}/trees_from_{first}")
+            if not path_exists(spark, f"{paths[-1]}/_SUCCESS"):
+                grow_forests(spark, blocks, jobs[first:first + TREES_AT_ONCE], edges, s, enough).write.mode(
+                    "overwrite").parquet(paths[-1])
+    blocks.unpersist()
+    return spark.read.parquet(*paths)
+
+
+def compact(row) -> dict:
+    """A row of the table of trees with its nodes in typed arrays, a tenth of the size of lists."""
+    kinds = {"int": np.int32, "double": np.float64}
+    return row.asDict() | {k: np.array(row[k], kinds[v]) for k, v in NODES.items()}
 
 
 @dataclass
@@ -219,7 +432,7 @@ class Ensemble:
         sizes = np.array([len(r["value"]) for r in rows])
         roots = np.cumsum(sizes) - sizes
         nodes = {k: np.concatenate([np.asarray(r[k]) for r in rows]) for k in NODES}
-        shift = np.repeat(roots, sizes)
+        shift = np.repeat(roots.astype(np.int32), sizes)
         for side in ("left", "right"):
             nodes[side] = np.where(nodes["feature"] < 0, -1, nodes[side] + shift)
         nodes["value"] = nodes["value"] * np.repeat([r["weight"] for r in rows], sizes)
