@@ -2,11 +2,13 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from wherewise import config as C
+from wherewise.operators import models as MO
 from wherewise.operators import shap as SH
 from wherewise.operators import trees as TR
 
@@ -154,3 +156,21 @@ def test_one_type_at_full_settings(fitted):
               for t in TR.fit_trees(table, "RandomForest", "cafe", 1, k, settings)]
     boosted = list(TR.fit_trees(table, "GradientBoosting", "cafe", 1, 0, settings))
     assert [t[0] for t in forest] == [t[0] for t in boosted] == list(range(200))
+
+
+def test_models_are_read_in_little_memory(spark):
+    """The nodes of 10 forests never lie side by side as Python lists."""
+    size, forests = 2001, 10
+    inner = "transform(sequence(1, {0}), i -> {1})"
+    side = [inner.format(size, f"if(i <= {size // 2}, cast(2 * i - {k} as int), -1)") for k in (1, 0)]
+    nodes = {"feature": inner.format(size, f"if(i <= {size // 2}, 0, -1)"), "left": side[0], "right": side[1]}
+    other = inner.format(size, "cast(id / 7 + i AS double)")
+    table = spark.range(0, 40 * forests, 1, 8).selectExpr(
+        f"concat('type_', id % {forests}) AS business_type", "0 AS fold", "cast(id AS int) AS tree", "0.1D AS weight", "0D AS start",
+        *(f"{nodes.get(k, other)} AS {k}" for k in TR.NODES))
+    tracemalloc.start()
+    found = dict(MO.tree_models("RandomForest", table, 0))
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    assert len(found) == forests and all(len(m.trees.nodes["value"]) == 40 * size for m in found.values())
+    assert peak < 110

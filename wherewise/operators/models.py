@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -199,12 +200,14 @@ def linear_models(sums: dict[int, dict], model: str, keep, types, alpha: float)
     return [(bt, ViabilityModel(model, ridge=fit)) for bt, fit in zip(types, fits)]
 
 
-def tree_models(model: str, table: DataFrame, fold: int) -> list[tuple[str, ViabilityModel]]:
-    """The fitted trees of one fold as models; their size is set by the model settings."""
+def tree_models(model: str, table: DataFrame, fold: int, types=None) -> Iterator[tuple[str, ViabilityModel]]:
+    """The fitted trees of one fold as models, of all business types or of some; their size is set by the model settings."""
+    some = table.where(F.col("fold") == fold)
     rows: dict[str, list] = {}
-    for r in table.where(F.col("fold") == fold).toLocalIterator():
-        rows.setdefault(r["business_type"], []).append(r)
-    return [(bt, ViabilityModel(model, trees=TR.Ensemble.of(rs))) for bt, rs in sorted(rows.items())]
+    for r in (some if types is None else some.where(F.col("business_type").isin(*types))).toLocalIterator():
+        rows.setdefault(r["business_type"], []).append(TR.compact(r))
+    for bt in sorted(rows):
+        yield bt, ViabilityModel(model, trees=TR.Ensemble.of(rows.pop(bt)))
 
 
 def out_of_fold(frame: DataFrame, sums: dict[int, dict], trees: dict[str, DataFrame], types,
@@ -334,5 +337,5 @@ def load_model(spark: SparkSession, path: str) -> ViabilityModel | None:
     if text is None:
         return None
     meta = json.loads(text)
-    trees = None if meta["ridge"] else TR.Ensemble.of(spark.read.parquet(f"{path}/trees").collect())
+    trees = None if meta["ridge"] else TR.Ensemble.of([TR.compact(r) for r in spark.read.parquet(f"{path}/trees").toLocalIterator()])
     return ViabilityModel(meta["model_name"], meta["features"], meta["ridge"], trees)

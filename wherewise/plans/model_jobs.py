@@ -9,6 +9,8 @@ a stopped training goes on with the first step it lacks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +71,12 @@ def selection(ch: Chain) -> DataFrame:
     return ch.store.step(_m("selection"), lambda: MO.select_models(fold_metrics(ch)))
 
 
-def refitted(ch: Chain, name: str) -> dict[str, MO.ViabilityModel]:
-    """One candidate of every business type, fitted on all sites."""
+def refitted(ch: Chain, name: str, types=C.BUSINESS_TYPES) -> Iterator[tuple[str, MO.ViabilityModel]]:
+    """One candidate fitted on all sites, for each of the given business types in turn."""
     if name in tree_candidates():
-        return dict(MO.tree_models(name, fitted_trees(ch, name, True), TR.ALL_ROWS))
-    sums = MO.fold_sums(_folded(ch))
-    return dict(MO.linear_models(sums, name, lambda g: True, C.BUSINESS_TYPES, SETTINGS.ridge_alpha))
+        return MO.tree_models(name, fitted_trees(ch, name, True), TR.ALL_ROWS, types)
+    fits = MO.linear_models(MO.fold_sums(_folded(ch)), name, lambda g: True, C.BUSINESS_TYPES, SETTINGS.ridge_alpha)
+    return iter([(bt, m) for bt, m in fits if bt in types])
 
 
 def train_models(ch: Chain, force: bool = False) -> None:
@@ -84,7 +86,7 @@ def train_models(ch: Chain, force: bool = False) -> None:
         return
     chosen = selection(ch)
     chosen.write.mode("overwrite").json(store.path("reports/confidence_json"))
-    refits = {name: refitted(ch, name) for name in SETTINGS.candidates}
+    refits = {name: dict(refitted(ch, name)) for name in SETTINGS.candidates}
     best = [(r["business_type"], refits[r["best_model"]][r["business_type"]]) for r in chosen.collect()]
     store.overwrite(_m("before_saving"), MO.predict(ch.features(), best))
     rows = []
@@ -143,7 +145,7 @@ def _tree_fit(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
     """Feature importances of a candidate fitted on all sites."""
     ch = Chain(spark, source_dir)
     return spark.createDataFrame(
-        [(bt, model, i, f, float(v), len(m.trees.roots)) for bt, m in refitted(ch, model).items()
+        [(bt, model, i, f, float(v), len(m.trees.roots)) for bt, m in refitted(ch, model)
          for i, (f, v) in enumerate(zip(m.features, m.importances()))],
         "business_type string, model string, position int, feature string, importance double, trees int")
 
