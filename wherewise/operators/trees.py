@@ -67,8 +67,13 @@ class TrainingTable:
 
 def histograms(bins: np.ndarray, place: np.ndarray, target: np.ndarray, weight: np.ndarray, nodes: int, size: int) -> np.ndarray:
     """Weights and weighted targets of rows, summed by open node, feature and bin."""
-    out, weighted = np.empty((2, nodes, bins.shape[1], size)), weight * target
-    for f in range(bins.shape[1]):
+    p = bins.shape[1]
+    if len(bins) < 10_000:  # so few that one call for all features is faster
+        cells = (place[:, None] * (p * size) + np.arange(p) * size + bins).ravel()
+        return np.stack([np.bincount(cells, np.repeat(v, p), nodes * p * size).reshape(nodes, p, size)
+                         for v in (weight, weight * target)])
+    out, weighted = np.empty((2, nodes, p, size)), weight * target
+    for f in range(p):
         cell = place * size + bins[:, f]
         for sums, values in zip(out, (weight, weighted)):
             sums[:, f] = np.bincount(cell, values, nodes * size).reshape(nodes, size)
@@ -87,16 +92,16 @@ class Splits:
 
     @classmethod
     def best(cls, sums: np.ndarray, least: int) -> Splits:
-        count, total = sums.cumsum(axis=3)
+        """From histograms, which are summed up in place."""
+        count, total = np.cumsum(sums, axis=3, out=sums)
         all_w, all_t = count[:, :1, -1:], total[:, :1, -1:]
         lw, lt = count[:, :, :-1], total[:, :, :-1]
         rw, rt = all_w - lw, all_t - lt
         fits = (lw >= least) & (rw >= least)
         gain = np.where(fits, lt ** 2 / np.maximum(lw, 1) + rt ** 2 / np.maximum(rw, 1) - all_t ** 2 / all_w, -1.0)
-        flat = gain.reshape(len(gain), -1)
-        at = np.arange(len(gain)), flat.argmax(axis=1)
-        return cls(flat[at], *np.divmod(at[1], lw.shape[2]),
-                   *(np.column_stack([v.reshape(len(gain), -1)[at] for v in side]) for side in ((lw, lt), (rw, rt))))
+        flat = gain.reshape(len(gain), -1).argmax(axis=1)
+        at = np.arange(len(gain)), *np.divmod(flat, gain.shape[2])
+        return cls(gain[at], *at[1:], np.column_stack([lw[at], lt[at]]), np.column_stack([rw[at], rt[at]]))
 
 
 class Tree:
