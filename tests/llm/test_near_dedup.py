@@ -195,3 +195,17 @@ def test_few_rows_are_read_in_few_partitions(spark):
     table = near_dedup.gathered(spark.range(5000).repartition(40))
     assert table.rdd.getNumPartitions() == 2
     assert sorted(r.id for r in table.collect()) == list(range(5000))
+
+
+def test_rare_shingles_of_one_class_make_no_rows(spark):
+    def text(node, root, hashes):
+        return (node * 16, np.array(hashes, np.uint32).tobytes(), np.ones(len(hashes), np.float32).tobytes(), float(len(hashes)),
+                root * 16)
+
+    texts = [text(b"a", b"a", range(10)), text(b"b", b"a", range(10)), text(b"c", b"c", [2, *range(50, 59)]),
+             text(b"d", b"d", range(90, 100))]
+    shingles = spark.createDataFrame(texts, "node binary, hashes binary, weights binary, total double, root binary")
+    for table in (shingles.coalesce(1), shingles.repartition(4)):
+        found = near_dedup.rare_buckets(table).collect()
+        assert sorted((bytes(r.node[:1]), r.bucket, r.before) for r in found) == [(b"a", 2, 2.), (b"b", 2, 2.), (b"c", 2, 0.)]
+    assert near_dedup.rare_buckets(shingles.limit(0)).count() == 0

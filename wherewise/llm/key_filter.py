@@ -7,6 +7,8 @@ settled where they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -73,6 +75,51 @@ def key_bits(table: DataFrame, column: str, bits: int, repeated: bool) -> np.nda
     return out
 
 
+def contested_bits(table: DataFrame, entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], bits: int) -> np.ndarray:
+    """Bitmap of the positions that keys of two or more owners set.
+
+    ``entries`` gives the positions of a batch's keys and their owners as 64-bit integers.
+    """
+    size = min(bits, SLICE_BITS)
+    names = ["slice", "places", "low", "high"]
+
+    def claims(batches):
+        """A task's positions by slice, with the least and the greatest owner of each."""
+        found = [entries(b) for b in batches]
+        places, owners = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+        if not len(places):
+            return
+        order = np.argsort(places)
+        places, owners = places[order], owners[order]
+        first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+        places, low, high = places[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
+        edges = np.searchsorted(places, np.arange(0, bits + 1, size))
+        for k in np.flatnonzero(np.diff(edges)):
+            part = slice(edges[k], edges[k + 1])
+            local = (places[part] - k * size).astype(np.uint32)
+            yield pa.record_batch([pa.array([k], pa.int32()), *(pa.array([x.tobytes()]) for x in (local, low[part], high[part]))], names)
+
+    def merge(t: pa.Table) -> pa.Table:
+        low, high = np.full(size, np.iinfo(np.uint64).max), np.zeros(size, np.uint64)
+        for at, a, z in zip(*(t[c] for c in names[1:])):
+            at = np.frombuffer(at.as_buffer(), np.uint32)
+            low[at] = np.minimum(low[at], np.frombuffer(a.as_buffer(), np.uint64))
+            high[at] = np.maximum(high[at], np.frombuffer(z.as_buffer(), np.uint64))
+        return pa.table([t["slice"][:1], pa.array([np.packbits(low < high).tobytes()])], ["slice", "contested"])
+
+    out = np.zeros(bits // 8, np.uint8)
+    found = table.mapInArrow(claims, "slice int, places binary, low binary, high binary").groupBy("slice").applyInArrow(
+        merge, "slice int, contested binary")
+    for row in found.toLocalIterator():
+        out[row["slice"] * size // 8:(row["slice"] + 1) * size // 8] = np.frombuffer(row["contested"], np.uint8)
+    return out
+
+
+def is_set(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at these positions are set."""
+    return ((bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+
+
 class KeyFilter:
     """Tells which keys may be in a column of digests, or may be there more than once."""
 
@@ -82,5 +129,4 @@ class KeyFilter:
         self.map = table.sparkSession.sparkContext.broadcast(key_bits(table, column, self.bits, repeated))
 
     def test(self, column: pa.Array) -> np.ndarray:
-        at = probes(column, self.bits)
-        return ((self.map.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool).all(axis=1)
+        return is_set(self.map.value, probes(column, self.bits)).all(axis=1)

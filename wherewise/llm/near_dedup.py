@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from .exact_dedup import one_per_group
-from .key_filter import KeyFilter
+from .key_filter import MAX_BITS, KeyFilter, contested_bits, is_set
 from .storage import packed_rows, releasing_memory, saved, unpacked_rows
 from .words import Words, hashed_words, mixed, plain_texts, windows
 
@@ -297,22 +297,39 @@ def rarest_first(hashes: np.ndarray, weights: np.ndarray, frequent: np.ndarray,
 
 
 def rare_buckets(shingles: DataFrame) -> DataFrame:
-    """The texts (``node``) in a ``bucket`` for each of their rarest shingles that another text has as well.
+    """The texts (``node``) in a ``bucket`` for each of their rarest shingles that a text of another class (``root``) has as well.
 
-    ``before`` is the weight of a text's shingles before that one.
+    ``before`` is the weight of a text's shingles before that one. Shingles that
+    only one class has, most of all, make no rows; a few of them may pass.
     """
-    frequent = shingles.sparkSession.sparkContext.broadcast(frequent_shingles(shingles))
+    context = shingles.sparkSession.sparkContext
+    frequent = context.broadcast(frequent_shingles(shingles))
+    total = shingles.agg(F.sum(F.length("hashes"))).first()[0] or 0
+    bits = min(MAX_BITS, max(1 << 16, 1 << total.bit_length()))
+
+    def rarest(b):
+        """For a batch its rarest shingles, the weights before them and the row of each."""
+        found = [rarest_first(np.frombuffer(h, np.uint32), np.frombuffer(w, np.float32), *frequent.value)
+                 for h, w in zip(b.column("hashes").to_pylist(), b.column("weights").to_pylist())]
+        bucket, before = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
+        return bucket, before, np.repeat(np.arange(len(found)), [len(k) for k, _ in found])
+
+    def entries(b):
+        bucket, _, text = rarest(b)
+        roots = np.frombuffer(b"".join(r[:8] for r in b.column("root").to_pylist()), np.uint64)
+        return bucket & (bits - 1), roots[text]
+
+    contested = context.broadcast(contested_bits(shingles, entries, bits))
 
     def keys(batches):
         for b in batches:
-            found = [rarest_first(np.frombuffer(h, np.uint32), np.frombuffer(w, np.float32), *frequent.value)
-                     for h, w in zip(b.column("hashes").to_pylist(), b.column("weights").to_pylist())]
-            text = pa.array(np.repeat(np.arange(len(found)), [len(k) for k, _ in found]))
-            bucket, before = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
-            yield pa.record_batch([b.column("node").take(text), b.column("total").take(text), pa.array(bucket), pa.array(before)],
+            bucket, before, text = rarest(b)
+            on = is_set(contested.value, bucket & (bits - 1))
+            text = pa.array(text[on])
+            yield pa.record_batch([b.column("node").take(text), b.column("total").take(text), pa.array(bucket[on]), pa.array(before[on])],
                                   ["node", "total", "bucket", "before"])
 
-    return shared(shingles.mapInArrow(releasing_memory(keys), "node binary, total double, bucket long, before double"))
+    return shingles.mapInArrow(releasing_memory(keys), "node binary, total double, bucket long, before double")
 
 
 def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -335,7 +352,7 @@ def linked_classes(docs: DataFrame, keyed: DataFrame, weights) -> DataFrame:
     left = gathered(unsettled(left.join(shingles.select("node", "total", F.lit(0.0).alias("before")), "node"), roots))
     crowded = left.where(F.col("n") > CROWDED)
     if not crowded.isEmpty():
-        rare = rare_buckets(gathered(shingles.join(crowded.select("node").distinct(), "node", "left_semi")))
+        rare = gathered(rare_buckets(gathered(shingles.join(crowded.select("node", "root").distinct(), "node"))))
         rest = left.where(F.col("n") <= CROWDED).select("bucket", "node", "total", "before")
         left = gathered(unsettled(rest.unionByName(rare), roots))
     count = HUBS
